@@ -341,3 +341,27 @@ SELECT code, CAST(energy_kcal_100g AS DOUBLE), fat_100g, carbohydrates_100g, sod
        CAST(NULL AS DOUBLE) AS fiber_100g, proteins_100g, sugars_100g, nutrition_grade_fr, year, country
 FROM legacy_products
 """
+
+
+# ---------------------------------------------------------------- job outputs
+
+JOB_PREPROCESS_SQL = S.PREPROCESSED
+
+JOB_MERGE_SQL = f"""
+WITH complete AS (SELECT year, country, {S.MEASURE_LIST} FROM food_products WHERE {S.COMPLETE_MEASURES}),
+f AS (SELECT year AS gy, country AS gc, {S.fence_columns()} FROM complete GROUP BY year, country)
+SELECT {S.MEASURE_LIST}, {S.RATIO} AS fat_carb_ratio
+FROM complete c JOIN f ON c.year = f.gy AND c.country = f.gc WHERE {S.inside_fences()}
+"""
+
+SCAN_DIRECTORY_SQL = """
+SELECT *, NULL::BIGINT AS energy_100g, 'food_products' AS source FROM food_products
+UNION ALL
+SELECT code, product_name, NULL, NULL, NULL, NULL, CAST(energy_kcal_100g AS DOUBLE), fat_100g,
+       carbohydrates_100g, sodium_100g, NULL, proteins_100g, sugars_100g, NULL, NULL, NULL,
+       nutrition_grade_fr, NULL, NULL, year, country, energy_100g, 'legacy_products' FROM legacy_products
+"""
+
+SCAN_PARTITION_TREE_SQL = """
+SELECT *, 'year=' || year || '/country=' || country AS file_group FROM food_products
+"""
