@@ -41,4 +41,91 @@ def margins_numpy(arrays: dict, x: np.ndarray) -> np.ndarray:
     return out
 
 
+# ---------------------------------------------------------------- boosting kernels
+
+def bin_values(x: np.ndarray, cuts: list[np.ndarray], missing_bin: int) -> np.ndarray:
+    """Histogram bins of a float matrix: searchsorted against each feature's cut points.
+
+    Bin ``j`` holds values in ``[cuts[j-1], cuts[j])``; NaN gets ``missing_bin``.
+    """
+    out = np.empty(x.shape, dtype=np.int32)
+    for j, c in enumerate(cuts):
+        col = x[:, j]
+        b = np.searchsorted(c, col, side="right").astype(np.int32)
+        b[np.isnan(col)] = missing_bin
+        out[:, j] = b
+    return out
+
+
+def route(bins: np.ndarray, tree: dict, depth: int, missing_bin: int):
+    """Walk rows down ``depth`` levels of a heap-indexed tree.
+
+    Returns (node, alive): the heap index reached and whether every node on the
+    way was a split (rows stopping at a leaf are not alive).
+    """
+    n = bins.shape[0]
+    node = np.zeros(n, dtype=np.int64)
+    alive = np.ones(n, dtype=bool)
+    rows = np.arange(n)
+    feat, sbin, dleft = tree["feature"], tree["bin"], tree["default_left"]
+    for _ in range(depth):
+        f = feat[node]
+        split = alive & (f >= 0)
+        alive = split
+        b = bins[rows, np.where(split, f, 0)]
+        go_left = np.where(b == missing_bin, dleft[node], b < sbin[node])
+        node = np.where(split, 2 * node + 1 + (~go_left).astype(np.int64), node)
+    return node, alive
+
+
+def leaf_values(bins: np.ndarray, tree: dict, missing_bin: int) -> np.ndarray:
+    """Leaf value each row reaches in a finished heap-indexed tree."""
+    n = bins.shape[0]
+    node = np.zeros(n, dtype=np.int64)
+    rows = np.arange(n)
+    feat, sbin, dleft, leaf = tree["feature"], tree["bin"], tree["default_left"], tree["leaf"]
+    while True:
+        f = feat[node]
+        split = f >= 0
+        if not split.any():
+            break
+        b = bins[rows, np.where(split, f, 0)]
+        go_left = np.where(b == missing_bin, dleft[node], b < sbin[node])
+        node = np.where(split, 2 * node + 1 + (~go_left).astype(np.int64), node)
+    return leaf[node]
+
+
+def softmax_rows(m: np.ndarray) -> np.ndarray:
+    z = np.exp(m - m.max(axis=-1, keepdims=True))
+    return z / z.sum(axis=-1, keepdims=True)
+
+
+def mix64(a: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: a well-spread 64-bit hash of uint64 values."""
+    with np.errstate(over="ignore"):
+        z = a.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+def in_subsample(row_keys: np.ndarray, seed: int, round_no: int, rate: float) -> np.ndarray:
+    """Deterministic per-(seed, round, row) Bernoulli draw with probability ``rate``."""
+    if rate >= 1.0:
+        return np.ones(row_keys.shape[0], dtype=bool)
+    with np.errstate(over="ignore"):
+        salt = mix64(np.array([seed * 1_000_003 + round_no], dtype=np.uint64))[0]
+        u = mix64(row_keys.astype(np.int64).view(np.uint64) ^ salt)
+    return (u >> np.uint64(11)).astype(np.float64) / float(1 << 53) < rate
+
+
+def unpack_margins(blob_series, n: int, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(blob_series), dtype=np.float64).reshape(n, width).copy()
+
+
+def pack_margins(m: np.ndarray) -> list:
+    m = np.ascontiguousarray(m, dtype=np.float64)
+    return [row.tobytes() for row in m]
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
