@@ -71,19 +71,28 @@ def with_features(df: DataFrame, model: TreeEnsemble, roles: ColumnRoles = DEFAU
 # ------------------------------------------------------------------ expression path
 
 def _sql_double(v: float) -> str:
-    return f"CAST({float(v)!r} AS DOUBLE)" if v != v or v in (float("inf"), float("-inf")) else f"{float(v)!r}D"
+    return f"CAST('{v!r}' AS DOUBLE)" if v != v or v in (float("inf"), float("-inf")) else f"{float(v)!r}D"
 
 
-def _tree_sql(nodes: dict, node_id: int, column_of) -> str:
-    node = nodes[node_id]
+def _present(v) -> bool:
+    return v is not None and not pd.isna(v)
+
+
+def _tree_sql(nodes: dict, node_id, column_of, known: set) -> str:
+    """SQL for one tree. A missing node (a dangling child id) reaches no leaf and adds 0;
+    a NULL threshold or default direction sends rows right; a NULL leaf value adds 0."""
+    if not _present(node_id) or int(node_id) not in nodes:
+        return "0D"
+    node = nodes[int(node_id)]
     feature = node["feature"]
-    if feature is None or pd.isna(node["left_id"]):
-        return _sql_double(node["leaf_value"])
-    x = column_of(feature)
-    default = "true" if bool(node["default_left"]) else "false"
-    goes_left = f"(CASE WHEN {x} IS NULL OR isnan({x}) THEN {default} ELSE {x} < {_sql_double(node['threshold'])} END)"
-    left = _tree_sql(nodes, int(node["left_id"]), column_of)
-    right = _tree_sql(nodes, int(node["right_id"]), column_of)
+    if feature is None:
+        return _sql_double(node["leaf_value"]) if _present(node["leaf_value"]) else "0D"
+    x = column_of(feature) if feature in known else "CAST(NULL AS DOUBLE)"
+    default = "true" if _present(node["default_left"]) and bool(node["default_left"]) else "false"
+    below = f"{x} < {_sql_double(node['threshold'])}" if _present(node["threshold"]) else "false"
+    goes_left = f"(CASE WHEN {x} IS NULL OR isnan({x}) THEN {default} ELSE {below} END)"
+    left = _tree_sql(nodes, node["left_id"], column_of, known)
+    right = _tree_sql(nodes, node["right_id"], column_of, known)
     return f"(CASE WHEN {goes_left} THEN {left} ELSE {right} END)"
 
 
@@ -92,7 +101,7 @@ def margin_sql(model: TreeEnsemble, column_of=None) -> list[str]:
     column_of = column_of or (lambda name: f"CAST(`{name}` AS DOUBLE)")
     per_class: dict[int, list[str]] = {k: [] for k in range(model.num_class)}
     for (_, class_id), nodes in model.trees():
-        per_class[class_id].append(_tree_sql(nodes, 0, column_of))
+        per_class[class_id].append(_tree_sql(nodes, 0, column_of, set(model.features)))
     return [" + ".join(per_class[k]) if per_class[k] else "0D" for k in range(model.num_class)]
 
 
@@ -104,25 +113,43 @@ def margin_expressions(model: TreeEnsemble, column_of=None) -> list[Column]:
 # ------------------------------------------------------------------ vectorised path
 
 def _flat_arrays(model: TreeEnsemble):
-    """Flatten every tree into parallel arrays indexed by a global node number."""
+    """Flatten every tree into parallel arrays indexed by a global node number.
+
+    Column ``len(features)`` of the scored matrix is all-NaN: splits on a feature
+    the model does not list read it and follow their default direction. Dangling
+    child ids point at a shared zero leaf.
+    """
     feat_index = {f: i for i, f in enumerate(model.features)}
+    unknown = len(model.features)
     roots, classes = [], []
-    feature, threshold, default_left, left, right, leaf = [], [], [], [], [], []
+    feature, threshold, default_left, left, right, leaf = [-1], [0.0], [False], [0], [0], [0.0]
+    dead = 0  # node 0 of the arrays: a leaf adding nothing
     for (_, class_id), nodes in model.trees():
         base = len(feature)
         order = sorted(nodes)
         pos = {nid: base + i for i, nid in enumerate(order)}
-        roots.append(pos[0])
+        roots.append(pos.get(0, dead))
         classes.append(class_id)
+
+        def child(cid):
+            return pos.get(int(cid), dead) if _present(cid) else dead
+
         for nid in order:
             n = nodes[nid]
-            is_leaf = n["feature"] is None or pd.isna(n["left_id"])
-            feature.append(-1 if is_leaf else feat_index[n["feature"]])
-            threshold.append(0.0 if is_leaf else float(n["threshold"]))
-            default_left.append(False if is_leaf else bool(n["default_left"]))
-            left.append(pos[nid] if is_leaf else pos[int(n["left_id"])])
-            right.append(pos[nid] if is_leaf else pos[int(n["right_id"])])
-            leaf.append(float(n["leaf_value"]) if is_leaf and not pd.isna(n["leaf_value"]) else 0.0)
+            if n["feature"] is None:
+                feature.append(-1)
+                threshold.append(0.0)
+                default_left.append(False)
+                left.append(pos[nid])
+                right.append(pos[nid])
+                leaf.append(float(n["leaf_value"]) if _present(n["leaf_value"]) else 0.0)
+            else:
+                feature.append(feat_index.get(n["feature"], unknown))
+                threshold.append(float(n["threshold"]) if _present(n["threshold"]) else float("-inf"))
+                default_left.append(_present(n["default_left"]) and bool(n["default_left"]))
+                left.append(child(n["left_id"]))
+                right.append(child(n["right_id"]))
+                leaf.append(0.0)
     return {
         "roots": np.array(roots, dtype=np.int64), "classes": np.array(classes, dtype=np.int64),
         "feature": np.array(feature, dtype=np.int64), "threshold": np.array(threshold),
@@ -137,7 +164,8 @@ def _margin_udf(model: TreeEnsemble, spark):
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def margins(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols])
+        x = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols]
+                            + [np.full(len(cols[0]), np.nan)])
         m = margins_numpy(arrays.value, x)
         return pd.Series(list(m))
 

@@ -138,7 +138,9 @@ def segment_by_rank(df: DataFrame, cut_ranks, seed: int, salt: str, strata: str
     or is a callable of (stratum, count). Without ``strata`` there is one stratum.
     """
     keyed = with_rank_keys(df, seed, salt, key_columns)
-    counts = (keyed.groupBy(_stratum_col(strata).alias("s")).agg(F.count(F.lit(1)).alias("n")).collect())
+    # The rank search scans only (stratum, key): keep that narrow projection while it runs.
+    narrow = keyed.select(*([strata] if strata else []), _H1, _H2).persist()
+    counts = (narrow.groupBy(_stratum_col(strata).alias("s")).agg(F.count(F.lit(1)).alias("n")).collect())
     cuts: list[_Cut] = []
     for row in counts:
         stratum, n = row["s"], row["n"]
@@ -149,7 +151,8 @@ def segment_by_rank(df: DataFrame, cut_ranks, seed: int, salt: str, strata: str
                 cut.rank, cut.key = n, None  # every row of the stratum is below
             cuts.append(cut)
     search = [c for c in cuts if 0 < c.rank < _count_of(counts, c.stratum)]
-    _locate(keyed, search, strata)
+    _locate(narrow, search, strata)
+    narrow.unpersist()
 
     stratum = _stratum_col(strata)
     seg = F.lit(0)
