@@ -45,10 +45,15 @@ log = logging.getLogger(__name__)
 HIST_SCHEMA = T.StructType([
     T.StructField("sc", T.IntegerType()), T.StructField("node", T.LongType()),
     T.StructField("feature", T.IntegerType()), T.StructField("bin", T.IntegerType()),
-    T.StructField("g", T.DoubleType()), T.StructField("h", T.DoubleType()),
+    T.StructField("g", T.LongType()), T.StructField("h", T.LongType()),
 ])
+# Gradients and Hessians are summed as integers in units of 2^-32: integer sums do
+# not depend on the order rows are added in, so neither does the model.
+FIXED_POINT = float(1 << 32)
+# Rows of the content-hashed sample the bin cut points are taken from.
+CUT_SAMPLE_ROWS = 200_000
 LOSS_SCHEMA = "slot int, held_out boolean, loss double, rows bigint"
-EXACT = "decimal(38,18)"
+EXACT = "decimal(38,0)"
 # Largest histogram (trees x nodes x features x bins) searched for splits on the
 # driver; the bound depends on the model shape only, never on the number of rows.
 MAX_COLLECTED_CELLS = 2_000_000
@@ -197,13 +202,24 @@ class BoostedTreesTrainer:
     # ------------------------------------------------------------ preparation
 
     def _cut_points(self, df: DataFrame) -> list[np.ndarray]:
+        """At most ``max_bins - 1`` cut points per feature: exact quantiles of a sample.
+
+        The sample keeps rows by a hash of their content, about ``CUT_SAMPLE_ROWS``
+        of them, so the cuts depend on the rows only (never on partitioning) and the
+        quantile buffers stay bounded however large the table.
+        """
+        n = df.count()
+        keep = min(1.0, CUT_SAMPLE_ROWS / max(n, 1))
+        key = F.xxhash64(F.lit("cuts"), *[F.col(f) for f in self.features], F.col(self.label))
+        sample = df if keep >= 1.0 else df.where(
+            (F.abs(key % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)) < F.lit(keep))
         probs = F.array(*[F.lit(i / self.max_bins) for i in range(1, self.max_bins)])
         aggs = []
         for i, f in enumerate(self.features):
             v = null_if_nan(F.col(f).cast("double"))
             finite = F.when(~v.isin(float("inf"), float("-inf")), v)
-            aggs.append(F.percentile_approx(finite, probs, 10_000).alias(f"c{i}"))
-        row = df.agg(*aggs).first()
+            aggs.append(F.percentile(finite, probs).alias(f"c{i}"))
+        row = sample.agg(*aggs).first()
         return [np.unique(np.array([x for x in (row[f"c{i}"] or []) if x is not None], dtype=np.float64))
                 for i in range(len(self.features))]
 
@@ -256,6 +272,7 @@ class BoostedTreesTrainer:
         width = len(slots) * K
         nbins = missing_bin + 1
         late = {s: rounds for s, rounds in pending.items() if rounds}
+        fixed = FIXED_POINT
 
         def histograms(batches):
             for pdf in batches:
@@ -280,8 +297,8 @@ class BoostedTreesTrainer:
                             "sc": np.array([s, s], dtype=np.int32), "node": np.array([-1, -1]),
                             "feature": np.array([-1, -1], dtype=np.int32),
                             "bin": np.array([0, 1], dtype=np.int32),
-                            "g": [float(loss[~out].sum()), float(loss[out].sum())],
-                            "h": [float((~out).sum()), float(out.sum())]}))
+                            "g": [int(np.rint(loss[~out] * fixed).sum()), int(np.rint(loss[out] * fixed).sum())],
+                            "h": [int((~out).sum()), int(out.sum())]}))
                 for s, sp in spec.items():
                     w = (fold != sp["holdout"]) & kernels.in_subsample(
                         pdf["_rk"].to_numpy(), sp["seed"], round_no, sp["subsample"])
@@ -299,9 +316,9 @@ class BoostedTreesTrainer:
                         fs = sp["masks"][k]
                         nd = node[sel]
                         keys = ((nd[:, None] * nf + fs[None, :]) * nbins + bins[sel][:, fs]).ravel()
-                        uniq, inv = np.unique(keys, return_inverse=True)
-                        gs = np.bincount(inv, weights=np.repeat(g, len(fs)))
-                        hs = np.bincount(inv, weights=np.repeat(h, len(fs)))
+                        gs, hs, uniq = kernels.exact_sums(
+                            keys, np.repeat(np.rint(g * fixed).astype(np.int64), len(fs)),
+                            np.repeat(np.rint(h * fixed).astype(np.int64), len(fs)))
                         parts.append(pd.DataFrame({
                             "sc": np.full(len(uniq), s * K + k, dtype=np.int32),
                             "node": uniq // (nf * nbins),
@@ -312,8 +329,11 @@ class BoostedTreesTrainer:
 
         hist = table.mapInPandas(histograms, HIST_SCHEMA)
         sums = hist.groupBy("sc", "node", "feature", "bin").agg(
-            F.sum(F.col("g").cast(EXACT)).cast("double").alias("g"),
-            F.sum(F.col("h").cast(EXACT)).cast("double").alias("h"))
+            F.sum(F.col("g").cast(EXACT)).alias("g"), F.sum(F.col("h").cast(EXACT)).alias("h"))
+        scale = F.when(F.col("feature") >= 0, F.lit(FIXED_POINT)).otherwise(F.lit(1.0))
+        sums = sums.select("sc", "node", "feature", "bin",
+                           (F.col("g").cast("double") / F.lit(FIXED_POINT)).alias("g"),
+                           (F.col("h").cast("double") / scale).alias("h"))
         cells = len(growing) * K * (1 << level) * nf * nbins
         losses = []
         if cells <= self.max_collected_cells:

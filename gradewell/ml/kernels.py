@@ -95,6 +95,14 @@ def leaf_values(bins: np.ndarray, tree: dict, missing_bin: int) -> np.ndarray:
     return leaf[node]
 
 
+def exact_sums(keys: np.ndarray, g: np.ndarray, h: np.ndarray):
+    """Integer sums of g and h per distinct key: (g_sums, h_sums, keys), keys ascending."""
+    order = np.argsort(keys, kind="stable")
+    k = keys[order]
+    starts = np.flatnonzero(np.concatenate(([True], k[1:] != k[:-1])))
+    return np.add.reduceat(g[order], starts), np.add.reduceat(h[order], starts), k[starts]
+
+
 def softmax_rows(m: np.ndarray) -> np.ndarray:
     z = np.exp(m - m.max(axis=-1, keepdims=True))
     return z / z.sum(axis=-1, keepdims=True)
