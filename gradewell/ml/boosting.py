@@ -244,7 +244,12 @@ class BoostedTreesTrainer:
                 out["_m"] = [zero] * len(pdf)
                 yield out
 
-        return src.mapInPandas(binner, schema).checkpoint(eager=True).cache()
+        binned = src.mapInPandas(binner, schema)
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if binned.rdd.getNumPartitions() < cores:
+            # Small inputs arrive in few splits; spread them so every level pass uses all cores.
+            binned = binned.repartition(cores)
+        return binned.checkpoint(eager=True).cache()
 
     def _column_masks(self, params: BoostParams, round_no: int, nf: int) -> list[np.ndarray]:
         """Features each class tree of this round may split on (colsample_bytree)."""

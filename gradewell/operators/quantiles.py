@@ -94,7 +94,8 @@ def iqr_fences(
 
 def accuracy_for_rank_error(relative_rank_error: float) -> int:
     """``percentile_approx`` accuracy whose rank error is at most ``relative_rank_error`` * n."""
-    return max(1, math.ceil(1.0 / relative_rank_error))
+    # A tenfold margin keeps the sketch well inside the stated error.
+    return max(1, math.ceil(10.0 / relative_rank_error))
 
 
 def approx_iqr_fences(
