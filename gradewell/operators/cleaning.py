@@ -45,6 +45,17 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     ]
 
 
+def feature_columns(df: DataFrame, label: str = DEFAULT_ROLES.label, keys: Sequence[str] = ()) -> list[str]:
+    """Every column except the label and key columns: the features a model is trained on."""
+    skip = {label, *keys}
+    return [c for c in df.columns if c not in skip]
+
+
+def normalize_label(df: DataFrame, label: str = DEFAULT_ROLES.label) -> DataFrame:
+    """Lower-case the label in place (no trimming)."""
+    return df.withColumn(label, F.lower(F.col(label)))
+
+
 def drop_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows where any of ``columns`` (default: all) is NULL or NaN; infinities stay."""
     names = list(columns) if columns is not None else df.columns

@@ -31,6 +31,7 @@ from gradewell.operators.metrics import accuracy_summary, classification_report,
 from gradewell.plans import sqlparts as S
 from gradewell.plans.cleaning_reports import preprocessed_products, products
 from gradewell.session import work_path
+from gradewell.sources.parquet import sink_csv
 from gradewell.sources.tables import read_table
 
 DEFAULT_MODEL_ID = 102
@@ -181,8 +182,7 @@ def job_importance(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL
     ranking = importance_ranking(model, spark, top_n).cache()
     out = output or work_path(spark, "importance")
     # The ranking has one row per model feature: a single sorted CSV file.
-    (ranking.coalesce(1).sortWithinPartitions("rank").select("feature", "importance")
-     .write.mode("overwrite").option("header", True).csv(out))
+    sink_csv(ranking.select("rank", "feature", "importance"), out, order_by=["rank"], columns=["feature", "importance"])
     return ranking
 
 
