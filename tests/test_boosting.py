@@ -98,3 +98,21 @@ def test_expected_improvement_prefers_unexplored_good_regions():
     cand = np.array([[0.85] * 5, [0.15] * 5])
     ei = expected_improvement(x, y, cand)
     assert ei[0] > ei[1] >= 0
+
+
+def test_estimator_in_a_pipeline(spark, tmp_dir):
+    from pyspark.ml import Pipeline
+
+    from gradewell.ml.estimator import GradeBoostingClassifier, GradeBoostingModel
+
+    df = three_classes(spark, n=300).cache()
+    est = GradeBoostingClassifier(featureCols=FEATS, labelCol="y", numClass=3, numRounds=2, maxDepth=2)
+    fitted = Pipeline(stages=[est]).fit(df)
+    out = fitted.transform(df)
+    assert out.count() == 300 and "prediction" in out.columns
+    model = fitted.stages[0]
+    model.save(tmp_dir + "/m")
+    again = GradeBoostingModel.load(tmp_dir + "/m")
+    a = [r.prediction for r in model.transform(df).collect()]
+    b = [r.prediction for r in again.transform(df).collect()]
+    assert a == b
