@@ -25,8 +25,7 @@ folds, or search trials, each with its own parameters and held-out fold.
 from __future__ import annotations
 
 import logging
-import math
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -180,7 +179,7 @@ class BoostedTreesTrainer:
                                     "loss": loss, "rows": rows})
             for s in active:
                 for t in round_trees[s]:
-                    self._close_leaves(t, slots[s].params)
+                    self._close_leaves(t)
                 trees[s].append(round_trees[s])
                 pending[s].append([t.arrays() for t in round_trees[s]])
             if (r + 1) % self.fold_every == 0 or r == max_rounds - 1:
@@ -421,7 +420,7 @@ class BoostedTreesTrainer:
                 t.is_leaf[node] = True
                 t.leaf[node] = -p.learning_rate * G / (H + p.reg_lambda)
 
-    def _close_leaves(self, t: _Tree, params: BoostParams) -> None:
+    def _close_leaves(self, t: _Tree) -> None:
         """Nodes that exist and did not split are leaves (their value was set from parent stats)."""
         for node in np.nonzero(t.exists)[0]:
             if t.feature[node] < 0:
@@ -574,11 +573,3 @@ def best_splits_local(pdf: pd.DataFrame, slots, K: int, missing_bin: int) -> lis
                     "default_left": bool(go_left[i]), "GL": float(GL[i]), "HL": float(HL[i])})
     return out
 
-
-def with_params(params: BoostParams, **changes) -> BoostParams:
-    return replace(params, **changes)
-
-
-def rounds_loss_bound(num_class: int) -> float:
-    """Softmax loss of all-zero margins, ln(num_class): round one must beat it."""
-    return math.log(num_class)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 MAX_LISTED = 65_536
 BUCKET_BITS = 16
 
-_H1, _H2, _SEG, _STRATUM = "_rank_h1", "_rank_h2", "_segment", "_stratum"
+_H1, _H2, _SEG = "_rank_h1", "_rank_h2", "_segment"
 
 
 def with_rank_keys(df: DataFrame, seed: int, salt: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewell.columns import DEFAULT_ROLES, FEATURES, LABEL, MEASUREMENTS, PARTITION_COLUMNS
-from gradewell.functions.features import any_missing, encode_grade, label_form, null_if_nan
+from gradewell.functions.features import any_missing, label_form
 from gradewell.operators.cleaning import (
     add_ratio,
     drop_missing,
     encode_labels,
     filter_valid_labels,
-    project_columns,
 )
 from gradewell.operators.outliers import (
     attach_group_fences,

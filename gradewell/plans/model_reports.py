@@ -8,13 +8,10 @@ in DuckDB SQL with a recursive tree walk, independently of the Spark code.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradewell.columns import DEFAULT_ROLES, FEATURES, LABEL, MEASUREMENTS
-from gradewell.functions.features import ratio
+from gradewell.columns import FEATURES, LABEL, MEASUREMENTS
 from gradewell.ml.importance import feature_importance, ranked_importance
 from gradewell.ml.scoring import (
     align_features,

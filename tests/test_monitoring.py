@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -124,3 +124,22 @@ def test_snapshot_has_one_row_per_day(spark, small_root):
     snap = R.product_monitoring_snapshot(spark, small_root).collect()
     days = [r.day for r in snap]
     assert len(days) == len(set(days)) and all(0 <= (r.error_share or 0) <= 1 for r in snap)
+
+
+def test_psi_matches_direct_computation(spark, small_root, requests_pdf):
+    pre = C.preprocessed_products(spark, small_root).toPandas()
+    got = {r.feature: r for r in R.feature_drift_psi(spark, small_root).collect()}
+    req = defaultdict(list)
+    for _, values in _ok_values(requests_pdf):
+        for f, v in zip(MEASUREMENTS, values):
+            if v is not None and not np.isnan(v):
+                req[f].append(v)
+    for f in MEASUREMENTS:
+        train = pre[f].to_numpy(dtype=float)
+        edges = np.quantile(train, [i / 10 for i in range(1, 10)])
+        tb = np.searchsorted(edges, train, side="right")
+        rb = np.searchsorted(edges, np.array(req[f]), side="right")
+        t = np.maximum(np.bincount(tb, minlength=10) / len(train), 1e-4)
+        r = np.maximum(np.bincount(rb, minlength=10) / len(rb), 1e-4)
+        assert got[f].psi == pytest.approx(float(((r - t) * np.log(r / t)).sum()), rel=1e-9)
+        assert got[f].training_values == len(train) and got[f].request_values == len(rb)
