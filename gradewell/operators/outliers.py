@@ -38,11 +38,30 @@ def _all_inside(df_cols: Sequence[str], fence_of) -> Column:
     return reduce(lambda a, b: a & b, tests, F.lit(True))
 
 
+def fence_values(df: DataFrame, columns: Sequence[str], multiplier: float = 1.5) -> dict:
+    """Whole-table fences as constants: {column: (lower, upper)} from one aggregate row.
+
+    Jobs that run several actions over the same input take the fences once this
+    way; the constants also let Parquet skip row groups outside them.
+    """
+    row = quartiles_wide(df, columns, (), multiplier).first()
+    return {c: (row[c]["lower"], row[c]["upper"]) for c in columns}
+
+
+def keep_within(columns: Sequence[str], fences: dict) -> Column:
+    """Predicate over constant fences; NULL fences (no rows) keep everything."""
+    def bounds(c):
+        lo, hi = fences[c]
+        return (F.lit(lo).cast("double"), F.lit(hi).cast("double"))
+    return _all_inside(columns, bounds)
+
+
 def whole_table_keep(df: DataFrame, columns: Sequence[str], multiplier: float = 1.5,
                      fences_from: DataFrame | None = None) -> Column:
     """Predicate that is true for rows inside every column's whole-table fences.
 
     ``fences_from`` (default ``df``) is the table the quartiles are taken from.
+    The fences are a scalar subquery: computed once per query, lazily.
     """
     source = df if fences_from is None else fences_from
     if not columns:

@@ -20,24 +20,38 @@ from pyspark.sql import functions as F
 from gradewell.columns import DEFAULT_ROLES, ColumnRoles
 from gradewell.functions.features import any_missing, encode_grade
 from gradewell.operators.cleaning import add_ratio, drop_missing, encode_labels, project_columns
-from gradewell.operators.outliers import filter_outliers, whole_table_keep
+from gradewell.operators.outliers import fence_values, filter_outliers, keep_within, whole_table_keep
 
 FUNNEL_STEPS = ("loaded", "drop_missing", "filter_outliers", "ratio_feature", "encode_labels")
 
 
-def clean(df: DataFrame, roles: ColumnRoles = DEFAULT_ROLES, keys: Sequence[str] = ()) -> DataFrame:
-    """Project, drop missing values and drop whole-table IQR outliers; the label stays raw."""
+def clean(df: DataFrame, roles: ColumnRoles = DEFAULT_ROLES, keys: Sequence[str] = (),
+          fences: dict | None = None) -> DataFrame:
+    """Project, drop missing values and drop whole-table IQR outliers; the label stays raw.
+
+    ``fences`` ({column: (lower, upper)}, see ``model_fences``) replaces the lazy
+    fence subquery when the caller has taken them already.
+    """
     projected = project_columns(df, roles, keys)
     complete = drop_missing(projected, roles.model_columns)
+    if fences is not None:
+        return complete.where(keep_within(roles.measurements, fences))
     return filter_outliers(complete, roles.measurements)
 
 
-def preprocess(df: DataFrame, roles: ColumnRoles = DEFAULT_ROLES, keys: Sequence[str] = ()) -> DataFrame:
+def model_fences(df: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> dict:
+    """The whole-table fences preprocessing uses, as constants (one small aggregate)."""
+    complete = drop_missing(project_columns(df, roles), roles.model_columns)
+    return fence_values(complete, roles.measurements)
+
+
+def preprocess(df: DataFrame, roles: ColumnRoles = DEFAULT_ROLES, keys: Sequence[str] = (),
+               fences: dict | None = None) -> DataFrame:
     """Model-ready table: keys..., measurements, encoded label (bigint), ratio."""
-    return encode_labels(add_ratio(clean(df, roles, keys), roles), roles.label, roles.grades)
+    return encode_labels(add_ratio(clean(df, roles, keys, fences), roles), roles.label, roles.grades)
 
 
-def preprocess_funnel(df: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:
+def preprocess_funnel(df: DataFrame, roles: ColumnRoles = DEFAULT_ROLES, fences: dict | None = None) -> DataFrame:
     """Rows loaded and left after each preprocessing step: (step_no, step, rows).
 
     One pass counts every step with conditional counts; the fences come from the
@@ -47,7 +61,8 @@ def preprocess_funnel(df: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> Data
     projected = project_columns(df, roles)
     complete_pred = ~any_missing((c, types[c]) for c in roles.model_columns)
     complete_rows = projected.where(complete_pred)
-    keep = whole_table_keep(projected, roles.measurements, fences_from=complete_rows)
+    keep = (keep_within(roles.measurements, fences) if fences is not None
+            else whole_table_keep(projected, roles.measurements, fences_from=complete_rows))
     valid = encode_grade(F.col(roles.label), roles.grades).isNotNull()
     counts = projected.agg(
         F.count(F.lit(1)).alias("c0"),

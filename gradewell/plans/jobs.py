@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gradewell.columns import DEFAULT_ROLES, MEASUREMENTS, ColumnRoles
 from gradewell.operators.cleaning import add_ratio, drop_missing, require_columns
 from gradewell.operators.outliers import filter_outliers_grouped
-from gradewell.operators.preprocess import preprocess, preprocess_funnel
+from gradewell.operators.preprocess import model_fences, preprocess, preprocess_funnel
 from gradewell.operators.sampling import sample_fraction
 from gradewell.session import work_path
 from gradewell.sources.parquet import count_files, scan_directory, scan_partition_tree, sink_parquet
@@ -48,8 +48,10 @@ def preprocess_job(spark: SparkSession, input_path: str, output_path: str,
     """Raw export (file or folder) -> model-ready Parquet, recording rows after each step."""
     df = scan_directory(spark, input_path, bucket=bucket)
     require_columns(df, roles.model_columns)
-    sink_parquet(preprocess(df, roles), output_path)
-    funnel = {r["step"]: r["rows"] for r in preprocess_funnel(df, roles).collect()}
+    # Take the fences once; the write and the funnel both compare against them.
+    fences = model_fences(df, roles)
+    sink_parquet(preprocess(df, roles, fences=fences), output_path)
+    funnel = {r["step"]: r["rows"] for r in preprocess_funnel(df, roles, fences).collect()}
     log.info("preprocess funnel: %s", funnel)
     return JobReport(output_path, funnel)
 
