@@ -25,6 +25,8 @@ folds, or search trials, each with its own parameters and held-out fold.
 from __future__ import annotations
 
 import logging
+import math
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -92,6 +94,22 @@ class FitResult:
     history: pd.DataFrame = field(default_factory=pd.DataFrame)
 
 
+@contextmanager
+def _session_conf(spark, settings: dict):
+    """Apply SQL settings for the duration of a block and restore the previous values."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _has_nodes_at(t: "_Tree", level: int) -> bool:
     return bool(t.exists[(1 << level) - 1:(1 << (level + 1)) - 1].any())
 
@@ -341,7 +359,13 @@ class BoostedTreesTrainer:
         cells = len(growing) * K * (1 << level) * nf * nbins
         losses = []
         if cells <= self.max_collected_cells:
-            pdf = sums.toArrow().to_pandas()
+            # A histogram of bounded shape: a fixed two-stage job gains nothing from
+            # adaptive re-planning, and its reduce side needs few partitions.
+            spark = table.sparkSession
+            parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, math.ceil(cells / 100_000)))
+            with _session_conf(spark, {"spark.sql.adaptive.enabled": "false",
+                                       "spark.sql.shuffle.partitions": str(parts)}):
+                pdf = sums.toArrow().to_pandas()
             loss_rows = pdf[pdf["feature"] < 0]
             for row in loss_rows.itertuples(index=False):
                 rows = int(round(row.h))
