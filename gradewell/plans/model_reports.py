@@ -323,3 +323,24 @@ FROM i WHERE model_id = {DEFAULT_MODEL_ID}
 """
 
 MODEL_ROUNDTRIP_SQL = f"SELECT * FROM tree_nodes WHERE model_id = {DEFAULT_MODEL_ID}"
+
+PREDICT_PROBA_SQL = f"""
+WITH s AS ({SCORED_PREPROCESSED_SQL})
+SELECT {S.MEASURE_LIST}, nutrition_grade_fr, fat_carb_ratio, margins,
+       list_transform(margins, lambda x: exp(x - mx) / list_sum(list_transform(margins, lambda y: exp(y - mx))))
+         AS probability,
+       CAST(prediction AS BIGINT) AS prediction FROM s
+"""
+
+# The catalogued models of the stored tables.
+CATALOGUED_MODELS = (101, 102, 103)
+
+MODEL_COMPARISON_SQL = "WITH per AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT CAST({m} AS BIGINT) AS model_id, count(*) AS rows, "
+    f"avg(CASE WHEN s.prediction = s.nutrition_grade_fr THEN 1.0 ELSE 0.0 END) AS accuracy, "
+    f"avg({_true_loss_sql()}) AS log_loss FROM ({scored_sql(S.PREPROCESSED, m)}) s"
+    for m in CATALOGUED_MODELS) + """)
+SELECT per.model_id, c.name, per.rows, per.accuracy, per.log_loss,
+       CAST(row_number() OVER (ORDER BY per.accuracy DESC, per.model_id) AS INTEGER) AS rank
+FROM per JOIN model_catalog c USING (model_id)
+"""
