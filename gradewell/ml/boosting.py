@@ -46,15 +46,18 @@ log = logging.getLogger(__name__)
 HIST_SCHEMA = T.StructType([
     T.StructField("sc", T.IntegerType()), T.StructField("node", T.LongType()),
     T.StructField("feature", T.IntegerType()), T.StructField("bin", T.IntegerType()),
-    T.StructField("g", T.LongType()), T.StructField("h", T.LongType()),
+    T.StructField("g_hi", T.LongType()), T.StructField("g_lo", T.LongType()),
+    T.StructField("h_hi", T.LongType()), T.StructField("h_lo", T.LongType()),
 ])
 # Gradients and Hessians are summed as integers in units of 2^-32: integer sums do
-# not depend on the order rows are added in, so neither does the model.
+# not depend on the order rows are added in, so neither does the model. Each
+# partial sum travels as a high part and a 16-bit low part, so that Spark adds
+# plain longs without overflow even for trillions of rows in one bin.
 FIXED_POINT = float(1 << 32)
+SPLIT_BITS = kernels.SPLIT_BITS
 # Rows of the content-hashed sample the bin cut points are taken from.
 CUT_SAMPLE_ROWS = 200_000
 LOSS_SCHEMA = "slot int, held_out boolean, loss double, rows bigint"
-EXACT = "decimal(38,0)"
 # Largest histogram (trees x nodes x features x bins) searched for splits on the
 # driver; the bound depends on the model shape only, never on the number of rows.
 MAX_COLLECTED_CELLS = 2_000_000
@@ -315,12 +318,12 @@ class BoostedTreesTrainer:
                         pr = kernels.softmax_rows(margins[:, s, :])[np.arange(n), y]
                         loss = -np.log(np.maximum(pr, 1e-15))
                         out = fold == h
-                        parts.append(pd.DataFrame({
-                            "sc": np.array([s, s], dtype=np.int32), "node": np.array([-1, -1]),
-                            "feature": np.array([-1, -1], dtype=np.int32),
-                            "bin": np.array([0, 1], dtype=np.int32),
-                            "g": [int(np.rint(loss[~out] * fixed).sum()), int(np.rint(loss[out] * fixed).sum())],
-                            "h": [int((~out).sum()), int(out.sum())]}))
+                        parts.append(kernels.split_frame(
+                            np.array([s, s], dtype=np.int32), np.array([-1, -1], dtype=np.int64),
+                            np.array([-1, -1], dtype=np.int32), np.array([0, 1], dtype=np.int32),
+                            np.array([np.rint(loss[~out] * fixed).sum(), np.rint(loss[out] * fixed).sum()],
+                                     dtype=np.int64),
+                            np.array([(~out).sum(), out.sum()], dtype=np.int64)))
                 for s, sp in spec.items():
                     w = (fold != sp["holdout"]) & kernels.in_subsample(
                         pdf["_rk"].to_numpy(), sp["seed"], round_no, sp["subsample"])
@@ -336,26 +339,31 @@ class BoostedTreesTrainer:
                         g = pk - (y[sel] == k)
                         h = np.maximum(2.0 * pk * (1.0 - pk), 1e-16)
                         fs = sp["masks"][k]
-                        nd = node[sel]
+                        first = (1 << level) - 1  # heap index of the level's first node
+                        nd = node[sel] - first
                         keys = ((nd[:, None] * nf + fs[None, :]) * nbins + bins[sel][:, fs]).ravel()
                         gs, hs, uniq = kernels.exact_sums(
                             keys, np.repeat(np.rint(g * fixed).astype(np.int64), len(fs)),
-                            np.repeat(np.rint(h * fixed).astype(np.int64), len(fs)))
-                        parts.append(pd.DataFrame({
-                            "sc": np.full(len(uniq), s * K + k, dtype=np.int32),
-                            "node": uniq // (nf * nbins),
-                            "feature": ((uniq // nbins) % nf).astype(np.int32),
-                            "bin": (uniq % nbins).astype(np.int32), "g": gs, "h": hs}))
+                            np.repeat(np.rint(h * fixed).astype(np.int64), len(fs)),
+                            size=(1 << level) * nf * nbins)
+                        parts.append(kernels.split_frame(
+                            np.full(len(uniq), s * K + k, dtype=np.int32), uniq // (nf * nbins) + first,
+                            ((uniq // nbins) % nf).astype(np.int32), (uniq % nbins).astype(np.int32), gs, hs))
                 if parts:
                     yield pd.concat(parts, ignore_index=True)
 
         hist = table.mapInPandas(histograms, HIST_SCHEMA)
         sums = hist.groupBy("sc", "node", "feature", "bin").agg(
-            F.sum(F.col("g").cast(EXACT)).alias("g"), F.sum(F.col("h").cast(EXACT)).alias("h"))
+            *[F.sum(c).alias(c) for c in ("g_hi", "g_lo", "h_hi", "h_lo")])
         scale = F.when(F.col("feature") >= 0, F.lit(FIXED_POINT)).otherwise(F.lit(1.0))
+        unit = float(1 << SPLIT_BITS)
+
+        def joined(hi, lo):
+            return F.col(hi).cast("double") * F.lit(unit) + F.col(lo).cast("double")
+
         sums = sums.select("sc", "node", "feature", "bin",
-                           (F.col("g").cast("double") / F.lit(FIXED_POINT)).alias("g"),
-                           (F.col("h").cast("double") / scale).alias("h"))
+                           (joined("g_hi", "g_lo") / F.lit(FIXED_POINT)).alias("g"),
+                           (joined("h_hi", "h_lo") / scale).alias("h"))
         cells = len(growing) * K * (1 << level) * nf * nbins
         losses = []
         if cells <= self.max_collected_cells:

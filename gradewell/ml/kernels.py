@@ -95,14 +95,47 @@ def leaf_values(bins: np.ndarray, tree: dict, missing_bin: int) -> np.ndarray:
     return leaf[node]
 
 
-def exact_sums(keys: np.ndarray, g: np.ndarray, h: np.ndarray):
-    """Integer sums of g and h per distinct key: (g_sums, h_sums, keys), keys ascending."""
+# Key spaces up to this size are summed with dense bincounts instead of a sort.
+DENSE_KEYS = 1 << 21
+_LOW_BITS = 26
+
+
+def _exact_bincount(keys: np.ndarray, values: np.ndarray, size: int, nonzero: np.ndarray) -> np.ndarray:
+    """Exact integer sums per key with float bincounts: each value is split into a low part
+    below 2^26 and a small high part, whose float sums are exact for fewer than 2^27 values."""
+    low = values & ((1 << _LOW_BITS) - 1)
+    high = values >> _LOW_BITS
+    lo = np.rint(np.bincount(keys, weights=low.astype(np.float64), minlength=size)[nonzero]).astype(np.int64)
+    hi = np.rint(np.bincount(keys, weights=high.astype(np.float64), minlength=size)[nonzero]).astype(np.int64)
+    return (hi << _LOW_BITS) + lo
+
+
+def exact_sums(keys: np.ndarray, g: np.ndarray, h: np.ndarray, size: int | None = None):
+    """Integer sums of g and h per distinct key: (g_sums, h_sums, keys), keys ascending.
+
+    With ``size`` (keys lie in [0, size)) small enough, dense bincounts replace the sort.
+    """
+    if size is not None and size <= DENSE_KEYS and len(keys) < (1 << 27):
+        nonzero = np.flatnonzero(np.bincount(keys, minlength=size))
+        return (_exact_bincount(keys, g, size, nonzero), _exact_bincount(keys, h, size, nonzero), nonzero)
     order = np.argsort(keys, kind="stable")
     k = keys[order]
     starts = np.flatnonzero(np.concatenate(([True], k[1:] != k[:-1])))
     return np.add.reduceat(g[order], starts), np.add.reduceat(h[order], starts), k[starts]
 
 
+SPLIT_BITS = 16
+
+
+def split_frame(sc, node, feature, bins, g, h):
+    """Histogram rows with integer sums split into high parts and 16-bit low parts."""
+    import pandas as pd
+
+    mask = (1 << SPLIT_BITS) - 1
+    return pd.DataFrame({"sc": sc, "node": node, "feature": feature, "bin": bins,
+                         "g_hi": g >> SPLIT_BITS, "g_lo": g & mask, "h_hi": h >> SPLIT_BITS, "h_lo": h & mask})
+
+
 def softmax_rows(m: np.ndarray) -> np.ndarray:
     z = np.exp(m - m.max(axis=-1, keepdims=True))
     return z / z.sum(axis=-1, keepdims=True)
