@@ -2,8 +2,9 @@
 
 A row is an outlier when any tested column is strictly below Q1 - 1.5*IQR or
 strictly above Q3 + 1.5*IQR. Missing values (NULL, NaN) never make a row an
-outlier. All fences come from the input once; the filter is not applied column
-by column.
+outlier, and a NaN fence (an infinite quartile) excludes nothing, as in IEEE
+comparisons. All fences come from the input once; the filter is not applied
+column by column.
 
 Whole-table fences are one aggregate row, attached as a scalar subquery: Spark
 computes it once and the filter compares against constants, with no join.
@@ -28,8 +29,12 @@ MAX_BROADCAST_GROUPS = 200_000
 
 
 def _inside(value: Column, lower: Column, upper: Column) -> Column:
+    """IEEE comparisons: a NaN fence (from an infinite quartile) excludes nothing.
+
+    Spark orders NaN above every number, so NaN fences are tested explicitly.
+    """
     v = null_if_nan(value.cast("double"))
-    outside = (v < lower) | (v > upper)
+    outside = ((v < lower) & ~F.isnan(lower)) | ((v > upper) & ~F.isnan(upper))
     return F.coalesce(~outside, F.lit(True))
 
 

@@ -26,11 +26,13 @@ def fence_columns(prefix: str = "") -> str:
 
 
 def inside_fences(row: str = "c", f: str = "f") -> str:
-    return " AND ".join(
-        f"{row}.{c} >= {f}.q1_{i} - 1.5 * ({f}.q3_{i} - {f}.q1_{i}) "
-        f"AND {row}.{c} <= {f}.q3_{i} + 1.5 * ({f}.q3_{i} - {f}.q1_{i})"
-        for i, c in enumerate(M)
-    )
+    """A value stays unless strictly outside a fence; a NaN fence (IEEE) excludes nothing."""
+    parts = []
+    for i, c in enumerate(M):
+        lower = f"({f}.q1_{i} - 1.5 * ({f}.q3_{i} - {f}.q1_{i}))"
+        upper = f"({f}.q3_{i} + 1.5 * ({f}.q3_{i} - {f}.q1_{i}))"
+        parts.append(f"({row}.{c} >= {lower} OR isnan({lower})) AND ({row}.{c} <= {upper} OR isnan({upper}))")
+    return " AND ".join(parts)
 
 
 GRADE_CODE = "list_position(['a','b','c','d','e'], lower(nutrition_grade_fr)) - 1"
