@@ -131,16 +131,23 @@ def _at_key(cut: _Cut) -> Column:
 
 
 def segment_by_rank(df: DataFrame, cut_ranks, seed: int, salt: str, strata: str | None = None,
-                    key_columns: Sequence[str] | None = None) -> DataFrame:
+                    key_columns: Sequence[str] | None = None, check_counts=None) -> DataFrame:
     """Add ``_segment``: how many of its stratum's cut ranks lie at or below the row's rank.
 
-    ``cut_ranks`` maps a stratum's row count to its sorted cut ranks (a callable),
-    or is a callable of (stratum, count). Without ``strata`` there is one stratum.
+    ``cut_ranks`` is a callable of (stratum, row count) giving sorted cut ranks.
+    Without ``strata`` there is one stratum. ``check_counts`` receives
+    {stratum: rows} before any boundary is searched, to validate them.
     """
     keyed = with_rank_keys(df, seed, salt, key_columns)
     # The rank search scans only (stratum, key): keep that narrow projection while it runs.
     narrow = keyed.select(*([strata] if strata else []), _H1, _H2).persist()
     counts = (narrow.groupBy(_stratum_col(strata).alias("s")).agg(F.count(F.lit(1)).alias("n")).collect())
+    if check_counts is not None:
+        try:
+            check_counts({r["s"]: r["n"] for r in counts})
+        except Exception:
+            narrow.unpersist()
+            raise
     cuts: list[_Cut] = []
     for row in counts:
         stratum, n = row["s"], row["n"]
@@ -241,8 +248,11 @@ def stratified_folds(df: DataFrame, label: str, k: int = 3, seed: int = 42, fold
     if k < 2:
         raise ValueError("k must be at least 2")
     cols = df.columns
-    sizes = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    if sizes and all(n < k for n in sizes.values()):
-        raise TooFewRowsError(f"every class has fewer than {k} rows: {sizes}")
-    seg = segment_by_rank(df, lambda s, n: [(i * n) // k for i in range(1, k)], seed, "folds", strata=label)
+
+    def enough(sizes: dict) -> None:
+        if sizes and all(n < k for n in sizes.values()):
+            raise TooFewRowsError(f"every class has fewer than {k} rows: {sizes}")
+
+    seg = segment_by_rank(df, lambda s, n: [(i * n) // k for i in range(1, k)], seed, "folds", strata=label,
+                          check_counts=enough)
     return seg.select(*cols, F.col(_SEG).alias(fold))
