@@ -61,21 +61,29 @@ def _stratum_col(strata: str | None) -> Column:
     return F.col(strata) if strata else F.lit(0)
 
 
-def _group_filter(cuts: list[_Cut], strata: str | None) -> Column:
-    conds = []
-    for c in cuts:
-        cond = _stratum_col(strata).eqNullSafe(F.lit(c.stratum))
-        if c.shift < 64:
-            cond = cond & (F.shiftright(F.col(_H1), c.shift) == F.lit(c.prefix))
-        conds.append(cond)
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+def _group_condition(stratum, shift: int, prefix: int, strata: str | None) -> Column:
+    cond = _stratum_col(strata).eqNullSafe(F.lit(stratum))
+    if shift < 64:
+        cond = cond & (F.shiftright(F.col(_H1), shift) == F.lit(prefix))
+    return cond
+
+
+def _tagged(groups: list, strata: str | None) -> Column:
+    """Index of the (disjoint) key group a row falls in, or NULL."""
+    tag = None
+    for i, (stratum, shift, prefix) in enumerate(groups):
+        cond = _group_condition(stratum, shift, prefix, strata)
+        tag = F.when(cond, F.lit(i)) if tag is None else tag.when(cond, F.lit(i))
+    return tag
 
 
 def _locate(keyed: DataFrame, cuts: list[_Cut], strata: str | None) -> None:
-    """Find the exact boundary key of every cut, narrowing by key buckets."""
+    """Find the exact boundary key of every cut, narrowing by key buckets.
+
+    Each round is one aggregation over all pending key groups at once: groups
+    still too large are split into 2^16 sub-buckets by the next bits of the key,
+    and groups small enough have their distinct keys listed.
+    """
     pending = [c for c in cuts if c.key is None and c.rank > 0]
     while pending:
         narrow, listable = [], []
@@ -84,36 +92,47 @@ def _locate(keyed: DataFrame, cuts: list[_Cut], strata: str | None) -> None:
             small = c.copies_at_key <= MAX_LISTED or c.shift == 0
             (listable if c.shift < 64 and small else narrow).append(c)
         if narrow:
-            groups = {}
+            groups = sorted({(c.stratum, c.shift, c.prefix) for c in narrow}, key=repr)
+            shifts = [max(g[1] - BUCKET_BITS, 0) for g in groups]
+            tag = _tagged(groups, strata)
+            sub = None
+            for i, (g, new_shift) in enumerate(zip(groups, shifts)):
+                piece = F.shiftright(F.col(_H1), new_shift)
+                sub = F.when(tag == i, piece) if sub is None else sub.when(tag == i, piece)
+            rows = (keyed.select(tag.alias("g"), sub.alias("b")).where(F.col("g").isNotNull())
+                    .groupBy("g", "b").agg(F.count(F.lit(1)).alias("n")).collect())
+            by_group: dict = {}
+            for r in rows:
+                by_group.setdefault(r["g"], []).append((r["b"], r["n"]))
             for c in narrow:
-                groups.setdefault((c.stratum, c.shift, c.prefix), []).append(c)
-            for (stratum, shift, prefix), members in groups.items():
-                new_shift = max(shift - BUCKET_BITS, 0)
-                sub = F.shiftright(F.col(_H1), new_shift)
-                rows = (keyed.where(_group_filter(members[:1], strata)).groupBy(sub.alias("b"))
-                        .agg(F.count(F.lit(1)).alias("n")).collect())
-                counts = sorted((r["b"], r["n"]) for r in rows)
-                for c in members:
-                    seen = 0
-                    for b, n in counts:
-                        if seen + n > c.offset:
-                            c.shift, c.prefix, c.offset = new_shift, b, c.offset - seen
-                            c.copies_at_key = n  # rows in the new group
-                            break
-                        seen += n
-        for c in listable:
-            rows = (keyed.where(_group_filter([c], strata)).groupBy(_H1, _H2)
-                    .agg(F.count(F.lit(1)).alias("n")).collect())
-            seen = 0
-            for r in sorted(rows, key=lambda r: (r[_H1], r[_H2])):
-                if seen + r["n"] > c.offset:
-                    c.key = (r[_H1], r[_H2])
-                    c.below_at_key = c.offset - seen
-                    c.copies_at_key = r["n"]
-                    break
-                seen += r["n"]
-            if c.key is None:
-                raise RuntimeError("boundary rank beyond the rows counted for its group")
+                i = groups.index((c.stratum, c.shift, c.prefix))
+                seen = 0
+                for b, n in sorted(by_group.get(i, [])):
+                    if seen + n > c.offset:
+                        c.shift, c.prefix, c.offset = shifts[i], b, c.offset - seen
+                        c.copies_at_key = n  # rows in the new group
+                        break
+                    seen += n
+        if listable:
+            groups = sorted({(c.stratum, c.shift, c.prefix) for c in listable}, key=repr)
+            tag = _tagged(groups, strata)
+            rows = (keyed.select(tag.alias("g"), _H1, _H2).where(F.col("g").isNotNull())
+                    .groupBy("g", _H1, _H2).agg(F.count(F.lit(1)).alias("n")).collect())
+            by_group = {}
+            for r in rows:
+                by_group.setdefault(r["g"], []).append((r[_H1], r[_H2], r["n"]))
+            for c in listable:
+                i = groups.index((c.stratum, c.shift, c.prefix))
+                seen = 0
+                for h1, h2, n in sorted(by_group.get(i, [])):
+                    if seen + n > c.offset:
+                        c.key = (h1, h2)
+                        c.below_at_key = c.offset - seen
+                        c.copies_at_key = n
+                        break
+                    seen += n
+                if c.key is None:
+                    raise RuntimeError("boundary rank beyond the rows counted for its group")
         pending = [c for c in pending if c.key is None]
 
 
@@ -196,7 +215,8 @@ def segment_by_rank(df: DataFrame, cut_ranks, seed: int, salt: str, strata: str
         tie = labelled.where(stratum.eqNullSafe(F.lit(s_value)) & _at_key(members[0]))
         # Every straddling cut counted these rows as above it; the first
         # below_at_key copies of each cut go one segment lower.
-        top = tie.select(_SEG).first()[_SEG]
+        top = _segment_of_key(members[0].key, [c for c in cuts if c.stratum == s_value],
+                              _count_of(counts, s_value))
         lower = F.lit(0)
         for c in members:
             lower = lower + F.when(F.col("id") < F.lit(c.below_at_key), 1).otherwise(0)
@@ -207,6 +227,19 @@ def segment_by_rank(df: DataFrame, cut_ranks, seed: int, salt: str, strata: str
     return out.drop(_H1, _H2)
 
 
+def _segment_of_key(key: tuple, cuts: list, n: int) -> int:
+    """Segment the labelling expression gives rows with ``key`` (straddling cuts count as above)."""
+    seg = 0
+    for c in cuts:
+        if c.rank <= 0:
+            seg += 1
+        elif c.rank >= n:
+            continue
+        elif key > c.key or (key == c.key and c.below_at_key != c.copies_at_key):
+            seg += 1
+    return seg
+
+
 def _count_of(counts, stratum) -> int:
     for r in counts:
         if r["s"] == stratum:
