@@ -96,16 +96,16 @@ def catalog_params(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL
 
 def cross_validate_report(spark: SparkSession, root: str, params: BoostParams | None = None,
                           k: int = 3) -> DataFrame:
-    """Held-out accuracy per fold of the train side, plus the mean (NULL fold).
+    """Held-out accuracy per fold of the train side, plus the mean (NULL fold and rows).
 
     Without explicit settings, those of the served model in the catalog are used.
     """
     params = params or catalog_params(spark, root)
     train = split_table(spark, root).where(~F.col("is_test")).drop("is_test")
     folds = cross_validate(train, params, k, SEED)
-    total = sum(r for _, r, _ in folds)
     mean = sum(a for _, _, a in folds if a is not None) / len(folds)
-    rows = [(f, r, a) for f, r, a in folds] + [(None, total, mean)]
+    # The mean row carries no row count, so the fold rows alone sum to the train size.
+    rows = [(f, r, a) for f, r, a in folds] + [(None, None, mean)]
     return spark.createDataFrame(rows, "fold int, rows bigint, accuracy double")
 
 

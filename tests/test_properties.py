@@ -15,6 +15,15 @@ values = st.one_of(st.none(), st.just(float("nan")), st.just(float("inf")),
                    st.floats(min_value=-1e6, max_value=1e6, allow_nan=False, allow_infinity=False))
 
 
+def exact_quantile(v, q):
+    """Linear interpolation at position (n - 1) q; an integral position is that element itself."""
+    pos = (len(v) - 1) * q
+    lo = math.floor(pos)
+    if pos == lo:
+        return v[lo]
+    return v[lo] + (v[lo + 1] - v[lo]) * (pos - lo)
+
+
 def brute_keep(rows):
     cols = list(zip(*rows)) if rows else []
     fences = []
@@ -23,9 +32,10 @@ def brute_keep(rows):
         if len(finite) == 0:
             fences.append(None)
             continue
-        q1, q3 = np.quantile(finite, [0.25, 0.75])
+        q1, q3 = (exact_quantile(np.sort(finite), q) for q in (0.25, 0.75))
         iqr = q3 - q1
         fences.append((q1 - 1.5 * iqr, q3 + 1.5 * iqr))
+        # IEEE: comparisons with a NaN fence are false, so it excludes nothing.
     kept = []
     for row in rows:
         ok = True
