@@ -78,12 +78,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SubstringHash:
-    """64-bit hashes of any substrings of ``data`` in constant time each (a polynomial of the bytes)."""
+    """64-bit hashes of any substrings in constant time each: a polynomial of 64-bit ``values`` of the characters."""
 
-    def __init__(self, data: np.ndarray, fold_case: bool = False):
-        power, self._inverse = _powers(len(data))
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(byte_values(fold_case)[data] * power[:len(data)], out=self._sums[1:])
+    def __init__(self, values: np.ndarray):
+        power, self._inverse = _powers(len(values))
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * power[:len(values)], out=self._sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self._sums[end] - self._sums[start]) * self._inverse[start])

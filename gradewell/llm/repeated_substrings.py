@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.llm.common import SubstringHash, join_sized, mixed, text_slices, written
+from gradewell.llm.common import SubstringHash, byte_values, join_sized, mixed, text_slices, written
 from gradewell.sources.tables import read_table
 
 THRESHOLD_BYTES = 100
@@ -42,7 +42,7 @@ class _Runs:
     """Runs of neighbouring start positions in a slice of texts whose strings share their least seed."""
 
     def __init__(self, data: np.ndarray, at: np.ndarray, length: int, seed: int):
-        self.hash, self.at, self.length = SubstringHash(data), at, length
+        self.hash, self.at, self.length = SubstringHash(byte_values(fold_case=False)[data]), at, length
         span = length - seed + 1
         self.doc = self.start = self.end = np.zeros(0, np.int64)
         self.seed = np.zeros(0, np.uint64)
@@ -163,7 +163,7 @@ def _split_runs(texts: DataFrame, open_runs: DataFrame, length: int, part: int)
                 step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + low[run]
                 top = mark[run] - step * size[run]
                 a, b = np.maximum(lo[run], top - size[run] + 1), np.minimum(hi[run], top + 1)
-                h, one = SubstringHash(data), size[run] == 1
+                h, one = SubstringHash(byte_values(fold_case=False)[data]), size[run] == 1
                 core, whole = h(top, top - size[run] + 1 + length), h(a, b + length - 1)
                 yield _batch(core, whole, ids[first + doc[run]], hashes[first + doc[run]],
                              a - at[doc[run]], b - a, np.where(one, -1, top - at[doc[run]]))

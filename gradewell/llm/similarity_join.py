@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.llm.common import SubstringHash, join_sized, mixed, text_slices, written
+from gradewell.llm.common import SubstringHash, byte_values, join_sized, mixed, text_slices, written
 from gradewell.llm.components import connected_components
 from gradewell.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.nda
         before[filled] = False
         after[at[1:][at[1:] > at[:-1]] - 1] = False
         starts, ends = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
-        words = SubstringHash(data, fold_case=True)(starts, ends)
+        words = SubstringHash(byte_values(fold_case=True)[data])(starts, ends)
         runs = words[:max(0, len(words) - width + 1)].copy()
         for k in range(1, width):
             runs = runs * _STEP + words[k:len(runs) + k]
