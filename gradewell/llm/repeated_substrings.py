@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.llm.common import SubstringHash, byte_values, join_sized, mixed, text_slices, written
+from gradewell.llm.common import (SubstringHash, byte_values, is_repeated, join_sized, repeated_hashes, text_slices,
+                                  written)
 from gradewell.sources.tables import read_table
 
 THRESHOLD_BYTES = 100
@@ -24,8 +25,6 @@ THRESHOLD_BYTES = 100
 SEED_BYTES = 32
 #: Positions that a split run is cut into.
 PART = 8
-#: Bits of the table that tells tasks which seeds are repeated; a seed wrongly taken for one costs time only.
-SEED_BITS = 1 << 27
 
 _RUNS = "core long, whole long, doc_id long, text_hash long, start int, width int, anchor int"
 
@@ -99,36 +98,28 @@ def _batch(*columns) -> pa.RecordBatch:
         pa.array(c.view(np.int64) if c.dtype == np.uint64 else c).cast(k) for c, k in zip(columns, kinds)], names)
 
 
-def _repeated_seeds(texts: DataFrame, length: int, seed: int) -> np.ndarray:
-    """A bit table of fixed size in which every seed is marked that heads several runs or recurs within one."""
+def _seed_counts(texts: DataFrame, length: int, seed: int) -> DataFrame:
+    """``(hash, n)``: in how many runs each seed is the least, counting those twice in which it recurs."""
     def seeds(batches):
         for batch in batches:
             for _, _, data, at in text_slices(batch.column(0)):
                 runs = _Runs(data, at, length, seed)
                 found, n = np.unique(np.append(runs.seed, runs.seed[runs.anchors() < 0]), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(n.astype(np.int32))], ["core", "n"])
+                    [pa.array(found.view(np.int64)), pa.array(n.astype(np.int32))], ["hash", "n"])
 
-    repeated = texts.select("text").mapInArrow(seeds, "core long, n int").groupBy("core").agg(
-        F.sum("n").alias("n")).where("n > 1")
-    bit = F.col("core").bitwiseAND(F.lit(SEED_BITS - 1))
-    words = repeated.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(core & 63 as int))")).alias("bits")).toPandas()
-    table = np.zeros(SEED_BITS // 64, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return table
+    return texts.select("text").mapInArrow(seeds, "hash long, n int")
 
 
 def _first_runs(texts: DataFrame, length: int, seed: int) -> DataFrame:
-    marked = texts.sparkSession.sparkContext.broadcast(_repeated_seeds(texts, length, seed))
+    marked = texts.sparkSession.sparkContext.broadcast(repeated_hashes(_seed_counts(texts, length, seed)))
 
     def runs(batches):
         for batch in batches:
             ids, hashes = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
             for first, _, data, at in text_slices(batch.column(2)):
                 r = _Runs(data, at, length, seed)
-                low = (r.seed & np.uint64(SEED_BITS - 1)).astype(np.int64)
-                chosen = np.flatnonzero((marked.value[low >> 6] >> (low & 63)) & 1)
+                chosen = np.flatnonzero(is_repeated(marked.value, r.seed))
                 if not len(chosen):
                     continue
                 doc, start, end, core, anchor = r.anchored(chosen)

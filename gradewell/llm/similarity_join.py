@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.llm.common import SubstringHash, byte_values, join_sized, mixed, text_slices, written
+from gradewell.llm.common import (SubstringHash, byte_values, is_repeated, join_sized, mixed, repeated_hashes,
+                                  text_slices, written)
 from gradewell.llm.components import connected_components
 from gradewell.sources.tables import read_table
 
@@ -185,6 +186,22 @@ def _index(texts: DataFrame, width: int, similarity: int) -> DataFrame:
         index, "doc_id long, n_shingles long, node long, sketch binary, keys array<long>"), "shingle-index")
 
 
+def _shared_postings(index: DataFrame) -> DataFrame:
+    """``(node, key)`` for keys of several texts; a few others may be among them."""
+    marked = index.sparkSession.sparkContext.broadcast(repeated_hashes(
+        index.select(F.explode("keys").alias("hash"), F.lit(1).alias("n"))))
+
+    def shared(batches):
+        for batch in batches:
+            keys = batch.column(1).flatten().to_numpy()
+            node = np.repeat(batch.column(0).to_numpy(zero_copy_only=False),
+                             batch.column(1).value_lengths().to_numpy(zero_copy_only=False))
+            chosen = is_repeated(marked.value, keys)
+            yield pa.RecordBatch.from_arrays([pa.array(node[chosen]), pa.array(keys[chosen])], ["node", "key"])
+
+    return index.where("node is not null").select("node", "keys").mapInArrow(shared, "node long, key long")
+
+
 def _alike(a, b):
     """Likeness of two sketches; for sets at the threshold it falls below the floor once in 10^9 pairs."""
     @F.pandas_udf("double")
@@ -243,12 +260,12 @@ def similar_text_groups(documents: DataFrame, width: int = SHINGLE_WORDS,
         F.min_by(F.struct("doc_id", "n_shingles", "sketch"), F.coalesce("doc_id", F.lit(2**63 - 1))).alias("s"),
         F.count("*").alias("copies")).select("node", "s.*", "copies"), "shingle-sets")
 
-    postings = index.select("node", F.explode("keys").alias("key"))
+    postings = written(_shared_postings(index).distinct(), "shared-postings")
     lists = written(postings.groupBy("key").agg(
         F.min("node").alias("least"), F.max("node").alias("most"),
         F.min_by("node", F.xxhash64("key", "node")).alias("pivot")).where("least < most").select("key", "pivot"),
         "lists")
-    postings = written(join_sized(postings, lists, "key", "inner", 48).distinct(), "postings")
+    postings = written(join_sized(postings, lists, "key", "inner", 48), "postings")
     pairs = postings.where("node <> pivot").select(
         F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
     links = _linked(texts, sets, pairs, width, similarity)
