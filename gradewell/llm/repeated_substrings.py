@@ -26,6 +26,8 @@ SEED_BYTES = 32
 #: Positions that a split run is cut into.
 PART = 8
 
+#: In place of an anchor: these positions are known to stand earlier in their own text.
+_SETTLED = -2
 _RUNS = "core long, whole long, doc_id long, text_hash long, start int, width int, anchor int"
 
 
@@ -154,10 +156,25 @@ def _split_runs(texts: DataFrame, open_runs: DataFrame, length: int, part: int)
                 step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + low[run]
                 top = mark[run] - step * size[run]
                 a, b = np.maximum(lo[run], top - size[run] + 1), np.minimum(hi[run], top + 1)
-                h, one = SubstringHash(byte_values(fold_case=False)[data]), size[run] == 1
+                h = SubstringHash(byte_values(fold_case=False)[data])
                 core, whole = h(top, top - size[run] + 1 + length), h(a, b + length - 1)
-                yield _batch(core, whole, ids[first + doc[run]], hashes[first + doc[run]],
-                             a - at[doc[run]], b - a, np.where(one, -1, top - at[doc[run]]))
+                own_text, place = doc[run], np.where(size[run] == 1, -1, top - at[doc[run]])
+                # Periodic text repeats itself: what recurs in the same text is settled here, in whole stretches.
+                order = np.lexsort((a, core, own_text))
+                order = order[size[run[order]] == 1]
+                recurs = np.zeros(len(run), bool)
+                recurs[order[1:]] = (core[order[1:]] == core[order[:-1]]) & (own_text[order[1:]] == own_text[order[:-1]])
+                later = np.flatnonzero(recurs)[np.argsort(a[recurs], kind="stable")]
+                if len(later):
+                    new = np.append(True, (np.diff(a[later]) > 1) | (np.diff(own_text[later]) > 0))
+                    head, n = later[new], np.diff(np.append(np.flatnonzero(new), len(later)))
+                    none = np.zeros(len(head), np.int64)
+                    yield _batch(none, none, ids[first + own_text[head]], hashes[first + own_text[head]],
+                                 a[head] - at[own_text[head]], n, none + _SETTLED)
+                rest = ~recurs
+                own_text, a, b = own_text[rest], a[rest], b[rest]
+                yield _batch(core[rest], whole[rest], ids[first + own_text], hashes[first + own_text],
+                             a - at[own_text], b - a, place[rest])
 
     joined = join_sized(texts, by_text, ["doc_id", "text_hash"], "inner", 200)
     return written(joined.select("doc_id", "text_hash", "text", "start", "width", "anchor").mapInArrow(runs, _RUNS),
@@ -170,6 +187,9 @@ def _ranked(runs: DataFrame) -> DataFrame:
     A run's core is a string that all its positions share; a single position is its own core and thus settled.
     """
     place = F.struct("doc_id", "text_hash", "start")
+    settled = runs.where(F.col("anchor") == _SETTLED).select(
+        "doc_id", "text_hash", "start", "width", "anchor", F.lit(True).alias("seen"), F.lit(False).alias("open"))
+    runs = runs.where(F.col("anchor") != _SETTLED)
     wholes = runs.groupBy("core", "whole", "width").agg(
         F.min(place).alias("first"), F.count("*").alias("n"), F.max(F.expr("core <> whole and anchor < 0")).alias("cyclic"))
     cores = wholes.groupBy("core").agg(F.count("*").alias("wholes"), F.sum("n").alias("n"), F.max("cyclic").alias(
@@ -177,8 +197,9 @@ def _ranked(runs: DataFrame) -> DataFrame:
     ranked = runs.join(wholes.select("core", "whole", "width", "first").join(
         cores.select("core", "wholes"), "core"), ["core", "whole", "width"])
     seen = place > F.col("first")
-    return written(ranked.select("doc_id", "text_hash", "start", "width", "anchor", seen.alias("seen"), (
-        ~seen & (F.col("core") != F.col("whole")) & ((F.col("wholes") > 1) | (F.col("anchor") < 0))).alias("open")), "ranked-runs")
+    still_open = ~seen & (F.col("core") != F.col("whole")) & ((F.col("wholes") > 1) | (F.col("anchor") < 0))
+    return written(ranked.select("doc_id", "text_hash", "start", "width", "anchor", seen.alias("seen"),
+                                 still_open.alias("open")).where("seen or open").union(settled), "ranked-runs")
 
 
 def _repeated_spans(texts: DataFrame, length: int, seed: int) -> DataFrame:
