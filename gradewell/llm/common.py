@@ -54,6 +54,18 @@ def is_repeated(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[low >> 6] >> (low & 63)) & 1 == 1
 
 
+def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
+    """The rows with the highest counts: as many classes of about equal counts as fit ``limit`` rows whole."""
+    level = F.floor(F.log2(F.col(column)) * 8)
+    least, rows = None, 0
+    for r in sorted(counts.where(F.col(column) > 0).groupBy(level.alias("level")).count().collect(), reverse=True):
+        rows += r["count"]
+        if rows > limit:
+            break
+        least = r["level"]
+    return counts.where((F.col(column) > 0) & (level >= F.lit(least)))
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, end row, UTF-8 bytes, offsets of the rows in them)``; a null text has no bytes."""
     if isinstance(texts, pa.ChunkedArray):

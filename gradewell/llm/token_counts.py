@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.llm.common import join_sized, written
+from gradewell.llm.common import join_sized, most_frequent, written
 from gradewell.sources.tables import read_table
 
 #: Pre-tokens whose piece counts every task holds.
@@ -95,8 +95,8 @@ def count_tokens(documents: DataFrame, model: bytes) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     pieces = _piece_table(documents.select("text"), shared)
-    top = pieces.orderBy(F.desc("times"), "key").limit(FREQUENT_PRETOKENS).select("pretoken", "pieces").toPandas()
-    known = documents.sparkSession.sparkContext.broadcast(dict(zip(top["pretoken"], top["pieces"].tolist())))
+    top = most_frequent(pieces, "times", FREQUENT_PRETOKENS).select("pretoken", "pieces").toArrow()
+    known = documents.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in top.columns))))
 
     def split(batches):
         counter, frequent, row = PieceCounter(shared.value), known.value, TaskContext.get().partitionId() << 40
