@@ -28,6 +28,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 # Most rows (distinct keys or bucket counts) moved to the driver in one pass.
 MAX_LISTED = 65_536
@@ -36,9 +37,16 @@ BUCKET_BITS = 16
 _H1, _H2, _SEG = "_rank_h1", "_rank_h2", "_segment"
 
 
+def _unambiguous(df: DataFrame, name: str) -> list[Column]:
+    """What to hash of a column: hashes skip NULLs, so their places count, in nested values too."""
+    nested = isinstance(df.schema[name].dataType, (ArrayType, MapType, StructType))
+    value = F.to_json(F.struct(name), {"ignoreNullFields": "false"}) if nested else F.col(name)
+    return [F.col(name).isNull(), value]
+
+
 def with_rank_keys(df: DataFrame, seed: int, salt: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Add two 64-bit content hashes of ``columns`` (default: all), salted by seed and purpose."""
-    cols = [F.col(c) for c in (columns if columns is not None else df.columns)]
+    cols = [part for c in (columns if columns is not None else df.columns) for part in _unambiguous(df, c)]
     return df.withColumns({
         _H1: F.xxhash64(F.lit(f"{salt}:1"), F.lit(int(seed)), *cols),
         _H2: F.xxhash64(F.lit(f"{salt}:2"), F.lit(int(seed)), *cols),

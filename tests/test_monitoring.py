@@ -143,3 +143,18 @@ def test_psi_matches_direct_computation(spark, small_root, requests_pdf):
         r = np.maximum(np.bincount(rb, minlength=10) / len(rb), 1e-4)
         assert got[f].psi == pytest.approx(float(((r - t) * np.log(r / t)).sum()), rel=1e-9)
         assert got[f].training_values == len(train) and got[f].request_values == len(rb)
+
+
+def test_snapshot_mix_distance_counts_classes_never_predicted(spark, small_root):
+    import gradewell.plans.request_reports as R
+
+    got = {r["day"]: r["mix_distance"] for r in R.product_monitoring_snapshot(spark, small_root).collect()}
+    model = R.load_model(spark, small_root, R.DEFAULT_MODEL_ID)
+    daily = R.daily_prediction_counts(R.requests_table(spark, small_root), model).toPandas()
+    grades = R.preprocessed_products(spark, small_root).groupBy(R.LABEL).count().toPandas()
+    expected = dict(zip(grades[R.LABEL], grades["count"] / grades["count"].sum()))
+    classes = set(expected) | set(daily["prediction"])
+    for day, one in daily.groupby("day"):
+        share = dict(zip(one["prediction"], one["records"] / one["records"].sum()))
+        want = sum(abs(share.get(c, 0) - expected.get(c, 0)) for c in classes) / 2
+        assert got[day] == pytest.approx(want)

@@ -90,3 +90,10 @@ def test_split_unrelated_to_sample(spark):
     s = {r.id for r in sample_fraction(df, 0.2, 42).collect()}
     t = {r.id for r in train_test_split(df, 0.2, 42).where("is_test").collect()}
     assert s != t
+
+
+def test_rows_that_differ_only_in_their_nulls_stay_apart(spark):
+    rows = [(None, 5, None), (5, None, []), (None, 5, []), (5, None, [None])] * 3
+    split = train_test_split(spark.createDataFrame(rows, "a int, b int, c array<int>"), 0.5, seed=3)
+    got = [tuple(r) for r in split.drop("is_test").collect()]
+    assert sorted(got, key=str) == sorted(rows, key=str)
