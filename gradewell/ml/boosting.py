@@ -3,18 +3,18 @@
 Second-order boosting with a softmax loss: every round grows one tree per class.
 Rows never leave the executors:
 
-1. Each feature is cut into at most ``max_bins`` quantile bins (``percentile_approx``)
-   plus a bin for missing values, and the binned table is checkpointed together
-   with a per-row margin vector.
+1. Each feature is cut into at most ``max_bins`` bins at exact quantiles of all
+   training rows, plus a bin for missing values, and the binned table is
+   checkpointed together with a per-row margin vector.
 2. For each tree level one job builds gradient/Hessian histograms: every task
-   routes its rows through the trees grown so far (NumPy on Arrow batches) and
-   emits partial sums per (tree, node, feature, bin); Spark adds them up with
-   exact decimal arithmetic, so the result never depends on partitioning or
+   routes its rows through the trees grown so far (NumPy on Arrow batches), adds
+   up its batches and emits partial sums per (tree, node, feature, bin). Spark
+   adds those up as integers, so the result never depends on partitioning or
    arrival order.
-3. Split search runs in Spark: running sums over bins with a window, the gain
-   ``G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) - G^2/(H+lambda)`` for missing values
-   sent either way, and the best split per node. Only the winners (one row per
-   open node) reach the driver.
+3. The best split of a node maximises the gain
+   ``G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) - G^2/(H+lambda)``, with missing values
+   sent either way. One function searches it: on the driver while the summed
+   histogram is small, which depends on the model's shape only, else per node in Spark.
 4. After a round, one narrow job adds the new leaves to every row's margins and
    checkpoints the table, which cuts the lineage and survives executor loss.
 
@@ -31,7 +31,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,7 @@ from gradewell.columns import FEATURES, LABEL
 from gradewell.functions.features import null_if_nan
 from gradewell.ml import kernels
 from gradewell.ml.trees import TreeEnsemble, _normalise_nodes
+from gradewell.operators.quantiles import exact_quantiles
 from gradewell.session import checkpoint_root
 
 log = logging.getLogger(__name__)
@@ -55,8 +56,10 @@ HIST_SCHEMA = T.StructType([
 # plain longs without overflow even for trillions of rows in one bin.
 FIXED_POINT = float(1 << 32)
 SPLIT_BITS = kernels.SPLIT_BITS
-# Rows of the content-hashed sample the bin cut points are taken from.
-CUT_SAMPLE_ROWS = 200_000
+# Histogram rows that a task holds before it adds up equal cells, and emits them if they are still many.
+HELD_CELLS = 4_000_000
+SPLIT_SCHEMA = ("sc int, node long, feature int, bin int, G double, H double, gain double, default_left boolean, "
+                "GL double, HL double")
 LOSS_SCHEMA = "slot int, held_out boolean, loss double, rows bigint"
 # Largest histogram (trees x nodes x features x bins) searched for splits on the
 # driver; the bound depends on the model shape only, never on the number of rows.
@@ -172,10 +175,11 @@ class BoostedTreesTrainer:
         F_ = len(self.features)
         K, S = self.num_class, len(slots)
         missing_bin = self.max_bins
-        cut_source = df
-        if len(slots) == 1 and slots[0].holdout is not None and fold_column:
-            cut_source = df.where(F.col(fold_column) != F.lit(slots[0].holdout))
-        cuts = self._cut_points(cut_source)
+        # Rows that a slot must not see don't shape its bins either: one set of cuts per held-out fold.
+        folds = sorted({s.holdout for s in slots}, key=repr)
+        cuts = [self._cut_points(df if h is None or not fold_column else
+                                 df.where(~F.col(fold_column).eqNullSafe(F.lit(h)))) for h in folds]
+        self._cut_set = [folds.index(s.holdout) for s in slots]
         table = self._binned_table(df, fold_column, cuts, missing_bin, S * K)
         trees: list[list[list[_Tree]]] = [[] for _ in range(S)]  # slot -> round -> class
         pending: dict[int, list[list[dict]]] = {s: [] for s in range(S)}  # rounds not yet in _m
@@ -222,26 +226,22 @@ class BoostedTreesTrainer:
     # ------------------------------------------------------------ preparation
 
     def _cut_points(self, df: DataFrame) -> list[np.ndarray]:
-        """At most ``max_bins - 1`` cut points per feature: exact quantiles of a sample.
-
-        The sample keeps rows by a hash of their content, about ``CUT_SAMPLE_ROWS``
-        of them, so the cuts depend on the rows only (never on partitioning) and the
-        quantile buffers stay bounded however large the table.
-        """
-        n = df.count()
-        keep = min(1.0, CUT_SAMPLE_ROWS / max(n, 1))
-        key = F.xxhash64(F.lit("cuts"), *[F.col(f) for f in self.features], F.col(self.label))
-        sample = df if keep >= 1.0 else df.where(
-            (F.abs(key % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)) < F.lit(keep))
-        probs = F.array(*[F.lit(i / self.max_bins) for i in range(1, self.max_bins)])
-        aggs = []
-        for i, f in enumerate(self.features):
+        """At most ``max_bins - 1`` cut points per feature: exact quantiles of its finite values."""
+        def finite(f):
             v = null_if_nan(F.col(f).cast("double"))
-            finite = F.when(~v.isin(float("inf"), float("-inf")), v)
-            aggs.append(F.percentile(finite, probs).alias(f"c{i}"))
-        row = sample.agg(*aggs).first()
-        return [np.unique(np.array([x for x in (row[f"c{i}"] or []) if x is not None], dtype=np.float64))
-                for i in range(len(self.features))]
+            return F.when(~v.isin(float("inf"), float("-inf")), v).alias(f)
+
+        found = exact_quantiles(df.select(*[finite(f) for f in self.features]), self.features,
+                                [i / self.max_bins for i in range(1, self.max_bins)])
+        cuts = {r["feature"]: r["quantiles"] for r in found.collect()}
+        return [np.unique(np.array(cuts.get(f, []), dtype=np.float64)) for f in self.features]
+
+    def _bins(self, pdf: pd.DataFrame) -> list[np.ndarray]:
+        """The bin of each row and feature, per slot."""
+        nf = len(self.features)
+        sets = [np.column_stack([pdf[f"_b{c}_{i}"].to_numpy() for i in range(nf)]).astype(np.int64)
+                for c in range(max(self._cut_set) + 1)]
+        return [sets[c] for c in self._cut_set]
 
     def _binned_table(self, df: DataFrame, fold_column, cuts, missing_bin: int, width: int) -> DataFrame:
         feats = [F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(self.features)]
@@ -249,15 +249,15 @@ class BoostedTreesTrainer:
         fold = (F.col(fold_column).cast("int") if fold_column else F.lit(-1)).alias("_fold")
         src = df.select(*feats, F.col(self.label).cast("int").alias("_y"), fold, key)
         nf = len(self.features)
-        schema = ", ".join([f"_b{i} int" for i in range(nf)] + ["_y int", "_fold int", "_rk bigint", "_m binary"])
+        schema = ", ".join([f"_b{c}_{i} int" for c in range(len(cuts)) for i in range(nf)] + ["_y int", "_fold int", "_rk bigint", "_m binary"])
         zero = np.zeros(width, dtype=np.float64).tobytes()
 
         def binner(batches):
             for pdf in batches:
                 x = np.column_stack([pdf[f"_x{i}"].to_numpy(dtype=np.float64, na_value=np.nan)
                                      for i in range(nf)])
-                b = kernels.bin_values(x, cuts, missing_bin)
-                out = pd.DataFrame({f"_b{i}": b[:, i] for i in range(nf)})
+                b = [kernels.bin_values(x, c, missing_bin) for c in cuts]
+                out = pd.DataFrame({f"_b{c}_{i}": b[c][:, i] for c in range(len(cuts)) for i in range(nf)})
                 out["_y"] = pdf["_y"].to_numpy()
                 out["_fold"] = pdf["_fold"].to_numpy()
                 out["_rk"] = pdf["_rk"].to_numpy()
@@ -299,19 +299,35 @@ class BoostedTreesTrainer:
         late = {s: rounds for s, rounds in pending.items() if rounds}
         fixed = FIXED_POINT
 
+        cells_of_tree = (1 << level) * nf * nbins
+        bins_of = self._bins
+
+        def added(held):
+            keys, g, h = (np.concatenate(x) for x in zip(*held))
+            g, h, keys = kernels.exact_sums(keys, g, h)
+            return [(keys, g, h)]
+
+        def frame(held):
+            (keys, g, h), = held
+            cell = keys % cells_of_tree
+            return kernels.split_frame(
+                (keys // cells_of_tree).astype(np.int32), cell // (nf * nbins) + (1 << level) - 1,
+                ((cell // nbins) % nf).astype(np.int32), (cell % nbins).astype(np.int32), g, h)
+
         def histograms(batches):
+            held = []  # (cells, gradients, Hessians) of the batches so far
             for pdf in batches:
                 n = len(pdf)
                 if n == 0:
                     continue
-                bins = np.column_stack([pdf[f"_b{i}"].to_numpy() for i in range(nf)]).astype(np.int64)
+                bins = bins_of(pdf)
                 y = pdf["_y"].to_numpy()
                 fold = pdf["_fold"].to_numpy()
                 margins = kernels.unpack_margins(pdf["_m"], n, width).reshape(n, -1, K)
                 for s, rounds in late.items():
                     for ts in rounds:
                         for k, t in enumerate(ts):
-                            margins[:, s, k] += kernels.leaf_values(bins, t, missing_bin)
+                            margins[:, s, k] += kernels.leaf_values(bins[s], t, missing_bin)
                 parts = []
                 if want_loss:
                     for s, h in enumerate(holdouts):
@@ -331,7 +347,7 @@ class BoostedTreesTrainer:
                         continue
                     p = kernels.softmax_rows(margins[:, s, :])
                     for k in range(K):
-                        node, alive = kernels.route(bins, sp["trees"][k], level, missing_bin)
+                        node, alive = kernels.route(bins[s], sp["trees"][k], level, missing_bin)
                         sel = w & alive
                         if not sel.any():
                             continue
@@ -339,18 +355,21 @@ class BoostedTreesTrainer:
                         g = pk - (y[sel] == k)
                         h = np.maximum(2.0 * pk * (1.0 - pk), 1e-16)
                         fs = sp["masks"][k]
-                        first = (1 << level) - 1  # heap index of the level's first node
-                        nd = node[sel] - first
-                        keys = ((nd[:, None] * nf + fs[None, :]) * nbins + bins[sel][:, fs]).ravel()
+                        nd = node[sel] - ((1 << level) - 1)  # the level's nodes, from 0
+                        keys = ((nd[:, None] * nf + fs[None, :]) * nbins + bins[s][sel][:, fs]).ravel()
                         gs, hs, uniq = kernels.exact_sums(
                             keys, np.repeat(np.rint(g * fixed).astype(np.int64), len(fs)),
-                            np.repeat(np.rint(h * fixed).astype(np.int64), len(fs)),
-                            size=(1 << level) * nf * nbins)
-                        parts.append(kernels.split_frame(
-                            np.full(len(uniq), s * K + k, dtype=np.int32), uniq // (nf * nbins) + first,
-                            ((uniq // nbins) % nf).astype(np.int32), (uniq % nbins).astype(np.int32), gs, hs))
+                            np.repeat(np.rint(h * fixed).astype(np.int64), len(fs)), size=cells_of_tree)
+                        held.append((uniq + (s * K + k) * cells_of_tree, gs, hs))
                 if parts:
                     yield pd.concat(parts, ignore_index=True)
+                if sum(len(x[0]) for x in held) > HELD_CELLS:
+                    held = added(held)
+                    if len(held[0][0]) > HELD_CELLS // 2:
+                        yield frame(held)
+                        held = []
+            if held:
+                yield frame(added(held))
 
         hist = table.mapInPandas(histograms, HIST_SCHEMA)
         sums = hist.groupBy("sc", "node", "feature", "bin").agg(
@@ -378,55 +397,15 @@ class BoostedTreesTrainer:
             for row in loss_rows.itertuples(index=False):
                 rows = int(round(row.h))
                 losses.append((int(row.sc), bool(row.bin == 1), row.g / rows if rows else float("nan"), rows))
-            winners = best_splits_local(pdf[pdf["feature"] >= 0], slots, K, missing_bin)
+            winners = best_splits(pdf[pdf["feature"] >= 0], slots, K, missing_bin)
         else:
-            winners = self._best_splits(sums.where(F.col("feature") >= 0), slots, K, missing_bin).collect()
+            winners = sums.where(F.col("feature") >= 0).groupBy("sc", "node").applyInPandas(
+                lambda node: pd.DataFrame(best_splits(node, slots, K, missing_bin)), SPLIT_SCHEMA).collect()
             if want_loss:
                 for row in self._losses(table, slots, K, late, missing_bin).collect():
                     losses.append((row["slot"], row["held_out"], row["loss"], row["rows"]))
         return winners, losses
 
-    def _best_splits(self, sums: DataFrame, slots, K, missing_bin) -> DataFrame:
-        """Best split per (tree, node) from summed histograms, searched with window functions."""
-        by_bin = Window.partitionBy("sc", "node", "feature").orderBy("bin")
-        whole = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        before = by_bin.rowsBetween(Window.unboundedPreceding, -1)
-        is_missing = F.col("bin") == F.lit(missing_bin)
-        c = sums.select(
-            "sc", "node", "feature", "bin",
-            F.sum("g").over(whole).alias("G"), F.sum("h").over(whole).alias("H"),
-            F.sum(F.when(is_missing, F.col("g")).otherwise(0.0)).over(whole).alias("Gm"),
-            F.sum(F.when(is_missing, F.col("h")).otherwise(0.0)).over(whole).alias("Hm"),
-            F.coalesce(F.sum("g").over(before), F.lit(0.0)).alias("GL0"),
-            F.coalesce(F.sum("h").over(before), F.lit(0.0)).alias("HL0"))
-        # Per-slot regularisation, looked up by tree slot.
-        lam = F.element_at(F.array(*[F.lit(float(slots[i // K].params.reg_lambda))
-                                     for i in range(len(slots) * K)]), F.col("sc") + 1)
-        mcw = F.element_at(F.array(*[F.lit(float(slots[i // K].params.min_child_weight))
-                                     for i in range(len(slots) * K)]), F.col("sc") + 1)
-
-        def score(g, h):
-            return g * g / (h + lam)
-
-        candidate = ~is_missing & (F.col("bin") > 0)
-        G, H = F.col("G"), F.col("H")
-
-        def gain(gl, hl):
-            ok = candidate & (hl >= mcw) & ((H - hl) >= mcw)
-            return F.when(ok, score(gl, hl) + score(G - gl, H - hl) - score(G, H))
-
-        gain_right = gain(F.col("GL0"), F.col("HL0"))
-        gain_left = gain(F.col("GL0") + F.col("Gm"), F.col("HL0") + F.col("Hm"))
-        go_left = F.coalesce(gain_left > gain_right, gain_left.isNotNull())
-        scored = c.select(
-            "sc", "node", "feature", "bin", "G", "H",
-            F.greatest(gain_left, gain_right).alias("gain"), go_left.alias("default_left"),
-            F.when(go_left, F.col("GL0") + F.col("Gm")).otherwise(F.col("GL0")).alias("GL"),
-            F.when(go_left, F.col("HL0") + F.col("Hm")).otherwise(F.col("HL0")).alias("HL"))
-        best = Window.partitionBy("sc", "node").orderBy(
-            F.col("gain").desc_nulls_last(), F.col("feature").asc(), F.col("bin").asc())
-        return scored.withColumn("_r", F.row_number().over(best)).where("_r = 1").drop("_r")
-
     def _apply_winners(self, winners, slots, round_trees, level, cuts, K):
         for w in winners:
             s, k = divmod(int(w["sc"]), K)
@@ -441,7 +420,7 @@ class BoostedTreesTrainer:
                 t.feature[node], t.bin[node] = f, b
                 t.default_left[node] = bool(w["default_left"])
                 t.gain[node] = float(gain)
-                t.threshold[node] = float(cuts[f][b - 1])
+                t.threshold[node] = float(cuts[self._cut_set[s]][f][b - 1])
                 gl, hl = float(w["GL"]), float(w["HL"])
                 left, right = 2 * node + 1, 2 * node + 2
                 t.exists[left] = t.exists[right] = True
@@ -468,15 +447,17 @@ class BoostedTreesTrainer:
         if not late:
             return table
 
+        bins_of = self._bins
+
         def add(batches):
             for pdf in batches:
                 n = len(pdf)
-                bins = np.column_stack([pdf[f"_b{i}"].to_numpy() for i in range(nf)]).astype(np.int64)
+                bins = bins_of(pdf)
                 m = kernels.unpack_margins(pdf["_m"], n, width).reshape(n, -1, K)
                 for s, rounds in late.items():
                     for ts in rounds:
                         for k, t in enumerate(ts):
-                            m[:, s, k] += kernels.leaf_values(bins, t, missing_bin)
+                            m[:, s, k] += kernels.leaf_values(bins[s], t, missing_bin)
                 out = pdf.drop(columns=["_m"])
                 out["_m"] = kernels.pack_margins(m.reshape(n, width))
                 yield out
@@ -492,16 +473,18 @@ class BoostedTreesTrainer:
         late = late or {}
         holdouts = [-10**9 if s.holdout is None else int(s.holdout) for s in slots]
 
+        bins_of = self._bins
+
         def loss(batches):
             for pdf in batches:
                 n = len(pdf)
                 m = kernels.unpack_margins(pdf["_m"], n, width).reshape(n, -1, K)
                 if late:
-                    bins = np.column_stack([pdf[f"_b{i}"].to_numpy() for i in range(nf)]).astype(np.int64)
+                    bins = bins_of(pdf)
                     for s, rounds in late.items():
                         for ts in rounds:
                             for k, t in enumerate(ts):
-                                m[:, s, k] += kernels.leaf_values(bins, t, missing_bin)
+                                m[:, s, k] += kernels.leaf_values(bins[s], t, missing_bin)
                 y = pdf["_y"].to_numpy()
                 fold = pdf["_fold"].to_numpy()
                 rows = []
@@ -544,11 +527,11 @@ class BoostedTreesTrainer:
                             nodes=_normalise_nodes(nodes), name=name, params=params.catalog_params())
 
 
-def best_splits_local(pdf: pd.DataFrame, slots, K: int, missing_bin: int) -> list[dict]:
-    """Best split per (tree, node) of a collected, summed histogram (same rules as the Spark search).
+def best_splits(pdf: pd.DataFrame, slots, K: int, missing_bin: int) -> list[dict]:
+    """Best split per (tree, node) of a summed histogram.
 
-    Rows are sorted by (tree, node, feature, bin); running sums restart at every
-    (tree, node, feature) segment, and the winner per (tree, node) is the largest
+    Running sums over the bins are kept apart per (tree, node, feature), so a node's
+    split doesn't depend on the other nodes given; the winner per (tree, node) is the largest
     gain, then the lowest feature, then the lowest bin.
     """
     if pdf.empty:
@@ -566,10 +549,9 @@ def best_splits_local(pdf: pd.DataFrame, slots, K: int, missing_bin: int) -> lis
     seg_start[1:] = (sc[1:] != sc[:-1]) | (node[1:] != node[:-1]) | (feat[1:] != feat[:-1])
     seg_id = np.cumsum(seg_start) - 1
     starts = np.flatnonzero(seg_start)
-    cg, ch = np.cumsum(g), np.cumsum(h)
-    base_g = np.concatenate(([0.0], cg))[starts][seg_id]
-    base_h = np.concatenate(([0.0], ch))[starts][seg_id]
-    gl0, hl0 = cg - g - base_g, ch - h - base_h
+    grid = np.zeros((2, len(starts), missing_bin + 2))
+    grid[0, seg_id, b + 1], grid[1, seg_id, b + 1] = g, h
+    gl0, hl0 = np.cumsum(grid, axis=2)[:, seg_id, b]
     G = np.bincount(seg_id, weights=g)[seg_id]
     H = np.bincount(seg_id, weights=h)[seg_id]
     missing = b == missing_bin

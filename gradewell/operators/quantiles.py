@@ -6,8 +6,9 @@ buffer, so a task holds the distinct values of its group, never its rows; a hot
 group costs one reducer a merge of distinct values. Measurements are rounded
 readings with few distinct values, which keeps these buffers small.
 
-For columns with very many distinct values ``approx_iqr_fences`` uses
-``percentile_approx`` with a stated rank error.
+For columns with very many distinct values ``exact_quantiles`` sorts the distinct
+values over all tasks, and ``approx_iqr_fences`` uses ``percentile_approx`` with a
+stated rank error.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewell.functions.features import null_if_nan
+from gradewell.session import work_path
 
 QUARTILES = (0.25, 0.75)
 
@@ -115,25 +117,66 @@ def approx_iqr_fences(
     return wide_to_long(wide, columns, by)
 
 
-def quantiles_long(
-    df: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    by: Sequence[str] = (),
-    approx_accuracy: int | None = None,
-) -> DataFrame:
+def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition on keys in which NULL equals NULL."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
+                    by: Sequence[str] = ()) -> DataFrame:
+    """(by..., feature, quantiles array): exact quantiles however many distinct values a group has.
+
+    Distinct values with their counts are range-partitioned and written, so a large group spreads over
+    many tasks. The rows of each range are added up first; a value's rank is then known within its range.
+    Interpolates linearly at position (n-1)q. A group without values of a feature has no row for it.
+    """
+    spark = df.sparkSession
+    keys = [*by, "feature"]
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), null_if_nan(F.col(c).cast("double")).alias("value"))
+                      for c in columns])
+    counts = (df.select(*by, F.inline(pairs)).where("value is not null")
+              .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n")))
+    path = work_path(spark, "value-counts")
+    counts.repartitionByRange(*keys, "value").withColumn("range", F.spark_partition_id()).write.parquet(path)
+    counts = spark.read.parquet(path)
+
+    group = Window.partitionBy(*keys)
+    ranges = counts.groupBy(*keys, "range").agg(F.sum("n").alias("n")).select(
+        *keys, "range", (F.sum("n").over(group.orderBy("range")) - F.col("n")).alias("before"),
+        F.sum("n").over(group).alias("rows"))
+    upto = F.sum("n").over(Window.partitionBy(*keys, "range").orderBy("value"))
+    counts = counts.withColumn("upto", upto)
+    ranked = counts.join(ranges, _same(counts, ranges, [*keys, "range"])).select(
+        *[counts[k] for k in keys], "value", "rows", (F.col("before") + F.col("upto")).alias("end"),
+        (F.col("before") + F.col("upto") - counts["n"]).alias("start"))
+    # Each value takes the wanted positions whose lower or upper neighbour it is.
+    position = F.transform(F.array(*[F.lit(float(p)) for p in probabilities]),
+                           lambda q, i: F.struct(i.alias("i"), ((F.col("rows") - 1) * q).alias("at")))
+
+    def holds(rank: Column) -> Column:
+        return (rank >= F.col("start")) & (rank < F.col("end"))
+
+    hits = ranked.withColumn("p", F.explode(F.filter(
+        position, lambda p: holds(F.floor(p["at"])) | holds(F.ceil(p["at"])))))
+    low, high = F.min("value"), F.max("value")
+    share = F.first(F.col("p.at") - F.floor("p.at"))
+    found = hits.groupBy(*keys, "p.i").agg(
+        F.when(low == high, low).otherwise((1 - share) * low + share * high).alias("q"))
+    return found.groupBy(*keys).agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "q"))),
+                                                lambda x: x["q"]).alias("quantiles"))
+
+
+def quantiles_long(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
+                   by: Sequence[str] = ()) -> DataFrame:
     """(by..., feature, rows, mean, quantiles array) with rows = non-missing values per feature."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = null_if_nan(F.col(c).cast("double"))
-        q = (_quantile_array(c, probabilities) if approx_accuracy is None
-             else _approx_quantile_array(c, probabilities, approx_accuracy))
-        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_m{i}"), q.alias(f"_q{i}")]
-    grouped = df.groupBy(*by) if by else df.groupBy()
-    stats = grouped.agg(*aggs)
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"_n{i}").alias("rows"),
-                 F.col(f"_m{i}").alias("mean"), F.col(f"_q{i}").alias("quantiles"))
-        for i, c in enumerate(columns)
-    ])
-    return stats.select(*by, F.inline(entries))
+    values = {c: null_if_nan(F.col(c).cast("double")) for c in columns}
+    stats = df.groupBy(*by).agg(*[F.struct(F.lit(c).alias("feature"), F.count(v).alias("rows"),
+                                           F.avg(v).alias("mean")).alias(f"_{i}")
+                                  for i, (c, v) in enumerate(values.items())])
+    stats = stats.select(*by, F.inline(F.array(*[f"_{i}" for i in range(len(columns))])))
+    found = exact_quantiles(df, columns, probabilities, by)
+    return stats.join(found, _same(stats, found, [*by, "feature"]), "left").select(
+        *[stats[k] for k in by], stats["feature"], "rows", "mean", "quantiles")

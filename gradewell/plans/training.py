@@ -40,10 +40,12 @@ def stratified_folds_report(spark: SparkSession, root: str, k: int = 3, seed: in
     return stratified_folds(preprocessed_products(spark, root), LABEL, k, seed)
 
 
-def train_boosted_trees(spark: SparkSession, root: str, params: BoostParams = BoostParams()) -> DataFrame:
-    """Fit the five-class classifier on all model-ready rows; return its node table."""
-    rows = preprocessed_products(spark, root).cache()
-    model = BoostedTreesTrainer().fit(rows, params)
+def train_boosted_trees(spark: SparkSession, root: str, params: BoostParams = BoostParams(),
+                        model_path: str | None = None) -> DataFrame:
+    """Fit the five-class classifier on all model-ready rows, save it and return its node table."""
+    model = BoostedTreesTrainer().fit(preprocessed_products(spark, root), params, name="grade-all-rows")
+    model.trained_at = datetime.now(timezone.utc)
+    save_with_catalog(spark, model, model_path or work_path(spark, "model-all-rows"))
     return model.nodes_frame(spark, with_model_id=False).select(*NODE_COLUMNS)
 
 

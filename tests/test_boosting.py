@@ -79,6 +79,31 @@ def test_same_input_same_model(spark):
     assert a.equals(b)
 
 
+def test_split_search_is_the_same_on_the_driver_and_in_spark(spark):
+    df = three_classes(spark).cache()
+    params = BoostParams(n_estimators=2, max_depth=3)
+    a = BoostedTreesTrainer(features=FEATS, label="y", num_class=3).fit(df, params).nodes
+    b = BoostedTreesTrainer(features=FEATS, label="y", num_class=3, max_collected_cells=0).fit(df, params).nodes
+    assert a.equals(b)
+
+
+def test_exact_quantiles_equal_percentile(spark):
+    """Groups with a NULL key, ties, NaN and a group without values."""
+    from gradewell.operators.quantiles import exact_quantiles
+
+    df = spark.range(5000, numPartitions=7).selectExpr(
+        "if(id % 4 = 3, null, id % 4) as g", "if(id % 4 = 2, null, round(pow(hash(id) % 100, 3) / 7, 2)) as a",
+        "if(id % 10 = 0, double('NaN'), hash(id) / 3e5) as b")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.999, 1.0]
+    got = {(r.g, r.feature): r.quantiles for r in exact_quantiles(df, ["a", "b"], probs, ["g"]).collect()}
+    want = {}
+    for c in "ab":
+        for r in df.where(f"not isnan({c}) and {c} is not null").groupBy("g").agg(
+                F.percentile(c, F.array(*[F.lit(p) for p in probs])).alias("q")).collect():
+            want[r.g, c] = pytest.approx(r.q, rel=1e-12)
+    assert got == want and (2, "a") not in got
+
+
 def test_cross_validation_and_search(spark):
     df = three_classes(spark, n=400).cache()
     trainer = BoostedTreesTrainer(features=FEATS, label="y", num_class=3)
@@ -116,3 +141,25 @@ def test_estimator_in_a_pipeline(spark, tmp_dir):
     a = [r.prediction for r in model.transform(df).collect()]
     b = [r.prediction for r in again.transform(df).collect()]
     assert a == b
+
+
+def test_training_jobs(spark, small_root, tmp_dir):
+    from gradewell.ml.trees import TreeEnsemble
+    from gradewell.plans import training
+    from gradewell.plans.cleaning_reports import preprocessed_products
+
+    params = BoostParams(n_estimators=3, max_depth=3)
+    nodes = training.train_boosted_trees(spark, small_root, params, f"{tmp_dir}/all")
+    assert TreeEnsemble.load(spark, f"{tmp_dir}/all").nodes.shape[0] == nodes.count() > 15
+
+    report = training.job_train(spark, small_root, params, f"{tmp_dir}/split").collect()
+    split = training.split_table(spark, small_root)
+    saved = TreeEnsemble.load(spark, f"{tmp_dir}/split")
+    again = BoostedTreesTrainer().fit(split.where("not is_test").drop("is_test"), params)
+    test = split.where("is_test")
+    picks = [[r[0] for r in predict(test, m, prediction_col="p").orderBy(*test.columns).select("p").collect()]
+             for m in (saved, again)]
+    assert report and picks[0] == picks[1] and len(picks[0]) == -(-preprocessed_products(spark, small_root).count() // 5)
+
+    loss = training.boosting_loss_curve(spark, small_root, params).orderBy("round").toPandas()["train_loss"]
+    assert len(loss) == 3 and loss.is_monotonic_decreasing and loss[0] < np.log(5)
