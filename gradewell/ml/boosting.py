@@ -236,13 +236,6 @@ class BoostedTreesTrainer:
         cuts = {r["feature"]: r["quantiles"] for r in found.collect()}
         return [np.unique(np.array(cuts.get(f, []), dtype=np.float64)) for f in self.features]
 
-    def _bins(self, pdf: pd.DataFrame) -> list[np.ndarray]:
-        """The bin of each row and feature, per slot."""
-        nf = len(self.features)
-        sets = [np.column_stack([pdf[f"_b{c}_{i}"].to_numpy() for i in range(nf)]).astype(np.int64)
-                for c in range(max(self._cut_set) + 1)]
-        return [sets[c] for c in self._cut_set]
-
     def _binned_table(self, df: DataFrame, fold_column, cuts, missing_bin: int, width: int) -> DataFrame:
         feats = [F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(self.features)]
         key = F.xxhash64(*[F.col(f) for f in self.features], F.col(self.label)).alias("_rk")
@@ -300,7 +293,7 @@ class BoostedTreesTrainer:
         fixed = FIXED_POINT
 
         cells_of_tree = (1 << level) * nf * nbins
-        bins_of = self._bins
+        cut_set = self._cut_set
 
         def added(held):
             keys, g, h = (np.concatenate(x) for x in zip(*held))
@@ -320,7 +313,7 @@ class BoostedTreesTrainer:
                 n = len(pdf)
                 if n == 0:
                     continue
-                bins = bins_of(pdf)
+                bins = kernels.slot_bins(pdf, cut_set, nf)
                 y = pdf["_y"].to_numpy()
                 fold = pdf["_fold"].to_numpy()
                 margins = kernels.unpack_margins(pdf["_m"], n, width).reshape(n, -1, K)
@@ -447,12 +440,12 @@ class BoostedTreesTrainer:
         if not late:
             return table
 
-        bins_of = self._bins
+        cut_set = self._cut_set
 
         def add(batches):
             for pdf in batches:
                 n = len(pdf)
-                bins = bins_of(pdf)
+                bins = kernels.slot_bins(pdf, cut_set, nf)
                 m = kernels.unpack_margins(pdf["_m"], n, width).reshape(n, -1, K)
                 for s, rounds in late.items():
                     for ts in rounds:
@@ -473,14 +466,14 @@ class BoostedTreesTrainer:
         late = late or {}
         holdouts = [-10**9 if s.holdout is None else int(s.holdout) for s in slots]
 
-        bins_of = self._bins
+        cut_set = self._cut_set
 
         def loss(batches):
             for pdf in batches:
                 n = len(pdf)
                 m = kernels.unpack_margins(pdf["_m"], n, width).reshape(n, -1, K)
                 if late:
-                    bins = bins_of(pdf)
+                    bins = kernels.slot_bins(pdf, cut_set, nf)
                     for s, rounds in late.items():
                         for ts in rounds:
                             for k, t in enumerate(ts):

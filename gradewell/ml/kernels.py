@@ -57,6 +57,13 @@ def bin_values(x: np.ndarray, cuts: list[np.ndarray], missing_bin: int) -> np.nd
     return out
 
 
+def slot_bins(pdf, cut_set: list, nf: int) -> list:
+    """The bin of each row and feature, for each slot by its set of cuts."""
+    sets = [np.column_stack([pdf[f"_b{c}_{i}"].to_numpy() for i in range(nf)]).astype(np.int64)
+            for c in range(max(cut_set) + 1)]
+    return [sets[c] for c in cut_set]
+
+
 def route(bins: np.ndarray, tree: dict, depth: int, missing_bin: int):
     """Walk rows down ``depth`` levels of a heap-indexed tree.
 

@@ -139,31 +139,30 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
                       for c in columns])
     counts = (df.select(*by, F.inline(pairs)).where("value is not null")
               .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n")))
-    path = work_path(spark, "value-counts")
-    counts.repartitionByRange(*keys, "value").withColumn("range", F.spark_partition_id()).write.parquet(path)
-    counts = spark.read.parquet(path)
+    paths = [work_path(spark, name) for name in ("value-counts", "value-ranges")]
+    counts.write.parquet(paths[0])  # finding the bounds of the ranges reads the counts once more
+    spark.read.parquet(paths[0]).repartitionByRange(*keys, "value").withColumn(
+        "range", F.spark_partition_id()).write.parquet(paths[1])
+    counts = spark.read.parquet(paths[1])
 
     group = Window.partitionBy(*keys)
     ranges = counts.groupBy(*keys, "range").agg(F.sum("n").alias("n")).select(
-        *keys, "range", (F.sum("n").over(group.orderBy("range")) - F.col("n")).alias("before"),
+        *keys, "range", (F.sum("n").over(group.orderBy("range")) - F.col("n")).alias("before"), "n",
         F.sum("n").over(group).alias("rows"))
+    # The positions whose lower or upper neighbour lies in a range, then the values that are these neighbours.
+    positions = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"))
+                          for i, p in enumerate(probabilities)])
+    at = ((F.col("rows") - 1) * F.col("p")).alias("at")
+    wanted = ranges.select("*", F.inline(positions)).select(*keys, "range", "before", "n", "i", at).where(
+        "floor(at) < before + n and ceil(at) >= before").drop("n")
     upto = F.sum("n").over(Window.partitionBy(*keys, "range").orderBy("value"))
     counts = counts.withColumn("upto", upto)
-    ranked = counts.join(ranges, _same(counts, ranges, [*keys, "range"])).select(
-        *[counts[k] for k in keys], "value", "rows", (F.col("before") + F.col("upto")).alias("end"),
-        (F.col("before") + F.col("upto") - counts["n"]).alias("start"))
-    # Each value takes the wanted positions whose lower or upper neighbour it is.
-    position = F.transform(F.array(*[F.lit(float(p)) for p in probabilities]),
-                           lambda q, i: F.struct(i.alias("i"), ((F.col("rows") - 1) * q).alias("at")))
-
-    def holds(rank: Column) -> Column:
-        return (rank >= F.col("start")) & (rank < F.col("end"))
-
-    hits = ranked.withColumn("p", F.explode(F.filter(
-        position, lambda p: holds(F.floor(p["at"])) | holds(F.ceil(p["at"])))))
+    hits = counts.join(wanted, _same(counts, wanted, [*keys, "range"]) & F.expr(
+        "floor(at) < before + upto and ceil(at) >= before + upto - n")).select(
+        *[counts[k] for k in keys], "value", "i", "at")
     low, high = F.min("value"), F.max("value")
-    share = F.first(F.col("p.at") - F.floor("p.at"))
-    found = hits.groupBy(*keys, "p.i").agg(
+    share = F.first(F.col("at") - F.floor("at"))
+    found = hits.groupBy(*keys, "i").agg(
         F.when(low == high, low).otherwise((1 - share) * low + share * high).alias("q"))
     return found.groupBy(*keys).agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "q"))),
                                                 lambda x: x["q"]).alias("quantiles"))

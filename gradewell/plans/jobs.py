@@ -19,7 +19,7 @@ from gradewell.operators.outliers import filter_outliers_grouped
 from gradewell.operators.preprocess import model_fences, preprocess, preprocess_funnel
 from gradewell.operators.sampling import sample_fraction
 from gradewell.session import work_path
-from gradewell.sources.parquet import count_files, scan_directory, scan_partition_tree, sink_parquet
+from gradewell.sources.parquet import count_files, resolve_uri, scan_directory, scan_partition_tree, sink_parquet
 from gradewell.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,8 @@ def merge_clean(tree: DataFrame, file_column: str = "_file",
 
 def merge_job(spark: SparkSession, root: str, output_path: str, bucket: str | None = None) -> JobReport:
     """Find ``year*/country*/*.parquet`` under ``root``, clean each file, write one merged table."""
-    tree = scan_partition_tree(spark, root, bucket=bucket)
+    root = resolve_uri(root, bucket)
+    tree = scan_partition_tree(spark, root)
     files = count_files(spark, root)
     sink_parquet(merge_clean(tree), output_path)
     counts = {"files": files, "rows": spark.read.parquet(output_path).count()}

@@ -63,3 +63,23 @@ def test_csv_sink(spark, tmp_dir):
     import glob
     text = open(glob.glob(tmp_dir + "/csv/part-*.csv")[0]).read().splitlines()
     assert text == ["feature,importance", "a,0.75", "b,0.25"]
+
+
+def test_merge_job_resolves_its_root_once(spark, tmp_dir, monkeypatch):
+    from gradewell.columns import MEASUREMENTS
+    from gradewell.plans import jobs
+
+    rows = spark.range(40).selectExpr("2024 + id % 2 as year", "'fr' as country", *[f"1.0 as {c}" for c in MEASUREMENTS])
+    rows.repartition("year").write.partitionBy("year", "country").parquet(tmp_dir + "/tree")
+    # No object store here: the resolved path stands in for one.
+    monkeypatch.setattr(jobs, "resolve_uri", lambda path, bucket: path.replace("s3://store", tmp_dir))
+    assert jobs.merge_job(spark, "s3://store/tree", tmp_dir + "/merged").counts == {"files": 2, "rows": 40}
+
+
+def test_source_names_tables_stored_as_folders(spark, tmp_dir):
+    from gradewell.sources.parquet import scan_directory
+
+    spark.range(4).repartition(2).write.parquet(tmp_dir + "/many.parquet")
+    spark.range(3).write.parquet(tmp_dir + "/other.parquet")
+    got = scan_directory(spark, tmp_dir, "source").groupBy("source").count().collect()
+    assert sorted(map(tuple, got)) == [("many", 4), ("other", 3)]
