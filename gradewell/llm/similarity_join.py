@@ -5,7 +5,8 @@ similar set must share. Larger sets go through an inverted index over the least
 shingles, in which two similar sets must meet. Sets of the size where the first gets dearer than the second
 form the boundary. Texts with equal sets are one class from the start, and pairs inside a list of the index
 are made only across groups that are not linked yet, so a large group of copies costs in proportion to its
-size.
+size. Where the places of a shared shingle in two sets show that they can't have enough in common, no pair is
+made.
 """
 
 from __future__ import annotations
@@ -149,17 +150,21 @@ def _sketch(s: np.ndarray) -> bytes:
 
 
 def _index(texts: DataFrame, width: int, similarity: int) -> DataFrame:
-    """Per text its set's size, name and sketch, and the keys under which similar sets meet."""
+    """Per text its set's size, name and sketch, and the keys under which similar sets meet.
+
+    The first ``subsets`` keys stand for subsets; the others are shingles, the least frequent first.
+    """
     values, counts, list_length = _frequent(texts, width)
     boundary = choose_boundary(list_length, similarity)
     shared = texts.sparkSession.sparkContext.broadcast((values, counts))
 
-    def keys(s: np.ndarray) -> np.ndarray:
+    def keys(s: np.ndarray) -> tuple[int, np.ndarray]:
         n, found = len(s), []
         if n <= boundary:
             for size in sorted(_subset_sizes(n, boundary, similarity)):
                 found += [xxhash.xxh3_64_intdigest(np.array(c, np.uint64).tobytes(), seed=size)
                           for c in combinations(s.tolist(), size)]
+        subsets = len(found)
         if 100 * n // similarity > boundary:
             often, times = shared.value
             rank = np.zeros(n, np.int64)
@@ -167,7 +172,7 @@ def _index(texts: DataFrame, width: int, similarity: int) -> DataFrame:
                 place = np.minimum(np.searchsorted(often, s), len(often) - 1)
                 rank = np.where(often[place] == s, times[place], 0)
             found += s[np.argsort(rank, kind="stable")[:_prefix(n, similarity)]].tolist()
-        return np.array(found, np.uint64).view(np.int64)
+        return subsets, np.array(found, np.uint64).view(np.int64)
 
     def index(batches):
         for batch in batches:
@@ -176,30 +181,56 @@ def _index(texts: DataFrame, width: int, similarity: int) -> DataFrame:
                 n.append(len(s))
                 names.append(_name(s))
                 sketches.append(_sketch(s))
-                lists.append(keys(s) if len(s) else s.view(np.int64))
+                lists.append(keys(s) if len(s) else (0, s.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()),
-                 pa.array(sketches, pa.binary()), pa.array(lists, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "sketch", "keys"])
+                 pa.array(sketches, pa.binary()), pa.array([n for n, _ in lists], pa.int32()),
+                 pa.array([k for _, k in lists], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "node", "sketch", "subsets", "keys"])
 
     return written(texts.mapInArrow(
-        index, "doc_id long, n_shingles long, node long, sketch binary, keys array<long>"), "shingle-index")
+        index, "doc_id long, n_shingles long, node long, sketch binary, subsets int, keys array<long>"),
+        "shingle-index")
 
 
 def _shared_postings(index: DataFrame) -> DataFrame:
-    """``(node, key)`` for keys of several texts; a few others may be among them."""
+    """``(node, key, before, rest)`` for keys of several texts; a few others may be among them.
+
+    ``before`` counts the set's shared keys ahead of this one, ``rest`` its shingles from this one on.
+    """
     marked = index.sparkSession.sparkContext.broadcast(repeated_hashes(
         index.select(F.explode("keys").alias("hash"), F.lit(1).alias("n"))))
 
     def shared(batches):
         for batch in batches:
-            keys = batch.column(1).flatten().to_numpy()
-            node = np.repeat(batch.column(0).to_numpy(zero_copy_only=False),
-                             batch.column(1).value_lengths().to_numpy(zero_copy_only=False))
+            node, size, subsets, length = (c.to_numpy(zero_copy_only=False) for c in (
+                *batch.columns[:3], batch.column(3).value_lengths()))
+            keys = batch.column(3).flatten().to_numpy()
             chosen = is_repeated(marked.value, keys)
-            yield pa.RecordBatch.from_arrays([pa.array(node[chosen]), pa.array(keys[chosen])], ["node", "key"])
+            row, at = np.repeat(np.arange(len(node)), length), np.arange(len(keys))
+            # A subset has no place in the order, so it counts as the set's first shingle.
+            first = (np.cumsum(length) - length + subsets)[row]
+            at = np.maximum(at, first)
+            seen = np.append(0, np.cumsum(chosen))
+            columns = node[row], keys, seen[at] - seen[first], size[row] - (at - first)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c[chosen], t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                ["node", "key", "before", "rest"])
 
-    return index.where("node is not null").select("node", "keys").mapInArrow(shared, "node long, key long")
+    return index.where("node is not null").select("node", "n_shingles", "subsets", "keys").mapInArrow(
+        shared, "node long, key long, before int, rest int")
+
+
+def _may_link(similarity: int):
+    """Whether two sets ``x`` and ``y`` that share a key can be similar.
+
+    Both sets are in the same order. Of what stands before the key they have at most the shared keys in common,
+    and from the key on at most the shorter rest.
+    """
+    size = F.col("n_shingles_x") + F.col("n_shingles_y")
+    common = F.least("before_x", "before_y") + F.least("rest_x", "rest_y")
+    return (100 * F.least("n_shingles_x", "n_shingles_y") >= similarity * F.greatest("n_shingles_x", "n_shingles_y")) & (
+        (100 + similarity) * common >= similarity * size)
 
 
 def _alike(a, b):
@@ -271,15 +302,14 @@ def similar_text_groups(documents: DataFrame, width: int = SHINGLE_WORDS,
     links = _linked(texts, sets, pairs, width, similarity)
 
     group = written(connected_components(links), "groups")
-    postings = postings.select("key", "node").join(
-        group.withColumnRenamed("id", "node"), "node", "left").select(
-        "key", "node", F.coalesce("root", "node").alias("root"))
+    postings = postings.join(group.withColumnRenamed("id", "node"), "node", "left").select(
+        "key", "node", "before", "rest", F.coalesce("root", "node").alias("root"))
     mixed_lists = postings.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where(
         "least < most").select("key")
     rest = written(postings.join(mixed_lists, "key").join(sets.select("node", "n_shingles"), "node"), "open-lists")
-    x, y = (rest.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "root", "n_shingles"))) for s in "xy")
-    pairs = x.join(y, "key").where("node_x < node_y and root_x <> root_y").where(
-        100 * F.least("n_shingles_x", "n_shingles_y") >= similarity * F.greatest("n_shingles_x", "n_shingles_y"))
+    x, y = (rest.select("key", *(F.col(c).alias(f"{c}_{s}") for c in (
+        "node", "root", "n_shingles", "before", "rest"))) for s in "xy")
+    pairs = x.join(y, "key").where("node_x < node_y and root_x <> root_y").where(_may_link(similarity))
     pairs = pairs.select(F.col("node_x").alias("a"), F.col("node_y").alias("b")).distinct()
     links = links.union(_linked(texts, sets, pairs, width, similarity))
 

@@ -62,6 +62,21 @@ def test_groups_match_all_pairs(spark):
     assert {r[0]: (r[1], r[2]) for r in got} == linked_groups(rows)
 
 
+def test_copies_on_both_sides_of_the_threshold(spark):
+    """Invented copies of one text, from hardly to strongly edited: some link, many just don't."""
+    rng = random.Random(8)
+    base, rows = [f"w{rng.randrange(10**6)}" for _ in range(150)], []
+    for doc_id in range(160):
+        copy = list(base)
+        for _ in range(doc_id // 20):
+            copy[rng.randrange(len(copy))] = f"w{rng.randrange(10**6)}"
+        rows.append((doc_id, " ".join(copy[rng.randint(0, 5):])))
+    groups = linked_groups(rows)
+    assert 1 < len({root for _, root in groups.values()}) < 100
+    got = similar_text_groups(spark.createDataFrame(rows, TEXTS)).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == groups
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = made_up_texts()
     frame = spark.createDataFrame([(d, t, "key") for d, t in rows] + [(None, "no id", None)],
