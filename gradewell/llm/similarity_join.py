@@ -5,8 +5,8 @@ similar set must share. Larger sets go through an inverted index over the least
 shingles, in which two similar sets must meet. Sets of the size where the first gets dearer than the second
 form the boundary. Texts with equal sets are one class from the start, and pairs inside a list of the index
 are made only across groups that are not linked yet, so a large group of copies costs in proportion to its
-size. Where the places of a shared shingle in two sets show that they can't have enough in common, no pair is
-made.
+size. Where the places of a shared shingle in two sets, or the parities of their parts, show that they can't
+have enough in common, no pair is made.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _COUNT_ELEMENTS = 4 << 20
 _SKETCH_BINS = 128
 _SKETCH_FLOOR = 0.45
+_PARITY_LONGS = 4
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -149,8 +150,14 @@ def _sketch(s: np.ndarray) -> bytes:
     return out.tobytes()
 
 
+def _parities(s: np.ndarray) -> np.ndarray:
+    """One bit for each of 256 ranges of hashes: whether an odd number of the set's lies there."""
+    odd = np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=64 * _PARITY_LONGS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _index(texts: DataFrame, width: int, similarity: int) -> DataFrame:
-    """Per text its set's size, name and sketch, and the keys under which similar sets meet.
+    """Per text its set's size, name, sketch and parities, and the keys under which similar sets meet.
 
     The first ``subsets`` keys stand for subsets; the others are shingles, the least frequent first.
     """
@@ -176,21 +183,23 @@ def _index(texts: DataFrame, width: int, similarity: int) -> DataFrame:
 
     def index(batches):
         for batch in batches:
-            n, names, sketches, lists = [], [], [], []
+            n, names, sketches, parities, lists = [], [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 n.append(len(s))
                 names.append(_name(s))
                 sketches.append(_sketch(s))
+                parities.append(_parities(s))
                 lists.append(keys(s) if len(s) else (0, s.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()),
-                 pa.array(sketches, pa.binary()), pa.array([n for n, _ in lists], pa.int32()),
+                 pa.array(sketches, pa.binary()), pa.array(parities, pa.list_(pa.int64())),
+                 pa.array([n for n, _ in lists], pa.int32()),
                  pa.array([k for _, k in lists], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "sketch", "subsets", "keys"])
+                ["doc_id", "n_shingles", "node", "sketch", "parities", "subsets", "keys"])
 
     return written(texts.mapInArrow(
-        index, "doc_id long, n_shingles long, node long, sketch binary, subsets int, keys array<long>"),
-        "shingle-index")
+        index, "doc_id long, n_shingles long, node long, sketch binary, parities array<long>, subsets int, "
+               "keys array<long>"), "shingle-index")
 
 
 def _shared_postings(index: DataFrame) -> DataFrame:
@@ -225,12 +234,15 @@ def _may_link(similarity: int):
     """Whether two sets ``x`` and ``y`` that share a key can be similar.
 
     Both sets are in the same order. Of what stands before the key they have at most the shared keys in common,
-    and from the key on at most the shorter rest.
+    and from the key on at most the shorter rest. Each range of hashes with unlike parities holds a shingle that
+    only one of them has.
     """
-    size = F.col("n_shingles_x") + F.col("n_shingles_y")
+    x, y = F.col("n_shingles_x"), F.col("n_shingles_y")
     common = F.least("before_x", "before_y") + F.least("rest_x", "rest_y")
-    return (100 * F.least("n_shingles_x", "n_shingles_y") >= similarity * F.greatest("n_shingles_x", "n_shingles_y")) & (
-        (100 + similarity) * common >= similarity * size)
+    unlike = sum(F.bit_count(F.col("parities_x")[i].bitwiseXOR(F.col("parities_y")[i])) for i in range(_PARITY_LONGS))
+    return (100 * F.least(x, y) >= similarity * F.greatest(x, y)) & (
+        (100 + similarity) * common >= similarity * (x + y)) & (
+        (100 + similarity) * unlike <= (100 - similarity) * (x + y))
 
 
 def _alike(a, b):
@@ -288,7 +300,8 @@ def similar_text_groups(documents: DataFrame, width: int = SHINGLE_WORDS,
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     index = _index(texts, width, similarity)
     sets = written(index.where("node is not null").groupBy("node").agg(
-        F.min_by(F.struct("doc_id", "n_shingles", "sketch"), F.coalesce("doc_id", F.lit(2**63 - 1))).alias("s"),
+        F.min_by(F.struct("doc_id", "n_shingles", "sketch", "parities"),
+                 F.coalesce("doc_id", F.lit(2**63 - 1))).alias("s"),
         F.count("*").alias("copies")).select("node", "s.*", "copies"), "shingle-sets")
 
     postings = written(_shared_postings(index).distinct(), "shared-postings")
@@ -306,9 +319,10 @@ def similar_text_groups(documents: DataFrame, width: int = SHINGLE_WORDS,
         "key", "node", "before", "rest", F.coalesce("root", "node").alias("root"))
     mixed_lists = postings.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where(
         "least < most").select("key")
-    rest = written(postings.join(mixed_lists, "key").join(sets.select("node", "n_shingles"), "node"), "open-lists")
+    rest = written(postings.join(mixed_lists, "key").join(
+        sets.select("node", "n_shingles", "parities"), "node"), "open-lists")
     x, y = (rest.select("key", *(F.col(c).alias(f"{c}_{s}") for c in (
-        "node", "root", "n_shingles", "before", "rest"))) for s in "xy")
+        "node", "root", "n_shingles", "parities", "before", "rest"))) for s in "xy")
     pairs = x.join(y, "key").where("node_x < node_y and root_x <> root_y").where(_may_link(similarity))
     pairs = pairs.select(F.col("node_x").alias("a"), F.col("node_y").alias("b")).distinct()
     links = links.union(_linked(texts, sets, pairs, width, similarity))
