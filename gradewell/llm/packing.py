@@ -20,7 +20,7 @@ from gradewell.sources.tables import read_table
 
 #: Permitted lengths in UTF-8 bytes, the tokens of a byte-level model.
 SEQUENCE_BYTES = (1024, 2048, 4096, 8192, 16384)
-#: Texts that are packed together; more would hardly tighten the sequences.
+#: Texts, or pieces of long ones, that are packed together; more would hardly tighten the sequences.
 SHARD_TEXTS = 20_000
 
 
@@ -75,23 +75,26 @@ def pack_texts(documents: DataFrame, length: Column, capacities: Sequence[int] =
 
     A text longer than the greatest capacity is cut into full sequences and a rest; ``start`` is the piece's
     place in its text. Null and empty texts take no room but keep a row with length 0. Texts are packed in
-    shards of about ``shard_texts`` by a hash, so the work spreads and a shard's size is bounded however many
-    rows share a doc_id or a text. Rows that repeat another are packed as often as they occur.
+    shards of about ``shard_texts`` by a hash that covers the row's number, so the work spreads and a shard's size
+    is bounded however many rows are alike. Rows that repeat another are packed as often as they occur. Other
+    files with the same rows may give another packing.
     """
     longest = max(capacities)
     rows = written(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias(
-        "text_hash"), F.coalesce(length, F.lit(0)).cast("long").alias("whole")), "lengths")
-    shards = max(1, round(rows.count() / shard_texts))
+        "text_hash"), F.coalesce(length, F.lit(0)).cast("long").alias("whole"),
+        F.monotonically_increasing_id().alias("row")), "lengths")
+    count = rows.agg(F.count("*") + F.coalesce(F.sum(F.floor(F.col("whole") / longest)), F.lit(0))).first()[0]
+    shards = max(1, round(count / shard_texts))
     pieces = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.col("whole") - 1, F.lit(
-        0)), F.lit(longest)))).select("doc_id", "text_hash", (F.col("start") / longest).cast("int").alias(
+        0)), F.lit(longest)))).select("doc_id", "text_hash", "row", (F.col("start") / longest).cast("int").alias(
             "piece"), "start", F.least(F.col("whole") - F.col("start"), F.lit(longest)).alias("length"))
-    salted = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_hash", "piece"), F.lit(shards)))
+    salted = pieces.withColumn("shard", F.pmod(F.xxhash64("row", "piece"), F.lit(shards)))
 
     def place(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("doc_id", "text_hash", "piece")])
         sequence, offset, capacity = pack(table["length"].to_numpy(), capacities)
         shard = table["shard"][0].as_py()
-        return table.drop_columns(["shard"]).append_column("sequence_id", pa.array((shard << 32) + sequence)) \
+        return table.drop_columns(["shard", "row"]).append_column("sequence_id", pa.array((shard << 32) + sequence)) \
             .append_column("offset", pa.array(offset)).append_column("capacity", pa.array(capacity))
 
     return salted.groupBy("shard").applyInArrow(

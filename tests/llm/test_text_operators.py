@@ -164,3 +164,10 @@ def test_packing_places_every_byte_once(spark):
     for _, one in got[got["length"] > 0].sort_values("offset").groupby("sequence_id"):
         assert (one["offset"].to_numpy() == np.append(0, one["length"].cumsum()[:-1])).all()
         assert one["capacity"].iloc[0] == min(c for c in (4, 8, 16) if c >= one["length"].sum())
+
+
+def test_many_equal_rows_are_packed_in_several_shards(spark):
+    frame = spark.createDataFrame([(None, None)] * 40 + [(1, "abc")] * 40, "doc_id long, text string")
+    got = packing.pack_texts(frame, F.octet_length("text"), (4, 8), shard_texts=10).toPandas()
+    assert len(got) == 80 and got["length"].sum() == 120
+    assert (got["sequence_id"] // 2**32)[got["doc_id"] == 1].nunique() > 3
