@@ -2,7 +2,8 @@
 
 A k-mer of units is chosen if the least of its inner units stands at either edge. The choice depends on the
 k-mer alone, so an edit disturbs only the k-mers that touch it, and equal passages give equal anchors wherever
-they stand. Units are words; short texts add character pieces, as a few words would give no anchors to compare.
+they stand. Units are words, and pieces of characters where writing runs on without spaces. Each word alone decides
+which it gives, so texts of any length compare.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 
 #: Anchors that a fingerprint keeps: those of the least hashes, a fair sample of all of them.
 FINGERPRINT_ANCHORS = 64
-#: Texts of fewer words add anchors over pieces of characters.
-SHORT_WORDS = 32
-_PIECE = 4
+#: Longer words are cut into pieces of characters.
+LONGEST_WORD = 16
+#: So are words with five letters in a row of a script that puts no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}ー]{5}"
+#: The four characters from each place on.
+_PIECES = r"(?s)(?=(.{4}))."
 
 
 def _chosen(units: Column) -> Column:
@@ -35,23 +39,27 @@ def closed_syncmers(units: Column) -> Column:
     return F.filter(placed, lambda a: a["code"].isNotNull())
 
 
-def fingerprint(text: Column) -> Column:
-    """A string of up to 64 sixteen-digit codes, equal for equal texts.
+def _units(text: Column) -> Column:
+    """The words of a text, long ones in overlapping pieces, between two empty units on either side.
 
-    A null text counts as empty; a text without white space is one word. A text too short for any anchor has
-    the code of the whole text, an empty one an empty fingerprint.
+    With those, the first and the last word always stand in a chosen k-mer, so even one word gives anchors.
     """
-    text = F.coalesce(text, F.lit(""))
+    def cut(word: Column) -> Column:
+        # Five of those letters take 15 bytes, so most words need no closer look.
+        long = (F.octet_length(word) >= 15) & ((F.char_length(word) > LONGEST_WORD) | word.rlike(_UNSPACED))
+        return F.when(long, F.regexp_extract_all(word, F.lit(_PIECES), F.lit(1))).otherwise(F.array(word))
 
-    def of_words(words: Column) -> Column:
-        pieces = F.transform(F.sequence(F.lit(1), F.greatest(F.char_length(text) - _PIECE + 1, F.lit(1))),
-                             lambda i: F.substring(text, i, F.lit(_PIECE)))
-        short = F.when((F.size(words) < SHORT_WORDS) & (F.char_length(text) < 40 * SHORT_WORDS), F.array_compact(_chosen(pieces)))
-        return F.concat(F.array_compact(_chosen(words)), F.coalesce(short, F.array().cast("array<bigint>")))
+    edge = F.array(F.lit(""), F.lit(""))
+    return F.concat(edge, F.flatten(F.transform(F.array_remove(F.split(text, r"\s+"), ""), cut)), edge)
 
-    codes = F.transform(F.array(F.split(text, r"\s+")), of_words)[0]
-    least = F.transform(F.array(codes), lambda c: F.slice(F.array_sort(F.array_distinct(F.when(
-        F.size(c) > 0, c).otherwise(F.array(F.xxhash64(text))))), 1, FINGERPRINT_ANCHORS))[0]
+
+def fingerprint(text: Column) -> Column:
+    """A string of up to 64 sixteen-digit codes, equal for equal texts; white space only separates words.
+
+    A null text counts as empty and has an empty fingerprint.
+    """
+    text = F.coalesce(text, F.lit(""))
+    least = F.slice(F.sort_array(F.array_distinct(F.array_compact(_chosen(_units(text))))), 1, FINGERPRINT_ANCHORS)
     return F.when(text == "", "").otherwise(F.array_join(F.transform(
         least, lambda c: F.lpad(F.hex(c), 16, "0")), " "))
 

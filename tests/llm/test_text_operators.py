@@ -113,6 +113,20 @@ def test_fingerprints_follow_the_share_of_equal_text(spark):
     assert same == empty == short == 1 and other == one == 0 and 0.15 < half < 0.55
 
 
+def test_fingerprints_of_any_length_compare(spark):
+    """Invented texts whose last third is replaced, and short ones that grow or change by a few words."""
+    rng = np.random.default_rng(4)
+    letters = lambda n, first, count: "".join(map(chr, rng.integers(first, first + count, n)))
+    rows = [(t, t[: len(t) * 2 // 3] + letters(len(t) // 3, first, count)) for n in (30, 1200, 3000, 30000)
+            for first, count in ((0x4E00, 3000), (97, 26), (0x1F600, 60)) for t in [letters(n, first, count)]]
+    words = [letters(5, 97, 26) for _ in range(48)]
+    rows += [(" ".join(words[:n]), " ".join(words[: n * 3 // 2])) for n in (8, 24, 30, 32)]
+    pair = spark.createDataFrame(rows, "a string, b string")
+    alike = fingerprints.likeness(*(fingerprints.fingerprint(F.col(c)) for c in "ab"))
+    got = [r[0] for r in pair.select(alike).collect()]
+    assert all(0.25 < x < 0.75 for x in got[:12]) and all(0.35 < x < 0.85 for x in got[12:]), got
+
+
 def test_syncmers_don_t_depend_on_their_surroundings(spark):
     inner = [f"w{i}" for i in range(30)]
     row = spark.createDataFrame([(inner, ["x", "y", *inner, "z"])], "a array<string>, b array<string>").select(
