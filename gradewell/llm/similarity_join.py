@@ -191,15 +191,15 @@ def _index(texts: DataFrame, width: int, similarity: int) -> DataFrame:
                 parities.append(_parities(s))
                 lists.append(keys(s) if len(s) else (0, s.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()),
+                [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(names, pa.int64()),
                  pa.array(sketches, pa.binary()), pa.array(parities, pa.list_(pa.int64())),
                  pa.array([n for n, _ in lists], pa.int32()),
                  pa.array([k for _, k in lists], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "sketch", "parities", "subsets", "keys"])
+                ["doc_id", "text_hash", "n_shingles", "node", "sketch", "parities", "subsets", "keys"])
 
     return written(texts.mapInArrow(
-        index, "doc_id long, n_shingles long, node long, sketch binary, parities array<long>, subsets int, "
-               "keys array<long>"), "shingle-index")
+        index, "doc_id long, text_hash long, n_shingles long, node long, sketch binary, parities array<long>, "
+               "subsets int, keys array<long>"), "shingle-index")
 
 
 def _shared_postings(index: DataFrame) -> DataFrame:
@@ -297,7 +297,13 @@ def similar_text_groups(documents: DataFrame, width: int = SHINGLE_WORDS,
     A row without a doc_id is in a group only if its words equal those of a row that has one; else its
     component is null. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _grouped(documents, width, similarity).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """The groups with each row's ``text_hash`` and ``root``, which names its group even where ids are repeated."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                             F.xxhash64("text").alias("text_hash"))
     index = _index(texts, width, similarity)
     sets = written(index.where("node is not null").groupBy("node").agg(
         F.min_by(F.struct("doc_id", "n_shingles", "sketch", "parities"),
@@ -329,12 +335,13 @@ def similar_text_groups(documents: DataFrame, width: int = SHINGLE_WORDS,
 
     reached = connected_components(links).withColumnRenamed("id", "node").join(sets, "node")
     least = reached.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    reached = reached.join(least, "root").select("node", "component_id")
+    reached = reached.join(least, "root").select("node", "component_id", "root")
     copies = sets.where("copies > 1").join(reached, "node", "left_anti").select(
-        "node", F.col("doc_id").alias("component_id"))
+        "node", F.col("doc_id").alias("component_id"), F.col("node").alias("root"))
     groups = written(reached.union(copies), "similar-groups")
-    return join_sized(index.select("doc_id", "n_shingles", "node"), groups, "node", "left", 48).select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return join_sized(index.select("doc_id", "text_hash", "n_shingles", "node"), groups, "node", "left", 56).select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("root", "node").alias("root"))
 
 
 def similar_documents(spark, root: str) -> DataFrame:
@@ -345,14 +352,19 @@ def similar_documents(spark, root: str) -> DataFrame:
 def drop_similar_documents(documents: DataFrame) -> DataFrame:
     """The documents without all but one, that of the smallest doc_id, of each group of near copies.
 
-    Rows without a doc_id stay. Rows that repeat a doc_id with the same words count as one and one stays.
+    Rows without a doc_id stay. Of rows that share that doc_id and group, or have no words, one stays; different
+    texts under one doc_id are judged each by itself.
     """
-    groups = written(similar_text_groups(documents), "document-groups")
-    dropped = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
-    repeated = written(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-                       .select("doc_id"), "repeated")
-    kept = join_sized(documents, dropped, "doc_id", "left_anti", 32)
+    groups = written(_grouped(documents), "document-groups")
+    key = F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    dropped = written(groups.where("doc_id <> component_id").select(*key).distinct(), "dropped")
+    kept = join_sized(documents, dropped, same, "left_anti", 40)
+    least = groups.where("doc_id = component_id")
+    repeated = written(least.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():
         return kept
+    chosen = written(join_sized(least, repeated, "doc_id", "left_semi", 32).groupBy("doc_id", "root").agg(
+        F.min("text_hash").alias("text_hash")).select(*key), "chosen")
     return join_sized(kept, repeated, "doc_id", "left_anti", 32).unionByName(
-        join_sized(kept, repeated, "doc_id", "left_semi", 32).dropDuplicates(["doc_id"]))
+        join_sized(kept, chosen, same, "left_semi", 40).dropDuplicates(["doc_id", "text"]))

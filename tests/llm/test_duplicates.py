@@ -87,6 +87,15 @@ def test_one_document_of_each_group_stays(spark):
         {root for _, root in linked_groups(rows).values()})
 
 
+def test_different_texts_of_one_id_stay(spark):
+    """Invented rows that share an id: one has a near copy under a smaller id, the others stand alone."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (2, a + " end"), (2, b), (2, b), (2, b + " end"), (2, c), (3, c), (4, ""), (4, None)]
+    kept = [tuple(r) for r in drop_similar_documents(spark.createDataFrame(rows, TEXTS)).collect()]
+    assert len(kept) == 4 and {(1, a), (2, c)} < set(kept)
+    assert len({(2, b), (2, b + " end")} & set(kept)) == len({(4, ""), (4, None)} & set(kept)) == 1
+
+
 def test_boundary_grows_with_list_length():
     assert choose_boundary(0.0) <= choose_boundary(5.0) < choose_boundary(1000.0)
 
