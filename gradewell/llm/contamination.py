@@ -15,6 +15,8 @@ from gradewell.llm.common import join_sized, written
 from gradewell.sources.tables import read_table
 
 WINDOW_WORDS = 10
+#: Reworded passages: so many of an item's rarest terms within so many words.
+NEAR_TERMS, NEAR_WORDS = 3, 30
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -57,13 +59,18 @@ def _item_words(items: DataFrame) -> DataFrame:
     return listed.select("*", F.posexplode("item_words").alias("item_position", "term"))
 
 
-def _rarest_terms(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """For each window of each item the place of its rarest term, with the item's words around it."""
+def _counted_words(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Each word of each item with ``n``, how often the corpus has it: 0 if never."""
     each = written(_item_words(items), "item-words")
     counts = _term_counts(documents, written(each.select(F.lower("term").alias("term")).distinct(), "item-terms"))
     each = each.join(counts.withColumnRenamed("term", "lowered"), F.lower("term") == F.col("lowered"), "left")
+    return written(each.withColumn("n", F.coalesce("n", F.lit(0))).drop("lowered"), "counted-words")
+
+
+def _rarest_terms(each: DataFrame, window: int) -> DataFrame:
+    """For each window of each item the place of its rarest term, with the item's words around it."""
     ahead = W.partitionBy("item_id", "item_hash").orderBy("item_position").rowsBetween(0, window - 1)
-    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)), "term", "item_position")).over(ahead)
+    rarest = F.min(F.struct("n", "term", "item_position")).over(ahead)
     chosen = each.withColumn("rarest", rarest).where(
         (F.col("item_position") == 0) | (F.col("item_position") + window <= F.size("item_words")))
     place = F.col("rarest.item_position")
@@ -87,8 +94,11 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = WINDOW_
     A window is ``window`` consecutive words of an item, or all words of a shorter one. Ranges may overlap.
     Texts and items without words match nothing.
     """
-    terms = _rarest_terms(documents, items, window)
-    postings = build_postings(documents, terms, window - 1)
+    terms = _rarest_terms(_counted_words(documents, items), window)
+    return _phrases(build_postings(documents, terms, window - 1), terms)
+
+
+def _phrases(postings: DataFrame, terms: DataFrame) -> DataFrame:
     found = join_sized(postings, terms, "term", "inner", 400).withColumns(
         {"left": _agreeing("before", "item_before"), "right": _agreeing("after", "item_after")})
     return found.where(F.col("left") + F.col("right") + 1 >= F.col("needed")).select(
@@ -96,21 +106,30 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = WINDOW_
         (F.col("position") + F.col("right")).alias("last"))
 
 
-def proximity_matches(documents: DataFrame, items: DataFrame, terms: int = 3, within: int = 30) -> DataFrame:
+def proximity_matches(documents: DataFrame, items: DataFrame, terms: int = NEAR_TERMS,
+                      within: int = NEAR_WORDS) -> DataFrame:
     """``(doc_id, text_hash, item_id)`` where an item's ``terms`` rarest distinct terms stand within so many words.
 
-    Finds reworded or reordered passages that no exact window matches. Items with fewer terms need all.
+    Finds reworded or reordered passages that no exact window matches. Items with fewer terms need all,
+    and an item with a term that no text has matches nothing.
     """
-    each = written(_item_words(items).select("item_id", "item_hash", "term").distinct(), "item-terms")
-    counts = _term_counts(documents, written(each.select(F.lower("term").alias("term")).distinct(), "item-terms"))
-    order = W.partitionBy("item_id", "item_hash").orderBy("n", "term")
-    rare = each.join(counts.withColumnRenamed("term", "lowered"), F.lower("term") == F.col("lowered")).withColumn(
-        "rank", F.row_number().over(order)).where(F.col("rank") <= terms)
-    rare = written(rare.withColumn("needed", F.count("*").over(W.partitionBy("item_id", "item_hash"))).select(
-        "item_id", "item_hash", "term", "needed"), "rare-terms")
+    rare = _rare_terms(_counted_words(documents, items), terms)
+    return _nearby(build_postings(documents, rare, 0), rare, within)
+
+
+def _rare_terms(each: DataFrame, terms: int) -> DataFrame:
+    """The rarest distinct terms of each item, without items that have one the corpus lacks."""
+    item = W.partitionBy("item_id", "item_hash")
+    rare = each.select("item_id", "item_hash", "term", "n").distinct().withColumn(
+        "rank", F.row_number().over(item.orderBy("n", "term"))).where(F.col("rank") <= terms)
+    return written(rare.withColumns({"needed": F.count("*").over(item), "least": F.min("n").over(item)}).where(
+        "least > 0").select("item_id", "item_hash", "term", "needed"), "rare-terms")
+
+
+def _nearby(postings: DataFrame, rare: DataFrame, within: int) -> DataFrame:
     near = W.partitionBy("doc_id", "text_hash", "item_id", "item_hash").orderBy("position").rangeBetween(
         1 - within, 0)
-    found = join_sized(build_postings(documents, rare, 0), rare, "term", "inner", 100)
+    found = join_sized(postings, rare, "term", "inner", 100)
     return found.withColumn("terms", F.size(F.collect_set("term").over(near))).where("terms = needed").select(
         "doc_id", "text_hash", "item_id").distinct()
 
@@ -129,23 +148,31 @@ def _covered(ranges: Column) -> Column:
 def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """One row per text of ``documents(doc_id, text)``: its words, those in windows of ``items``, and the items.
 
-    Returns ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``; the digest is over the item_ids,
+    Returns ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated, n_near``; the digest is over the item_ids,
     sorted as strings and joined by commas. Null texts have no words; items without an item_id count as hits
-    but not as items. Rows that share doc_id and text share their result. Other columns are ignored.
+    but not as items. ``n_near`` counts the items whose rarest terms stand close together in the text, as in
+    reworded passages; it doesn't make a text contaminated. Rows that share doc_id and text share
+    their result. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = phrase_matches(texts, items.select("item_id", "text"), window)
+    each = _counted_words(texts, items.select("item_id", "text"))
+    terms, rare = _rarest_terms(each, window), _rare_terms(each, NEAR_TERMS)
+    postings = build_postings(texts, terms.select("term").union(rare.select("term")), window - 1)
+    found = _phrases(postings, terms).unionByName(_nearby(postings, rare, NEAR_WORDS).withColumnRenamed(
+        "item_id", "near_id"), allowMissingColumns=True)
     by_text = written(found.groupBy(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("_id"), "text_hash").agg(
-        F.array_sort(F.collect_set(F.struct("first", "last"))).alias("ranges"),
-        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")).select(
+        F.array_sort(F.collect_set(F.when(F.col("first").isNotNull(), F.struct("first", "last")))).alias("ranges"),
+        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
+        F.count_distinct("near_id").alias("near")).select(
         "_id", "text_hash", _covered(F.col("ranges")).alias("hit"), F.size("items").alias("items"),
-        F.array_join("items", ",").alias("listed")), "hits")
+        F.array_join("items", ",").alias("listed"), "near"), "hits")
     counted = texts.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("_id"), F.xxhash64("text").alias(
         "text_hash"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
     hit = F.coalesce("hit", F.lit(0)).cast("long")
     return join_sized(counted, by_text, ["_id", "text_hash"], "left", 200).select(
         "doc_id", "n_words", hit.alias("n_hit"), F.coalesce("items", F.lit(0)).cast("long").alias("n_items"),
-        F.sha2(F.coalesce("listed", F.lit("")), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+        F.sha2(F.coalesce("listed", F.lit("")), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+        F.coalesce("near", F.lit(0)).cast("long").alias("n_near"))
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -44,7 +44,7 @@ def test_contamination_matches_a_scan(spark):
         want[doc_id] = (len(words), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(),
                         bool(hit))
     documents, benchmark = spark.createDataFrame(docs, TEXTS), spark.createDataFrame(items, "item_id long, text string")
-    assert {r[0]: tuple(r[1:]) for r in contamination.contamination(documents, benchmark).collect()} == want
+    assert {r[0]: tuple(r[1:6]) for r in contamination.contamination(documents, benchmark).collect()} == want
     clean = contamination.drop_contaminated(documents, benchmark)
     assert {r.doc_id for r in clean.collect()} == {d for d, w in want.items() if not w[-1]}
 
@@ -53,6 +53,14 @@ def test_reordered_words_are_near(spark):
     docs = spark.createDataFrame([(1, "gamma beta alpha"), (2, "alpha " + "x " * 50 + "beta gamma")], TEXTS)
     items = spark.createDataFrame([(9, "alpha beta gamma")], "item_id long, text string")
     assert [r.doc_id for r in contamination.proximity_matches(docs, items, 3, 30).collect()] == [1]
+    got = contamination.contamination(docs, items).orderBy("doc_id").collect()
+    assert [(r.n_near, r.contaminated) for r in got] == [(1, False), (0, False)]
+
+
+def test_items_with_unknown_words_are_not_near(spark):
+    docs = spark.createDataFrame([(1, "the end"), (2, "the start")], TEXTS)
+    items = spark.createDataFrame([(9, "the unheard word")], "item_id long, text string")
+    assert contamination.proximity_matches(docs, items).count() == 0
 
 
 @pytest.mark.parametrize("frequent", [1 << 18, 2])
