@@ -71,29 +71,32 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
     """Each conversation read back from its formatted segments, as digests that show whether anything was lost.
 
     Returns ``conv_id, n_turns, turns_sha256`` (of role, line feed, text, line feed for each turn), ``loss_chars,
-    loss_sha256`` (of all text under the loss mask) and ``formatted_chars``. Segments stream through in order,
+    loss_sha256`` (of all text under the loss mask), ``formatted_chars`` and ``n_out_of_order``, the turns whose role
+    may not follow the one before. Segments stream through in order,
     so a conversation of any length needs no more memory than one turn.
     """
     turn = re.compile(re.escape(template.turn_start) + "((?:" + re.escape(template.escape) + ".|[^" + re.escape(
         template.escape) + "])*?)" + re.escape(template.role_end) + "(.*)" + re.escape(template.turn_end), re.DOTALL)
     schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), (
-        "loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+        "loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()), (
+            "n_out_of_order", pa.int64())])
 
     def read(batches):
         now, place, text = None, None, ""
 
         def ended():
-            conv, n, turns, learned, loss, size = now
-            return dict(zip(schema.names, (conv, n, turns.hexdigest(), learned, loss.hexdigest(), size)))
+            conv, n, turns, learned, loss, size, astray = now
+            return dict(zip(schema.names, (conv, n, turns.hexdigest(), learned, loss.hexdigest(), size, astray)))
 
         for batch in batches:
             done = []
-            for conv, position, piece, loss in zip(*(c.to_pylist() for c in batch.columns)):
+            for conv, position, piece, loss, in_order in zip(*(c.to_pylist() for c in batch.columns)):
                 if now is None or now[0] != conv:
                     done += [ended()] if now else []
-                    now, place = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0], None
+                    now, place = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0], None
                 if position != place:
                     place, text = position, ""
+                    now[6] += not in_order
                 text += piece
                 now[5] += len(piece)
                 if loss:
@@ -109,6 +112,6 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
             yield pa.RecordBatch.from_pylist([ended()], schema)
 
     ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "position", "segment")
-    return ordered.select(F.col("conv_id").cast("long"), "position", "text", "loss").mapInArrow(
+    return ordered.select(F.col("conv_id").cast("long"), "position", "text", "loss", "in_order").mapInArrow(
         read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-              "formatted_chars long")
+              "formatted_chars long, n_out_of_order long")

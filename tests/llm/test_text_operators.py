@@ -176,6 +176,7 @@ def test_chats_are_read_back_exactly(spark):
     # A conversation can't begin with the assistant; that a user follows is in order again.
     assert [r.in_order for r in segments.where("conv_id = 2 and segment = 1").orderBy("position").collect()] == [
         False, True]
+    assert [got[conv].n_out_of_order for conv in (1, 2, None)] == [2, 1, 1]
 
 
 def test_packing_places_every_byte_once(spark):
