@@ -16,6 +16,7 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -36,7 +37,8 @@ _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _COUNT_ELEMENTS = 4 << 20
 _SKETCH_BINS = 128
-_SKETCH_FLOOR = 0.45
+#: Sketches rule out a similar pair with a chance of at most e to the minus this.
+_SKETCH_CERTAINTY = 28
 _PARITY_LONGS = 4
 
 
@@ -245,15 +247,21 @@ def _may_link(similarity: int):
         (100 + similarity) * unlike <= (100 - similarity) * (x + y))
 
 
-def _alike(a, b):
-    """Likeness of two sketches; for sets at the threshold it falls below the floor once in 10^9 pairs."""
-    @F.pandas_udf("double")
-    def alike(x, y):
-        x, y = (np.frombuffer(b"".join(c), np.uint8).reshape(len(c), -1) for c in (x, y))
-        import pandas as pd
-        return pd.Series(((x == y) & (x > 0)).sum(1) / np.maximum(1, ((x > 0) | (y > 0)).sum(1)))
+def _alike(similarity: int):
+    """Whether sets with two sketches and so many shingles together can be similar.
 
-    return alike(a, b)
+    Each range with unlike bytes holds a shingle that only one set has. For similar sets each filled range is
+    alike with a chance of at least ``similarity`` percent; by Hoeffding's bound the allowance for bad luck grows
+    as ranges get fewer, so that small sets pass.
+    """
+    @F.pandas_udf("boolean")
+    def alike(x: pd.Series, y: pd.Series, shingles: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(c), np.uint8).reshape(-1, _SKETCH_BINS) for c in (x, y))
+        filled, unlike = ((x > 0) | (y > 0)).sum(1), (x != y).sum(1)
+        least = filled * similarity / 100 - np.sqrt(filled * _SKETCH_CERTAINTY / 2)
+        return ((100 + similarity) * unlike <= (100 - similarity) * shingles) & (filled - unlike >= least)
+
+    return alike
 
 
 def _linked(texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, similarity: int) -> DataFrame:
@@ -262,7 +270,8 @@ def _linked(texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, sim
             for x in "ab"}
     near = pairs.join(side["a"], F.col("a") == F.col("node_a")).join(side["b"], F.col("b") == F.col("node_b"))
     near = near.where(100 * F.least("n_shingles_a", "n_shingles_b") >= similarity * F.greatest(
-        "n_shingles_a", "n_shingles_b")).where(_alike("sketch_a", "sketch_b") >= _SKETCH_FLOOR)
+        "n_shingles_a", "n_shingles_b")).where(_alike(similarity)(
+            "sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b")))
     near = written(near.select("a", "b", "n_shingles_a", "n_shingles_b", "doc_id_a", "doc_id_b"), "near-pairs")
     wanted = written(near.select(F.explode(F.array(
         F.struct(F.col("doc_id_a").alias("doc_id"), F.col("a").alias("node")),

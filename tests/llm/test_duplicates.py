@@ -34,7 +34,7 @@ def made_up_texts():
     return list(enumerate(rows))
 
 
-def linked_groups(rows):
+def linked_groups(rows, similarity=75):
     def words(text):
         return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
@@ -50,7 +50,7 @@ def linked_groups(rows):
         return x
 
     for a, b in itertools.combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
             low, high = sorted((find(a), find(b)))
             root[high] = low
     return {d: (len(s), find(d)) for d, s in sets.items()}
@@ -96,6 +96,18 @@ def test_different_texts_of_one_id_stay(spark):
     assert len({(2, b), (2, b + " end")} & set(kept)) == len({(4, ""), (4, None)} & set(kept)) == 1
 
 
+def test_pairs_at_a_lower_threshold_are_linked(spark):
+    """Invented pairs of long texts that have just over half of their shingles in common."""
+    rows = []
+    for k in range(60):
+        words = [f"w{k}x{i}" for i in range(304)]
+        rows += [(2 * k, " ".join(words[:229])), (2 * k + 1, " ".join(words[75:]))]
+    groups = linked_groups(rows, 50)
+    assert len({root for _, root in groups.values()}) == 60
+    got = similar_text_groups(spark.createDataFrame(rows, TEXTS), similarity=50).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == groups
+
+
 def test_boundary_grows_with_list_length():
     assert choose_boundary(0.0) <= choose_boundary(5.0) < choose_boundary(1000.0)
 
