@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ BROADCAST_BYTES = 48 << 20
 #: Bits of the table that tells tasks which hashes are repeated; one wrongly taken for repeated costs time only.
 REPEATED_BITS = 1 << 26
 
+#: What tasks hand on to :func:`combined`.
+PARTS = "block int, task int, state binary"
+
 _BASE = 0x9E3779B97F4A7C15
 _tables: dict[str, np.ndarray] = {}
 
@@ -123,3 +127,20 @@ class SubstringHash:
         """The hash of the ``n`` bytes from each position on."""
         count = max(0, len(self._sums) - n)
         return mixed((self._sums[n:] - self._sums[:count]) * self._inverse[:count])
+
+
+def combined(parts: DataFrame, combine: Callable[[list], object]) -> dict[int, object]:
+    """One state for each ``block`` of ``parts(block int, task int, state binary)``, whose states are pickled.
+
+    ``combine`` joins a list of states into one. It sees those of a hundred tasks at most, then joins the results
+    likewise, so no group grows with the number of tasks.
+    """
+    def join(table: pa.Table) -> pa.Table:
+        state = combine([pickle.loads(s) for s in table["state"].to_pylist()])
+        return pa.table({"block": table["block"][:1], "task": table["task"][:1],
+                         "state": pa.array([pickle.dumps(state)], pa.binary())})
+
+    for _ in range(3):
+        parts = parts.withColumn("task", F.floor(F.col("task") / 100).cast("int")).groupBy(
+            "block", "task").applyInArrow(join, PARTS)
+    return {r["block"]: pickle.loads(r["state"]) for r in parts.select("block", "state").collect()}
