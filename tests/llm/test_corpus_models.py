@@ -1,13 +1,14 @@
 """Whitened vectors, scores of texts and mined phrases against plain computations on small, partly odd rows."""
 
 import math
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradewell.llm import language_model, whitening
+from gradewell.llm import language_model, phrases, whitening
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -87,3 +88,42 @@ def test_chances_of_all_groups_add_up():
     every = np.arange(language_model.WIDTH**2)
     for at in (0, 7, 4999):
         assert np.isclose(np.exp(model.score([np.full(len(every), c[at]) for c in contexts], every)).sum(), 1, atol=1e-4)
+
+
+def plain_collocations(rows, least, covered, top):
+    found, total = defaultdict(Counter), Counter()
+    for lang, text in rows:
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split("[.,;:!?\x0a-\x0d]", lowered):
+            words = re.findall("[^\x20\x09]+", piece)
+            total[lang or "und"] += len(words)
+            for k in range(1, 5):
+                found[lang or "und"].update(tuple(words[i:i + k]) for i in range(len(words) - k + 1))
+    out = []
+    for lang, counts in found.items():
+        chosen = {p: a for p, a in counts.items() if len(p) > 1 and a >= least}
+        inside = Counter()
+        for p, a in chosen.items():
+            for part in {p[i:j] for i in range(len(p)) for j in range(i + 2, len(p) + 1)} - {p}:
+                inside[part] = max(inside[part], a)
+        ranked = []
+        for p, a in chosen.items():
+            if 100 * inside[p] < covered * a:
+                score, k = min((2_000_000 * a // (counts[p[:k]] + counts[p[k:]]), k) for k in range(1, len(p)))
+                ranked.append((-score, -a, " ".join(p).encode(), counts[p[:k]], counts[p[k:]]))
+        out += [(lang, i, p.decode(), -a, l, r, total[lang], -score)
+                for i, (score, a, p, l, r) in enumerate(sorted(ranked)[:top], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("sample", [0.5, 1e-9])
+def test_phrases_match_a_plain_count(spark, monkeypatch, sample):
+    monkeypatch.setattr(phrases, "SAMPLE", sample)
+    rng = np.random.default_rng(5)
+    words = ["A", "é", "É", "b", "b", "b", "no\x1csplit", "c\td", "b.", "a\n", "?", "long" * 30]
+    rows = [(["en", "fr", None][i % 3], "  ".join(rng.choice(words, 40))) for i in range(120)]
+    rows += [("en", None), ("en", ""), (None, ".."), *[("de", "one of the few")] * 9, *[("de", "the few")] * 2]
+    frame = spark.createDataFrame(rows, "lang string, text string").repartition(5)
+    got = phrases.collocations(frame, least=6, covered=80, top=30).collect()
+    assert sorted(tuple(r) for r in got) == plain_collocations(rows, 6, 80, 30)
+    assert phrases.collocations(frame.where("false")).count() == 0
