@@ -132,15 +132,14 @@ class SubstringHash:
 def combined(parts: DataFrame, combine: Callable[[list], object]) -> dict[int, object]:
     """One state for each ``block`` of ``parts(block int, task int, state binary)``, whose states are pickled.
 
-    ``combine`` joins a list of states into one. It sees those of a hundred tasks at most, then joins the results
-    likewise, so no group grows with the number of tasks.
+    ``combine`` joins a list of states into one. It sees those of 25 tasks, then joins the results likewise, so a
+    group of states stays small however many tasks there are.
     """
     def join(table: pa.Table) -> pa.Table:
         state = combine([pickle.loads(s) for s in table["state"].to_pylist()])
         return pa.table({"block": table["block"][:1], "task": table["task"][:1],
                          "state": pa.array([pickle.dumps(state)], pa.binary())})
 
-    for _ in range(3):
-        parts = parts.withColumn("task", F.floor(F.col("task") / 100).cast("int")).groupBy(
-            "block", "task").applyInArrow(join, PARTS)
+    for group in (F.floor(F.col("task") / 25), F.floor(F.col("task") / 25), F.floor(F.col("task") / 25), F.lit(0)):
+        parts = parts.withColumn("task", group.cast("int")).groupBy("block", "task").applyInArrow(join, PARTS)
     return {r["block"]: pickle.loads(r["state"]) for r in parts.select("block", "state").collect()}
