@@ -7,7 +7,9 @@ to be frequent, its extensions may be too, so a further pass counts those, until
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradewell.llm.common import join_sized, written
+from gradewell.llm.common import join_sized, mixed, written
 from gradewell.sources.tables import read_table
 
 LONGEST = 4
@@ -28,7 +30,8 @@ FEWEST_MARKS, MOST_MARKS = 1 << 20, 1 << 29
 _STOP = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", _STOP * 9)
 _SLICE = 4 << 20
-_COUNTS = "lang string, words int, phrase string, proposed boolean, n long"
+#: Distinct phrases that a task gathers before it hands them on.
+_HELD = 500_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -51,6 +54,16 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
         yield lang, words
 
 
+def phrase_hashes(lang: str, words: list[bytes]) -> Iterator[np.ndarray]:
+    """For each length, the hashes of the phrases from each word on, as far as that many words follow."""
+    seed = xxhash.xxh64_intdigest(lang.encode())
+    single = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(seed)), np.uint64, len(words))
+    hashes = single
+    for length in range(1, LONGEST + 1):
+        yield hashes
+        hashes = mixed(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[length:])
+
+
 class Marks:
     """A set of phrases as bits of a table. Some others may count as members, which costs time only."""
 
@@ -63,66 +76,80 @@ class Marks:
         if not bits.any():
             wanted = 64 * max(1, phrases.count())
             bits = np.zeros(min(MOST_MARKS, max(FEWEST_MARKS, 1 << (wanted - 1).bit_length())) // 64, np.int64)
-        bit = F.xxhash64("lang", "phrase").bitwiseAND(F.lit(len(bits) * 64 - 1))
-        found = phrases.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).cast("int").alias("at")).agg(
+        size = len(bits) * 64
+
+        def places(batches):
+            for batch in batches:
+                found = []
+                for lang, phrase in zip(*(c.to_pylist() for c in batch.columns)):
+                    words = phrase.encode().split(b" ")
+                    found.append(int(list(islice(phrase_hashes(lang, words), len(words)))[-1][0]) % size)
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["bit"])
+
+        found = phrases.select("lang", "phrase").mapInArrow(places, "bit long").groupBy(
+            F.shiftright("bit", 6).cast("int").alias("at")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
         bits[found["at"].to_numpy()] |= found["bits"].to_numpy()
         return Marks(bits)
 
-    def holds(self, lang: str, phrases: list[bytes]) -> np.ndarray:
-        if not self.bits.any():
-            return np.zeros(len(phrases), bool)
-        seed = xxhash.xxh64_intdigest(lang.encode(), 42)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(p, seed) for p in phrases), np.uint64, len(phrases))
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
         low = (hashes & np.uint64(len(self.bits) * 64 - 1)).astype(np.int64)
         return (self.bits[low >> 6] >> (low & 63)) & 1 == 1
 
 
-def phrase_counts(lang: str, words: list[bytes], marks: Marks, before: Marks | None):
-    """``(length, phrases, whether marked, counts)`` of all words and of the longer phrases whose two parts, without
-    the first and without the last word, are marked. Length 0 counts the words. What was counted with the marks
-    ``before`` is left out."""
-    index: dict[bytes, int] = {_STOP: 0}
-    codes = np.fromiter((index.setdefault(w, len(index)) for w in words), np.int64, len(words))
-    phrases, counts, alive = list(index), np.bincount(codes, minlength=len(index)), codes > 0
-    new, counted = np.arange(len(phrases)) > 0, alive
-    if before is None:
-        yield 0, [b""], np.ones(1, bool), np.array([alive.sum()])
-    else:
-        new[:] = False
-    for length in range(1, LONGEST + 1):
-        marked = marks.holds(lang, phrases)
-        yield length, [phrases[i] for i in np.flatnonzero(new)], marked[new], counts[new]
-        if length == LONGEST or not marked.any():
-            return
-        inside = marked[codes] & alive
-        at = np.flatnonzero(inside[:-1] & inside[1:])
+def phrases_to_count(lang: str, words: list[bytes], marks: Marks,
+                     before: Marks | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(length, where they start, whether marked)`` for all words and for the longer phrases whose two parts, without
+    the first and without the last word, are marked. What was counted with the marks ``before`` is left out."""
+    reached = np.fromiter(map(_STOP.__ne__, words), bool, len(words))
+    counted = reached & (before is not None)
+    for length, hashes in enumerate(phrase_hashes(lang, words), 1):
+        marked = marks.holds(hashes)
+        at = np.flatnonzero(reached & ~counted)
+        yield length, at, marked[at]
+        reached = reached & marked
+        reached = reached[:-1] & reached[1:]
         if before is not None:
-            counted = before.holds(lang, phrases)[codes] & counted
-            counted = np.append(counted[:-1] & counted[1:], False)
-        _, first, found, counts = np.unique(codes[at] * len(phrases) + codes[at + 1], return_index=True,
-                                            return_inverse=True, return_counts=True)
-        new = np.ones(len(first), bool) if before is None else ~counted[at[first]]
-        phrases = [b" ".join(words[i:i + length + 1]) for i in at[first]]
-        codes, alive = np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
-        codes[at], alive[at] = found, True
+            counted = counted & before.holds(hashes)
+            counted = counted[:-1] & counted[1:]
+        else:
+            counted = counted[1:]
+        if not reached.any():
+            return
 
 
 def _count(texts: DataFrame, marks: Marks, before: Marks | None) -> DataFrame:
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast((marks, before))
+    """``(lang, words, phrase, proposed, n)``; length 0 counts the words of a language in the first pass."""
+    shared = texts.sparkSession.sparkContext.broadcast((marks, before))
 
     def count(batches):
+        seen: dict[tuple[str, int, bool], Counter] = defaultdict(Counter)
+
+        def held():
+            for (lang, length, marked), counts in seen.items():
+                size = len(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * size, pa.string()), pa.array([length] * size, pa.int32()),
+                     pa.array(counts.keys(), pa.binary()).cast(pa.string()), pa.array([marked] * size, pa.bool_()),
+                     pa.array(counts.values(), pa.int64())], ["lang", "words", "phrase", "proposed", "n"])
+            seen.clear()
+
         for batch in batches:
             for lang, words in _slices(batch):
-                for length, phrases, marked, counts in phrase_counts(lang, words, *shared.value):
-                    size = len(phrases)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * size, pa.string()), pa.array([length] * size, pa.int32()),
-                         pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(marked), pa.array(counts)],
-                        ["lang", "words", "phrase", "proposed", "n"])
-
-    return texts.mapInArrow(count, _COUNTS).groupBy("lang", "words", "phrase", "proposed").agg(F.sum("n").alias("n"))
+                for length, at, marked in phrases_to_count(lang, words, *shared.value):
+                    for kind in (True, False):
+                        some = at[marked == kind].tolist()
+                        seen[lang, length, kind].update(
+                            [words[i] for i in some] if length == 1 else
+                            [b" ".join(words[i:i + length]) for i in some])
+                    if length == 1 and shared.value[1] is None:
+                        seen[lang, 0, True][b""] += len(at)
+                if sum(map(len, seen.values())) > _HELD:
+                    yield from held()
+        yield from held()
+
+    return texts.mapInArrow(count, "lang string, words int, phrase string, proposed boolean, n long").groupBy(
+        "lang", "words", "phrase", "proposed").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(texts: DataFrame, least: float, proposals: DataFrame | None = None) -> DataFrame:
