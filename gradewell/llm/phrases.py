@@ -1,8 +1,9 @@
 """Phrases that occur together more often than their parts suggest, mined exactly from a whole corpus.
 
 A sample proposes the frequent phrases. One pass over all texts then counts these and their border: the phrases that
-the sample didn't propose though it did propose the two that are a word shorter. Where one of the border turns out
-to be frequent, its extensions may be too, so a further pass counts those, until no border phrase is.
+the sample didn't propose though it did propose the two that are a word shorter. Where some of the border turn out
+to be frequent, phrases that hold them may be too. An expansion pass counts all of those, up to the greatest length,
+which leaves nothing open: any other frequent phrase has only proposed parts and was counted before.
 """
 
 from __future__ import annotations
@@ -98,29 +99,27 @@ class Marks:
 
 
 def phrases_to_count(lang: str, words: list[bytes], marks: Marks,
-                     before: Marks | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+                     missed: Marks | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(length, where they start, whether marked)`` for all words and for the longer phrases whose two parts, without
-    the first and without the last word, are marked. What was counted with the marks ``before`` is left out."""
-    reached = np.fromiter(map(_STOP.__ne__, words), bool, len(words))
-    counted = reached & (before is not None)
+    the first and without the last word, are marked; with ``missed`` for all others that hold a phrase in there."""
+    inside = np.fromiter(map(_STOP.__ne__, words), bool, len(words))
+    reached, holding = inside, np.zeros(len(words), bool)
     for length, hashes in enumerate(phrase_hashes(lang, words), 1):
         marked = marks.holds(hashes)
-        at = np.flatnonzero(reached & ~counted)
+        if missed is not None:
+            holding = inside & (holding | missed.holds(hashes))
+        at = np.flatnonzero(reached if missed is None else holding & ~reached)
         yield length, at, marked[at]
         reached = reached & marked
-        reached = reached[:-1] & reached[1:]
-        if before is not None:
-            counted = counted & before.holds(hashes)
-            counted = counted[:-1] & counted[1:]
-        else:
-            counted = counted[1:]
-        if not reached.any():
+        reached, inside = reached[:-1] & reached[1:], inside[:-1] & inside[1:]
+        holding = holding[:-1] | holding[1:]
+        if missed is None and not reached.any():
             return
 
 
-def _count(texts: DataFrame, marks: Marks, before: Marks | None) -> DataFrame:
-    """``(lang, words, phrase, proposed, n)``; length 0 counts the words of a language in the first pass."""
-    shared = texts.sparkSession.sparkContext.broadcast((marks, before))
+def _count(texts: DataFrame, marks: Marks, missed: Marks | None = None, shortest: int = 0) -> DataFrame:
+    """``(lang, words, phrase, proposed, n)`` from ``shortest`` words on; length 0 counts all words of a language."""
+    shared = texts.sparkSession.sparkContext.broadcast((marks, missed))
 
     def count(batches):
         seen: dict[tuple[str, int, bool], Counter] = defaultdict(Counter)
@@ -137,13 +136,15 @@ def _count(texts: DataFrame, marks: Marks, before: Marks | None) -> DataFrame:
         for batch in batches:
             for lang, words in _slices(batch):
                 for length, at, marked in phrases_to_count(lang, words, *shared.value):
+                    if length == 1 and shared.value[1] is None:
+                        seen[lang, 0, True][b""] += len(at)
+                    if length < shortest:
+                        continue
                     for kind in (True, False):
                         some = at[marked == kind].tolist()
                         seen[lang, length, kind].update(
                             [words[i] for i in some] if length == 1 else
                             [b" ".join(words[i:i + length]) for i in some])
-                    if length == 1 and shared.value[1] is None:
-                        seen[lang, 0, True][b""] += len(at)
                 if sum(map(len, seen.values())) > _HELD:
                     yield from held()
         yield from held()
@@ -152,22 +153,26 @@ def _count(texts: DataFrame, marks: Marks, before: Marks | None) -> DataFrame:
         "lang", "words", "phrase", "proposed").agg(F.sum("n").alias("n"))
 
 
-def frequent_phrases(texts: DataFrame, least: float, proposals: DataFrame | None = None) -> DataFrame:
-    """``(lang, words, phrase, n)``: every phrase of one to four words that occurs ``least`` times in its language,
-    and with ``words`` 0 the number of all words.
+def _proposed(sample: DataFrame, least: float) -> Marks:
+    """The phrases that occur ``least`` times in the sample, found length by length."""
+    marks = Marks()
+    for length in range(1, LONGEST):
+        counts = _count(sample, marks, shortest=length).where((F.col("words") == length) & (F.col("n") >= least))
+        marks = marks.with_phrases(written(counts, "proposals"))
+    return marks
+
 
-    ``proposals(lang, phrase)`` are guesses at the result; good ones save passes over ``texts(lang, text)``.
+def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
+    """``(lang, words, phrase, n)``: every phrase of one to four words that occurs ``least`` times in its language
+    in ``texts(lang, text)``, and with ``words`` 0 the number of all words.
     """
-    marks, before, found = Marks(), None, None
-    if proposals is not None:
-        marks = marks.with_phrases(proposals)
-    while True:
-        new = written(_count(texts, marks, before).where(F.col("n") >= least), "phrases")
-        found = new if found is None else found.union(new)
-        missed = new.where((F.col("words") < LONGEST) & ~F.col("proposed"))
-        if missed.isEmpty():
-            return found.drop("proposed")
-        before, marks = marks, marks.with_phrases(missed)
+    marks = _proposed(texts.sample(SAMPLE, seed=11), max(2, least * SAMPLE * LOWERED))
+    found = written(_count(texts, marks).where(F.col("n") >= least), "phrases")
+    missed = found.where((F.col("words") < LONGEST) & ~F.col("proposed"))
+    if not missed.isEmpty():
+        found = found.union(written(_count(texts, marks, Marks().with_phrases(missed)).where(
+            F.col("n") >= least), "phrases"))
+    return found.drop("proposed")
 
 
 def collocations(documents: DataFrame, least: int = 30, covered: int = 80, top: int = 2000) -> DataFrame:
@@ -179,8 +184,7 @@ def collocations(documents: DataFrame, least: int = 30, covered: int = 80, top:
     language count as ``und``; null texts are empty; repeated rows count again.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    proposals = frequent_phrases(texts.sample(SAMPLE, seed=11), max(2, least * SAMPLE * LOWERED))
-    found = written(frequent_phrases(texts, least, proposals.where(F.col("words") < LONGEST)), "frequent-phrases")
+    found = frequent_phrases(texts, least)
     longer = found.where("words > 1").select("lang", "words", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("w"))
 
     part = lambda first, size: F.array_join(F.slice("w", first, size), " ")
