@@ -8,19 +8,22 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.session import work_path
 
 #: Texts are worked on in slices of about this many bytes; a longer text forms a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 #: A join side is broadcast up to this many bytes; a larger one is shuffled.
 BROADCAST_BYTES = 48 << 20
 
 #: Bits of the table that tells tasks which hashes are repeated; one wrongly taken for repeated costs time only.
 REPEATED_BITS = 1 << 26
 
+#: Longest substring whose polynomial is its hash.
+POLYNOMIAL_CHARACTERS = 256
 #: What tasks hand on to :func:`combined`.
 PARTS = "block int, task int, state binary"
 
@@ -113,15 +116,22 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SubstringHash:
-    """64-bit hashes of any substrings in constant time each: a polynomial of 64-bit ``values`` of the characters."""
+    """64-bit hashes of any substrings in constant time each: a polynomial of 64-bit ``values`` of the characters.
+
+    Long words of a certain regular kind would have equal polynomials, so longer substrings are hashed as a whole.
+    """
 
     def __init__(self, values: np.ndarray):
+        self._values = values
         power, self._inverse = _powers(len(values))
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * power[:len(values)], out=self._sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self._sums[end] - self._sums[start]) * self._inverse[start])
+        out = mixed((self._sums[end] - self._sums[start]) * self._inverse[start])
+        for i in np.flatnonzero(end - start > POLYNOMIAL_CHARACTERS):
+            out[i] = xxhash.xxh3_64_intdigest(self._values[start[i]:end[i]].tobytes())
+        return out
 
     def of_length(self, n: int) -> np.ndarray:
         """The hash of the ``n`` bytes from each position on."""

@@ -149,3 +149,12 @@ def test_cut_texts_keep_their_columns(spark):
 @pytest.mark.parametrize("operator", [similar_text_groups, repeated_bytes])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(written(spark.createDataFrame([], TEXTS), "empty")).count() == 0
+
+
+def test_long_regular_words_stay_apart(spark):
+    """Two different words of 2,048 letters whose order cancels out in sums of powers."""
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    frame = spark.createDataFrame([(1, word), (2, other), (3, word)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_text_groups(frame).collect()}
+    assert got == {1: 1, 2: 2, 3: 1}
