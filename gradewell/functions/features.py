@@ -16,6 +16,11 @@ from pyspark.sql.types import DataType, DoubleType, FloatType
 from gradewell.columns import GRADES, RATIO_EPSILON
 
 
+def quoted(name: str) -> Column:
+    """A column by its exact name, whatever characters that holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _is_fractional(dtype: DataType | None) -> bool:
     return isinstance(dtype, (DoubleType, FloatType))
 

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gradewell.columns import FEATURES, LABEL
-from gradewell.functions.features import null_if_nan
+from gradewell.functions.features import null_if_nan, quoted
 from gradewell.ml import kernels
 from gradewell.ml.trees import TreeEnsemble, _normalise_nodes
 from gradewell.operators.quantiles import exact_quantiles
@@ -228,19 +228,20 @@ class BoostedTreesTrainer:
     def _cut_points(self, df: DataFrame) -> list[np.ndarray]:
         """At most ``max_bins - 1`` cut points per feature: exact quantiles of its finite values."""
         def finite(f):
-            v = null_if_nan(F.col(f).cast("double"))
-            return F.when(~v.isin(float("inf"), float("-inf")), v).alias(f)
+            v = null_if_nan(quoted(f).cast("double"))
+            return F.when(~v.isin(float("inf"), float("-inf")), v)
 
-        found = exact_quantiles(df.select(*[finite(f) for f in self.features]), self.features,
+        plain = [f"_x{i}" for i in range(len(self.features))]
+        found = exact_quantiles(df.select(*[finite(f).alias(p) for f, p in zip(self.features, plain)]), plain,
                                 [i / self.max_bins for i in range(1, self.max_bins)])
         cuts = {r["feature"]: r["quantiles"] for r in found.collect()}
-        return [np.unique(np.array(cuts.get(f, []), dtype=np.float64)) for f in self.features]
+        return [np.unique(np.array(cuts.get(p, []), dtype=np.float64)) for p in plain]
 
     def _binned_table(self, df: DataFrame, fold_column, cuts, missing_bin: int, width: int) -> DataFrame:
-        feats = [F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(self.features)]
-        key = F.xxhash64(*[F.col(f) for f in self.features], F.col(self.label)).alias("_rk")
+        feats = [quoted(f).cast("double").alias(f"_x{i}") for i, f in enumerate(self.features)]
+        key = F.xxhash64(*[quoted(f) for f in self.features], quoted(self.label)).alias("_rk")
         fold = (F.col(fold_column).cast("int") if fold_column else F.lit(-1)).alias("_fold")
-        src = df.select(*feats, F.col(self.label).cast("int").alias("_y"), fold, key)
+        src = df.select(*feats, quoted(self.label).cast("int").alias("_y"), fold, key)
         nf = len(self.features)
         schema = ", ".join([f"_b{c}_{i} int" for c in range(len(cuts)) for i in range(nf)] + ["_y int", "_fold int", "_rk bigint", "_m binary"])
         zero = np.zeros(width, dtype=np.float64).tobytes()

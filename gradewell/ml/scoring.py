@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gradewell.columns import DEFAULT_ROLES, ColumnRoles
-from gradewell.functions.features import ratio
+from gradewell.functions.features import quoted, ratio
 from gradewell.ml.kernels import margins_numpy
 from gradewell.ml.trees import TreeEnsemble
 from gradewell.operators.cleaning import MissingColumnError
@@ -44,7 +44,7 @@ def align_features(df: DataFrame, model: TreeEnsemble, keep: Sequence[str] = (),
     cols = [F.col(k) for k in keep]
     for f in model.features:
         if f in present:
-            cols.append(F.col(f).cast("double").alias(f))
+            cols.append(quoted(f).cast("double").alias(f))
         elif f == roles.ratio and {roles.ratio_numerator, roles.ratio_denominator} <= present:
             cols.append(ratio(F.col(roles.ratio_numerator), F.col(roles.ratio_denominator),
                               roles.ratio_epsilon).alias(f))
@@ -98,7 +98,7 @@ def _tree_sql(nodes: dict, node_id, column_of, known: set) -> str:
 
 def margin_sql(model: TreeEnsemble, column_of=None) -> list[str]:
     """One SQL expression per class: the sum of the leaf values its trees reach."""
-    column_of = column_of or (lambda name: f"CAST(`{name}` AS DOUBLE)")
+    column_of = column_of or (lambda name: "CAST(`" + name.replace("`", "``") + "` AS DOUBLE)")
     per_class: dict[int, list[str]] = {k: [] for k in range(model.num_class)}
     for (_, class_id), nodes in model.trees():
         per_class[class_id].append(_tree_sql(nodes, 0, column_of, set(model.features)))
@@ -180,7 +180,7 @@ def margins_column(df: DataFrame, model: TreeEnsemble, vectorised: bool | None =
         vectorised = model.node_count > MAX_EXPRESSION_NODES
     if vectorised:
         udf = _margin_udf(model, df.sparkSession)
-        return udf(*[F.col(f).cast("double") for f in model.features])
+        return udf(*[quoted(f).cast("double") for f in model.features])
     return F.array(*margin_expressions(model))
 
 
@@ -207,7 +207,7 @@ def predict(df: DataFrame, model: TreeEnsemble, prediction_col: str = "predictio
     """All input columns plus the predicted class; rows are never dropped."""
     scored = with_features(df, model, roles)
     margins = margins_column(scored, model, vectorised)
-    return scored.withColumn(prediction_col, argmax_column(margins)).select(*df.columns, prediction_col)
+    return scored.withColumn(prediction_col, argmax_column(margins)).select(*map(quoted, df.columns), prediction_col)
 
 
 def predict_proba(df: DataFrame, model: TreeEnsemble, roles: ColumnRoles = DEFAULT_ROLES,

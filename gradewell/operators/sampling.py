@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from gradewell.functions.features import quoted
+
 # Most rows (distinct keys or bucket counts) moved to the driver in one pass.
 MAX_LISTED = 65_536
 BUCKET_BITS = 16
@@ -40,8 +42,8 @@ _H1, _H2, _SEG = "_rank_h1", "_rank_h2", "_segment"
 def _unambiguous(df: DataFrame, name: str) -> list[Column]:
     """What to hash of a column: hashes skip NULLs, so their places count, in nested values too."""
     nested = isinstance(df.schema[name].dataType, (ArrayType, MapType, StructType))
-    value = F.to_json(F.struct(name), {"ignoreNullFields": "false"}) if nested else F.col(name)
-    return [F.col(name).isNull(), value]
+    value = F.to_json(F.struct(quoted(name)), {"ignoreNullFields": "false"}) if nested else quoted(name)
+    return [quoted(name).isNull(), value]
 
 
 def with_rank_keys(df: DataFrame, seed: int, salt: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -230,7 +232,7 @@ def segment_by_rank(df: DataFrame, cut_ranks, seed: int, salt: str, strata: str
             lower = lower + F.when(F.col("id") < F.lit(c.below_at_key), 1).otherwise(0)
         copies = spark.range(members[0].copies_at_key).select((F.lit(top) - lower).cast("int").alias(_SEG))
         rep = tie.drop(_SEG).limit(1)  # one row by construction
-        made = copies.crossJoin(F.broadcast(rep)).select(*rep.columns, _SEG)
+        made = copies.crossJoin(F.broadcast(rep)).select(*map(quoted, rep.columns), _SEG)
         out = out.unionByName(made)
     return out.drop(_H1, _H2)
 
@@ -267,7 +269,7 @@ def sample_fraction(df: DataFrame, fraction: float | None, seed: int = 42) -> Da
         raise ValueError(f"fraction must lie in [0, 1], got {fraction}")
     cols = df.columns
     seg = segment_by_rank(df, lambda s, n: [round_half_even(fraction * n)], seed, "sample")
-    return seg.where(F.col(_SEG) == 0).select(*cols)
+    return seg.where(F.col(_SEG) == 0).select(*map(quoted, cols))
 
 
 def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
@@ -277,7 +279,7 @@ def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
         raise ValueError(f"test_size must lie in [0, 1], got {test_size}")
     cols = df.columns
     seg = segment_by_rank(df, lambda s, n: [math.ceil(round(test_size * n, 9))], seed, "split")
-    return seg.select(*cols, (F.col(_SEG) == 0).alias(flag))
+    return seg.select(*map(quoted, cols), (F.col(_SEG) == 0).alias(flag))
 
 
 class TooFewRowsError(ValueError):
@@ -296,4 +298,4 @@ def stratified_folds(df: DataFrame, label: str, k: int = 3, seed: int = 42, fold
 
     seg = segment_by_rank(df, lambda s, n: [(i * n) // k for i in range(1, k)], seed, "folds", strata=label,
                           check_counts=enough)
-    return seg.select(*cols, F.col(_SEG).alias(fold))
+    return seg.select(*map(quoted, cols), F.col(_SEG).alias(fold))

@@ -19,7 +19,7 @@ from gradewell.operators.outliers import filter_outliers_grouped
 from gradewell.operators.preprocess import model_fences, preprocess, preprocess_funnel
 from gradewell.operators.sampling import sample_fraction
 from gradewell.session import work_path
-from gradewell.sources.parquet import count_files, resolve_uri, scan_directory, scan_partition_tree, sink_parquet
+from gradewell.sources.parquet import DEFAULT_REGION, count_files, locate, scan_directory, scan_partition_tree, sink_parquet
 from gradewell.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -70,9 +70,10 @@ def merge_clean(tree: DataFrame, file_column: str = "_file",
     return add_ratio(kept.drop(file_column), roles)
 
 
-def merge_job(spark: SparkSession, root: str, output_path: str, bucket: str | None = None) -> JobReport:
+def merge_job(spark: SparkSession, root: str, output_path: str, bucket: str | None = None,
+              region: str = DEFAULT_REGION) -> JobReport:
     """Find ``year*/country*/*.parquet`` under ``root``, clean each file, write one merged table."""
-    root = resolve_uri(root, bucket)
+    root = locate(spark, root, bucket, region)
     tree = scan_partition_tree(spark, root)
     files = count_files(spark, root)
     sink_parquet(merge_clean(tree), output_path)

@@ -112,27 +112,34 @@ def log_loss_report(spark: SparkSession, root: str, model_id: int = DEFAULT_MODE
 
 def model_comparison_report(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy and log loss of every catalogued model on the same rows, in one scan, ranked."""
-    nodes, catalog = read_table(spark, root, "tree_nodes"), read_table(spark, root, "model_catalog")
-    models = TreeEnsemble.all_from_tables(nodes, catalog)
-    rows = preprocessed_products(spark, root)
+    return compare_models(preprocessed_products(spark, root), stored_models(spark, root))
+
+
+def stored_models(spark: SparkSession, root: str) -> list[TreeEnsemble]:
+    return TreeEnsemble.all_from_tables(read_table(spark, root, "tree_nodes"), read_table(spark, root, "model_catalog"))
+
+
+def compare_models(rows: DataFrame, models: list[TreeEnsemble]) -> DataFrame:
+    """(model_id, name, rows, accuracy, log_loss, rank) of each model on the same rows. The most accurate comes first,
+    the lowest model_id on ties, one without an id last."""
     for m in models:
         rows = with_features(rows, m)
     label = F.col(LABEL)
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for m in models:
+    for i, m in enumerate(models):
         margins = margins_column(rows, m)
-        rows = rows.withColumn(f"_m{m.model_id}", margins)
-        mc = F.col(f"_m{m.model_id}")
-        aggs += [F.count_if(argmax_column(mc) == label).alias(f"c{m.model_id}"),
-                 F.avg(true_class_loss(softmax_column(mc), label)).alias(f"l{m.model_id}")]
+        rows = rows.withColumn(f"_m{i}", margins)
+        mc = F.col(f"_m{i}")
+        aggs += [F.count_if(argmax_column(mc) == label).alias(f"c{i}"),
+                 F.avg(true_class_loss(softmax_column(mc), label)).alias(f"l{i}")]
     stats = rows.agg(*aggs)
     entries = F.array(*[
         F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"), F.lit(m.name).alias("name"),
-                 F.col("rows"), (F.col(f"c{m.model_id}") / F.col("rows")).alias("accuracy"),
-                 F.col(f"l{m.model_id}").alias("log_loss"))
-        for m in models
+                 F.col("rows"), F.try_divide(f"c{i}", "rows").alias("accuracy"),
+                 F.col(f"l{i}").alias("log_loss"))
+        for i, m in enumerate(models)
     ])
-    order = Window.orderBy(F.col("accuracy").desc(), F.col("model_id").asc())
+    order = Window.orderBy(F.col("accuracy").desc(), F.col("model_id").asc_nulls_last())
     return stats.select(F.inline(entries)).withColumn("rank", F.row_number().over(order).cast("int"))
 
 

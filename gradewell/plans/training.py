@@ -8,15 +8,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewell.columns import LABEL
+from gradewell.columns import FEATURES, LABEL, MEASUREMENTS, ColumnRoles
 from gradewell.ml.boosting import BoostedTreesTrainer, BoostParams, Slot
 from gradewell.ml.scoring import predict
 from gradewell.ml.trees import NODE_COLUMNS, TreeEnsemble
 from gradewell.ml.tuning import bayesian_search, cross_validate, params_of
+from gradewell.operators.cleaning import feature_columns, numeric_columns
 from gradewell.operators.metrics import classification_report
+from gradewell.operators.preprocess import preprocess
 from gradewell.operators.sampling import stratified_folds, train_test_split
-from gradewell.plans.cleaning_reports import preprocessed_products
-from gradewell.plans.model_reports import DEFAULT_MODEL_ID, load_model
+from gradewell.plans.cleaning_reports import preprocessed_products, products
+from gradewell.plans.model_reports import DEFAULT_MODEL_ID, compare_models, importance_ranking, load_model, stored_models
 from gradewell.session import work_path
 
 log = logging.getLogger(__name__)
@@ -56,10 +58,10 @@ def save_with_catalog(spark: SparkSession, model: TreeEnsemble, path: str) -> No
 
 
 def _fit_and_report(spark, split: DataFrame, params: BoostParams, model_id: int, name: str,
-                    model_path: str | None) -> tuple[TreeEnsemble, DataFrame]:
+                    model_path: str | None, features=FEATURES) -> tuple[TreeEnsemble, DataFrame]:
     train = split.where(~F.col("is_test")).drop("is_test")
     test = split.where(F.col("is_test")).drop("is_test")
-    model = BoostedTreesTrainer().fit(train, params, model_id=model_id, name=name)
+    model = BoostedTreesTrainer(features, LABEL).fit(train, params, model_id=model_id, name=name)
     model.trained_at = datetime.now(timezone.utc)
     path = model_path or work_path(spark, f"model-{model_id}")
     save_with_catalog(spark, model, path)
@@ -76,6 +78,63 @@ def job_train(spark: SparkSession, root: str, params: BoostParams = BoostParams(
     return report
 
 
+def numeric_features(table: DataFrame, label: str = LABEL) -> list[str]:
+    """Every column but the label, in the table's order. One that isn't numeric is an error that names it."""
+    names = feature_columns(table, label)
+    numeric = set(numeric_columns(table))
+    for name in names:
+        if name not in numeric:
+            raise ValueError(f"feature '{name}' is not numeric")
+    return names
+
+
+def train_feature_table(spark: SparkSession, table: DataFrame, params: BoostParams = BoostParams(),
+                        model_path: str | None = None, model_id: int = 3) -> DataFrame:
+    """Train on any table with an encoded label, all other columns being features: (feature, importance) of the model.
+
+    Split, fit and report are those of ``job_train``. The model and its report on the held-out rows are saved.
+    """
+    features = numeric_features(table)
+    split = train_test_split(table, TEST_SIZE, SEED).cache()
+    model, _ = _fit_and_report(spark, split, params, model_id, "grade-feature-table", model_path, features)
+    split.unpersist()
+    return importance_ranking(model, spark).select("feature", "importance")
+
+
+def job_train_feature_table(spark: SparkSession, root: str, params: BoostParams = BoostParams(),
+                            model_path: str | None = None) -> DataFrame:
+    """``train_feature_table`` on the product export, with saturated fat and salt as further measurements."""
+    roles = ColumnRoles(measurements=(*MEASUREMENTS, "saturated_fat_100g", "salt_100g"))
+    return train_feature_table(spark, preprocess(products(spark, root), roles), params, model_path)
+
+
+def promote_model(rows: DataFrame, stored: list[TreeEnsemble], period: str = "year",
+                  params: BoostParams = BoostParams(), model_path: str | None = None) -> DataFrame:
+    """Compare a new model with ``stored`` ones on the newest period of ``rows``, which it doesn't learn from.
+
+    (model_id, name, rows, accuracy, log_loss, serve): one model is to serve. The challenger has no id yet and is
+    saved; without earlier rows there is none.
+    """
+    spark, rows = rows.sparkSession, rows.cache()
+    newest = rows.agg(F.max(period)).first()[0]
+    earlier, models = rows.where(F.col(period) < F.lit(newest)).drop(period), list(stored)
+    if not earlier.isEmpty():
+        challenger = BoostedTreesTrainer().fit(earlier, params, name="challenger")
+        challenger.trained_at = datetime.now(timezone.utc)
+        save_with_catalog(spark, challenger, model_path or work_path(spark, "challenger"))
+        challenger.model_id = None
+        models.append(challenger)
+    held_out = rows.where(F.col(period) == F.lit(newest)).drop(period)
+    return compare_models(held_out, models).withColumn("serve", F.col("rank") == 1).drop("rank")
+
+
+def job_promote_model(spark: SparkSession, root: str, params: BoostParams = BoostParams(),
+                      model_path: str | None = None) -> DataFrame:
+    """Which model should grade products: a new one or a stored one, judged on the newest year of the export."""
+    return promote_model(preprocessed_products(spark, root, ("year",)), stored_models(spark, root), "year", params,
+                         model_path)
+
+
 def boosting_loss_curve(spark: SparkSession, root: str, params: BoostParams = BoostParams()) -> DataFrame:
     """Train and held-out softmax loss after each round of a default fit on the train side."""
     split = split_table(spark, root).withColumn("_side", F.col("is_test").cast("int"))
