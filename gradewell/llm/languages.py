@@ -7,6 +7,7 @@ language is the one that most of its words are expected to be in.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -217,9 +218,10 @@ def train_tagger(documents: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageT
         for batch in batches:
             found = []
             for text, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = text.split()
+                # A text without spaces consists of pieces, so its stretches too come from all over it.
+                words = re.findall(r"\S{1,40}", text)
                 starts = np.linspace(0, max(0, len(words) - STRETCH_WORDS), STRETCHES).astype(int)
-                found += [(name, " ".join(words[a:a + STRETCH_WORDS])[:40 * STRETCH_WORDS]) for a in np.unique(starts)]
+                found += [(name, " ".join(words[a:a + STRETCH_WORDS])) for a in np.unique(starts)]
             yield pa.RecordBatch.from_pylist([{"lang": a, "words": b} for a, b in found], pa.schema(
                 [("lang", pa.string()), ("words", pa.string())]))
 

@@ -25,6 +25,9 @@ SITE_RULES = {
 }
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.7
+#: Parent domains and path segments of a URL that rules are mined from. Every subset of them can be a rule.
+DOMAINS = 3
+SEGMENTS = 4
 
 
 def url_host(url: Column) -> Column:
@@ -48,16 +51,17 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def url_parts(host: Column, path: Column) -> Column:
-    """The parts that rules are mined from: the host, each of its parent domains, and path segments by depth.
+    """The parts that rules are mined from: the host, its last parent domains, and the first path segments by depth.
 
     Segments of digits only, which name single pages, are left out.
     """
     labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.concat(
+    whole_and_last = F.filter(F.sequence(F.lit(1), F.size(labels)), lambda i: (i == 1) | (i > F.size(labels) - DOMAINS))
+    domains = F.transform(whole_and_last, lambda i: F.concat(
         F.lit("host "), F.array_join(F.slice(labels, i, F.size(labels)), ".")))
     segments = F.transform(F.split(path, "/"), lambda s, i: F.concat_ws(" ", F.lit("path"), i, s))
     named = F.filter(segments, lambda s: ~s.rlike(r"^path \d+ (\d+(\.\w+)?)?$"))
-    return F.array_sort(F.array_distinct(F.concat(domains, named)))
+    return F.array_sort(F.array_distinct(F.concat(domains, F.slice(named, 1, SEGMENTS))))
 
 
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:

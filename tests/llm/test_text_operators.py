@@ -194,3 +194,21 @@ def test_many_equal_rows_are_packed_in_several_shards(spark):
     got = packing.pack_texts(frame, F.octet_length("text"), (4, 8), shard_texts=10).toPandas()
     assert len(got) == 80 and got["length"].sum() == 120
     assert (got["sequence_id"] // 2**32)[got["doc_id"] == 1].nunique() > 3
+
+
+def test_deep_urls_are_judged_in_time(spark):
+    """URLs that share twenty path segments and twenty host labels have few parts to mine rules from."""
+    deep = ".".join(f"h{i}" for i in range(20)) + ".com/{}/" + "/".join(f"s{i}" for i in range(20))
+    urls = [f"http://{deep.format(p)}/{i}" for i in range(30) for p in ("bad", "good")]
+    urls += [u.replace(".com", ".net") for u in urls[:2]]
+    frame = spark.createDataFrame(enumerate(urls), "page_id long, url string")
+    got = url_rules.judge_urls(frame, {"com/bad/": "block", "com/good/": "allow"}, 0.05, 0.9)
+    assert [r.verdict for r in got.where("rule is null").orderBy("page_id").collect()] == ["block", "allow"]
+
+
+def test_unspaced_texts_are_learned_from_all_over(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(languages, "fit_tagger", learned.extend)
+    text = "a" * 3000 + "b" * 3000 + "c" * 3000
+    languages.train_tagger(spark.createDataFrame([(1, text, "xx")], TEXTS + ", lang string"))
+    assert {c for _, words in learned for c in words} == {*"abc "} and len(learned) == languages.STRETCHES
