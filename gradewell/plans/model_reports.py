@@ -102,6 +102,12 @@ def confusion_matrix_report(spark: SparkSession, root: str, model_id: int = DEFA
     return confusion_counts(_scored(spark, root, model_id))
 
 
+def grade_confusion_by_country_report(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Per country: rows per (true class, predicted class) pair that occurs, and their share of the true class."""
+    counts = confusion_counts(_scored(spark, root, model_id, keys=("country",)), by=["country"])
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("country", "label")))
+
+
 def log_loss_report(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Mean negative log-probability of the true class."""
     proba = predict_proba_report(spark, root, model_id)
@@ -279,7 +285,7 @@ WITH s AS ({SCORED_PREPROCESSED_SQL})
 SELECT {S.MEASURE_LIST}, nutrition_grade_fr, fat_carb_ratio, CAST(prediction AS BIGINT) AS prediction FROM s
 """
 
-ACCURACY_BY_COUNTRY_SQL = f"""
+SCORED_BY_COUNTRY_SQL = f"""
 WITH pc AS (
   WITH complete AS (SELECT country, {S.MEASURE_LIST}, nutrition_grade_fr FROM food_products WHERE {S.COMPLETE_MODEL}),
   f AS (SELECT {S.fence_columns()} FROM complete),
@@ -287,10 +293,21 @@ WITH pc AS (
   SELECT country, {S.MEASURE_LIST}, CAST({S.GRADE_CODE} AS BIGINT) AS nutrition_grade_fr, {S.RATIO} AS fat_carb_ratio
   FROM kept WHERE {S.GRADE_CODE} >= 0),
 s AS ({scored_sql("SELECT * FROM pc")})
+SELECT * FROM s
+"""
+
+ACCURACY_BY_COUNTRY_SQL = f"""
+WITH s AS ({SCORED_BY_COUNTRY_SQL})
 SELECT country, count(*) AS rows, count(*) FILTER (WHERE prediction = nutrition_grade_fr) AS correct,
        count(*) FILTER (WHERE prediction = nutrition_grade_fr) / count(*) AS accuracy FROM s GROUP BY country
 """
 
+GRADE_CONFUSION_BY_COUNTRY_SQL = f"""
+WITH c AS (SELECT country, nutrition_grade_fr AS label, CAST(prediction AS BIGINT) AS prediction, count(*) AS rows
+           FROM ({SCORED_BY_COUNTRY_SQL}) GROUP BY ALL)
+SELECT *, rows / sum(rows) OVER (PARTITION BY country, label) AS share FROM c
+"""
+
 PREDICTION_MIX_BY_COUNTRY_SQL = f"""
 WITH s AS ({scored_sql(f"SELECT country, {S.MEASURE_LIST}, {S.RATIO} AS fat_carb_ratio FROM food_products")}),
 c AS (SELECT country, prediction, count(*) AS rows FROM s GROUP BY ALL)
