@@ -19,11 +19,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradewell.llm.common import (SubstringHash, byte_values, is_repeated, join_sized, mixed, repeated_hashes,
-                                  text_slices, written)
+from gradewell.llm.common import SubstringHash, byte_values, join_sized, mixed, text_slices, written
 from gradewell.llm.components import connected_components
 from gradewell.sources.tables import read_table
 
@@ -39,7 +38,9 @@ _COUNT_ELEMENTS = 4 << 20
 _SKETCH_BINS = 128
 #: Sketches rule out a similar pair with a chance of at most e to the minus this.
 _SKETCH_CERTAINTY = 28
-_PARITY_LONGS = 4
+_PARITY_LONGS = 16
+#: How many orders choose the set that a list's others are first compared with.
+_PIVOT_ORDERS = 4
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -153,15 +154,16 @@ def _sketch(s: np.ndarray) -> bytes:
 
 
 def _parities(s: np.ndarray) -> np.ndarray:
-    """One bit for each of 256 ranges of hashes: whether an odd number of the set's lies there."""
-    odd = np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=64 * _PARITY_LONGS) & 1
+    """One bit for each of 1024 ranges of hashes: whether an odd number of the set's lies there."""
+    odd = np.bincount((s >> np.uint64(54)).astype(np.int64), minlength=64 * _PARITY_LONGS) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 def _index(texts: DataFrame, width: int, similarity: int) -> DataFrame:
     """Per text its set's size, name, sketch and parities, and the keys under which similar sets meet.
 
-    The first ``subsets`` keys stand for subsets; the others are shingles, the least frequent first.
+    The first ``subsets`` keys stand for subsets; the others are shingles, the least frequent first. Of equal sets
+    in a task only one has keys.
     """
     values, counts, list_length = _frequent(texts, width)
     boundary = choose_boundary(list_length, similarity)
@@ -184,14 +186,17 @@ def _index(texts: DataFrame, width: int, similarity: int) -> DataFrame:
         return subsets, np.array(found, np.uint64).view(np.int64)
 
     def index(batches):
+        seen = set()
         for batch in batches:
             n, names, sketches, parities, lists = [], [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 n.append(len(s))
-                names.append(_name(s))
+                name = _name(s)
+                names.append(name)
                 sketches.append(_sketch(s))
                 parities.append(_parities(s))
-                lists.append(keys(s) if len(s) else (0, s.view(np.int64)))
+                lists.append((0, s[:0].view(np.int64)) if name is None or name in seen else keys(s))
+                seen.add(name)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(names, pa.int64()),
                  pa.array(sketches, pa.binary()), pa.array(parities, pa.list_(pa.int64())),
@@ -205,46 +210,41 @@ def _index(texts: DataFrame, width: int, similarity: int) -> DataFrame:
 
 
 def _shared_postings(index: DataFrame) -> DataFrame:
-    """``(node, key, before, rest)`` for keys of several texts; a few others may be among them.
+    """``(node, key, before, pivot)`` for keys of several sets.
 
-    ``before`` counts the set's shared keys ahead of this one, ``rest`` its shingles from this one on.
+    ``before`` counts the set's shingles ahead of the key; a subset has no place in the order, so it counts as the
+    first. ``pivot`` is the set with which the others of the key are compared first.
     """
-    marked = index.sparkSession.sparkContext.broadcast(repeated_hashes(
-        index.select(F.explode("keys").alias("hash"), F.lit(1).alias("n"))))
+    keys = index.select("node", "subsets", F.posexplode("keys").alias("place", "key")).select(
+        "key", "node", F.greatest(F.col("place") - F.col("subsets"), F.lit(0)).alias("before")).repartition("key")
+    of_key = Window.partitionBy("key")
+    order = F.xxhash64(F.pmod("key", F.lit(_PIVOT_ORDERS)), "node")
+    return keys.select("*", F.min("node").over(of_key).alias("least"), F.max("node").over(of_key).alias("most"),
+                       F.min(F.struct(order, "node")).over(of_key).getField("node").alias("pivot")).where(
+        "least < most").select("key", "node", "before", "pivot").dropDuplicates(["key", "node"])
 
-    def shared(batches):
-        for batch in batches:
-            node, size, subsets, length = (c.to_numpy(zero_copy_only=False) for c in (
-                *batch.columns[:3], batch.column(3).value_lengths()))
-            keys = batch.column(3).flatten().to_numpy()
-            chosen = is_repeated(marked.value, keys)
-            row, at = np.repeat(np.arange(len(node)), length), np.arange(len(keys))
-            # A subset has no place in the order, so it counts as the set's first shingle.
-            first = (np.cumsum(length) - length + subsets)[row]
-            at = np.maximum(at, first)
-            seen = np.append(0, np.cumsum(chosen))
-            columns = node[row], keys, seen[at] - seen[first], size[row] - (at - first)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c[chosen], t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-                ["node", "key", "before", "rest"])
 
-    return index.where("node is not null").select("node", "n_shingles", "subsets", "keys").mapInArrow(
-        shared, "node long, key long, before int, rest int")
+def _near(x: str, y: str, similarity: int):
+    """Whether the sizes and parities of two sets leave room for their similarity.
+
+    Each range of hashes with unlike parities holds a shingle that only one of them has.
+    """
+    n, m = F.col(f"n_shingles_{x}"), F.col(f"n_shingles_{y}")
+    unlike = sum(F.bit_count(F.col(f"parities_{x}")[i].bitwiseXOR(F.col(f"parities_{y}")[i]))
+                 for i in range(_PARITY_LONGS))
+    return (100 * F.least(n, m) >= similarity * F.greatest(n, m)) & (
+        (100 + similarity) * unlike <= (100 - similarity) * (n + m))
 
 
 def _may_link(similarity: int):
     """Whether two sets ``x`` and ``y`` that share a key can be similar.
 
-    Both sets are in the same order. Of what stands before the key they have at most the shared keys in common,
-    and from the key on at most the shorter rest. Each range of hashes with unlike parities holds a shingle that
-    only one of them has.
+    Both sets are in the same order, so they have at most the shorter part before the key and the shorter rest in
+    common.
     """
-    x, y = F.col("n_shingles_x"), F.col("n_shingles_y")
-    common = F.least("before_x", "before_y") + F.least("rest_x", "rest_y")
-    unlike = sum(F.bit_count(F.col("parities_x")[i].bitwiseXOR(F.col("parities_y")[i])) for i in range(_PARITY_LONGS))
-    return (100 * F.least(x, y) >= similarity * F.greatest(x, y)) & (
-        (100 + similarity) * common >= similarity * (x + y)) & (
-        (100 + similarity) * unlike <= (100 - similarity) * (x + y))
+    common = F.least("before_x", "before_y") + F.least(*(F.col(f"n_shingles_{s}") - F.col(f"before_{s}") for s in "xy"))
+    return ((100 + similarity) * common >= similarity * (F.col("n_shingles_x") + F.col("n_shingles_y"))) & _near(
+        "x", "y", similarity)
 
 
 def _alike(similarity: int):
@@ -266,11 +266,10 @@ def _alike(similarity: int):
 
 def _linked(texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, similarity: int) -> DataFrame:
     """Those pairs of set names ``(a, b)`` whose sets are similar: sketches sort out most, sets decide."""
-    side = {x: sets.select(*(F.col(c).alias(f"{c}_{x}") for c in ("node", "n_shingles", "sketch", "doc_id")))
-            for x in "ab"}
+    columns = "node", "n_shingles", "sketch", "parities", "doc_id"
+    side = {x: sets.select(*(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab"}
     near = pairs.join(side["a"], F.col("a") == F.col("node_a")).join(side["b"], F.col("b") == F.col("node_b"))
-    near = near.where(100 * F.least("n_shingles_a", "n_shingles_b") >= similarity * F.greatest(
-        "n_shingles_a", "n_shingles_b")).where(_alike(similarity)(
+    near = near.where(_near("a", "b", similarity)).where(_alike(similarity)(
             "sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b")))
     near = written(near.select("a", "b", "n_shingles_a", "n_shingles_b", "doc_id_a", "doc_id_b"), "near-pairs")
     wanted = written(near.select(F.explode(F.array(
@@ -288,7 +287,7 @@ def _linked(texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, sim
 
     whole = join_sized(texts, wanted, "doc_id", "inner", 48).select("node", "text").mapInArrow(
         elements, "node long, elements array<long>")
-    whole = written(whole.dropDuplicates(["node", "elements"]), "compared-sets")
+    whole = written(whole, "compared-sets").dropDuplicates(["node"])
     both = near.join(whole.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a").join(
         whole.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
     both = both.withColumn("shared", F.size(F.array_intersect("x", "y")))
@@ -319,25 +318,21 @@ def _grouped(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: int =
                  F.coalesce("doc_id", F.lit(2**63 - 1))).alias("s"),
         F.count("*").alias("copies")).select("node", "s.*", "copies"), "shingle-sets")
 
-    postings = written(_shared_postings(index).distinct(), "shared-postings")
-    lists = written(postings.groupBy("key").agg(
-        F.min("node").alias("least"), F.max("node").alias("most"),
-        F.min_by("node", F.xxhash64("key", "node")).alias("pivot")).where("least < most").select("key", "pivot"),
-        "lists")
-    postings = written(join_sized(postings, lists, "key", "inner", 48), "postings")
+    postings = written(_shared_postings(index), "postings")
     pairs = postings.where("node <> pivot").select(
         F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
     links = _linked(texts, sets, pairs, width, similarity)
 
     group = written(connected_components(links), "groups")
-    postings = postings.join(group.withColumnRenamed("id", "node"), "node", "left").select(
-        "key", "node", "before", "rest", F.coalesce("root", "node").alias("root"))
+    # What a list's pivot links with is settled, so only the others are left to compare.
+    postings = postings.where("node <> pivot").join(group.withColumnRenamed("id", "node"), "node", "left").select(
+        "key", "node", "before", F.coalesce("root", "node").alias("root"))
     mixed_lists = postings.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where(
         "least < most").select("key")
     rest = written(postings.join(mixed_lists, "key").join(
         sets.select("node", "n_shingles", "parities"), "node"), "open-lists")
     x, y = (rest.select("key", *(F.col(c).alias(f"{c}_{s}") for c in (
-        "node", "root", "n_shingles", "parities", "before", "rest"))) for s in "xy")
+        "node", "root", "n_shingles", "parities", "before"))) for s in "xy")
     pairs = x.join(y, "key").where("node_x < node_y and root_x <> root_y").where(_may_link(similarity))
     pairs = pairs.select(F.col("node_x").alias("a"), F.col("node_y").alias("b")).distinct()
     links = links.union(_linked(texts, sets, pairs, width, similarity))
