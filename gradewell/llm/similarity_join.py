@@ -239,10 +239,10 @@ def _near(x: str, y: str, similarity: int):
 def _may_link(similarity: int):
     """Whether two sets ``x`` and ``y`` that share a key can be similar.
 
-    Both sets are in the same order, so they have at most the shorter part before the key and the shorter rest in
-    common.
+    Both sets are in the same order. Of what stands before the key they have at most the shared keys in common,
+    and from the key on at most the shorter rest.
     """
-    common = F.least("before_x", "before_y") + F.least(*(F.col(f"n_shingles_{s}") - F.col(f"before_{s}") for s in "xy"))
+    common = F.least("ahead_x", "ahead_y") + F.least(*(F.col(f"n_shingles_{s}") - F.col(f"before_{s}") for s in "xy"))
     return ((100 + similarity) * common >= similarity * (F.col("n_shingles_x") + F.col("n_shingles_y"))) & _near(
         "x", "y", similarity)
 
@@ -325,14 +325,16 @@ def _grouped(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: int =
 
     group = written(connected_components(links), "groups")
     # What a list's pivot links with is settled, so only the others are left to compare.
-    postings = postings.where("node <> pivot").join(group.withColumnRenamed("id", "node"), "node", "left").select(
-        "key", "node", "before", F.coalesce("root", "node").alias("root"))
+    shared_ahead = F.rank().over(Window.partitionBy("node").orderBy("before")) - 1
+    postings = postings.withColumn("ahead", F.least("before", shared_ahead)).where("node <> pivot")
+    postings = postings.join(group.withColumnRenamed("id", "node"), "node", "left").select(
+        "key", "node", "before", "ahead", F.coalesce("root", "node").alias("root"))
     mixed_lists = postings.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where(
         "least < most").select("key")
     rest = written(postings.join(mixed_lists, "key").join(
         sets.select("node", "n_shingles", "parities"), "node"), "open-lists")
     x, y = (rest.select("key", *(F.col(c).alias(f"{c}_{s}") for c in (
-        "node", "root", "n_shingles", "parities", "before"))) for s in "xy")
+        "node", "root", "n_shingles", "parities", "before", "ahead"))) for s in "xy")
     pairs = x.join(y, "key").where("node_x < node_y and root_x <> root_y").where(_may_link(similarity))
     pairs = pairs.select(F.col("node_x").alias("a"), F.col("node_y").alias("b")).distinct()
     links = links.union(_linked(texts, sets, pairs, width, similarity))
