@@ -4,19 +4,20 @@ Second-order boosting with a softmax loss: every round grows one tree per class.
 Rows never leave the executors:
 
 1. Each feature is cut into at most ``max_bins`` bins at exact quantiles of all
-   training rows, plus a bin for missing values, and the binned table is
-   checkpointed together with a per-row margin vector.
+   training rows, plus a bin for missing values. The binned rows are checkpointed in
+   blocks of ``BLOCK_ROWS``, each an array per column, together with their margins.
 2. For each tree level one job builds gradient/Hessian histograms: every task
-   routes its rows through the trees grown so far (NumPy on Arrow batches), adds
-   up its batches and emits partial sums per (tree, node, feature, bin). Spark
-   adds those up as integers, so the result never depends on partitioning or
-   arrival order.
+   routes its rows through the trees grown so far (NumPy on whole blocks) and emits
+   partial sums per (tree, node, feature, bin). Spark adds those up as integers, so
+   the result never depends on partitioning or arrival order. Of two sibling nodes only
+   the one with fewer rows is summed; the other is what remains of their parent.
 3. The best split of a node maximises the gain
    ``G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) - G^2/(H+lambda)``, with missing values
    sent either way. One function searches it: on the driver while the summed
    histogram is small, which depends on the model's shape only, else per node in Spark.
-4. After a round, one narrow job adds the new leaves to every row's margins and
-   checkpoints the table, which cuts the lineage and survives executor loss.
+4. The next round's first pass adds the new leaves to every row's margins and caches
+   them. Every ``fold_every`` rounds the table is checkpointed, which cuts the lineage
+   and survives executor loss.
 
 Several independent models ("slots") can grow in the same passes: cross-validation
 folds, or search trials, each with its own parameters and held-out fold.
@@ -31,9 +32,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gradewell.columns import FEATURES, LABEL
 from gradewell.functions.features import null_if_nan, quoted
@@ -44,23 +45,21 @@ from gradewell.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
-HIST_SCHEMA = T.StructType([
-    T.StructField("sc", T.IntegerType()), T.StructField("node", T.LongType()),
-    T.StructField("feature", T.IntegerType()), T.StructField("bin", T.IntegerType()),
-    T.StructField("g_hi", T.LongType()), T.StructField("g_lo", T.LongType()),
-    T.StructField("h_hi", T.LongType()), T.StructField("h_lo", T.LongType()),
-])
+HIST_SCHEMA = "cell long, rows long, g_hi long, g_lo long, h_hi long, h_lo long"
+BLOCK_SCHEMA = "bins binary, label binary, fold binary, row_key binary, margins binary"
+# Rows of a block: few enough for a processor's cache, and for exact sums of fixed-point numbers as doubles.
+BLOCK_ROWS = 1 << 15
 # Gradients and Hessians are summed as integers in units of 2^-32: integer sums do
 # not depend on the order rows are added in, so neither does the model. Each
 # partial sum travels as a high part and a 16-bit low part, so that Spark adds
 # plain longs without overflow even for trillions of rows in one bin.
 FIXED_POINT = float(1 << 32)
 SPLIT_BITS = kernels.SPLIT_BITS
-# Histogram rows that a task holds before it adds up equal cells, and emits them if they are still many.
+SUMS = ["rows", "g_hi", "g_lo", "h_hi", "h_lo"]
+# A larger histogram isn't held as a whole by a task, which then emits the cells it has met whenever they are this many.
 HELD_CELLS = 4_000_000
-SPLIT_SCHEMA = ("sc int, node long, feature int, bin int, G double, H double, gain double, default_left boolean, "
-                "GL double, HL double")
-LOSS_SCHEMA = "slot int, held_out boolean, loss double, rows bigint"
+SPLIT_SCHEMA = ("node long, feature long, bin long, G double, H double, gain double, default_left boolean, "
+                "GL double, HL double, left_rows long, rows long")
 # Largest histogram (trees x nodes x features x bins) searched for splits on the
 # driver; the bound depends on the model shape only, never on the number of rows.
 MAX_COLLECTED_CELLS = 2_000_000
@@ -116,8 +115,9 @@ def _session_conf(spark, settings: dict):
                 spark.conf.set(k, v)
 
 
-def _has_nodes_at(t: "_Tree", level: int) -> bool:
-    return bool(t.exists[(1 << level) - 1:(1 << (level + 1)) - 1].any())
+def _nodes_at(t: "_Tree", level: int) -> np.ndarray:
+    first = (1 << level) - 1
+    return first + np.flatnonzero(t.exists[first:2 * first + 1])
 
 
 def _heap_size(depth: int) -> int:
@@ -137,6 +137,7 @@ class _Tree:
         self.exists = np.zeros(size, dtype=bool)
         self.gain = np.full(size, np.nan)
         self.cover = np.zeros(size, dtype=np.float64)
+        self.rows = np.zeros(size, dtype=np.int64)
         self.threshold = np.full(size, np.nan)
         self.exists[0] = True
 
@@ -145,6 +146,18 @@ class _Tree:
                 "leaf": self.leaf}
 
 
+@dataclass
+class _Sums:
+    """The nodes of one tree whose histograms a pass adds up; ``first`` is the place of the first one."""
+
+    slot: int
+    class_id: int
+    tree: dict
+    features: np.ndarray
+    nodes: np.ndarray
+    first: int
+
+
 class BoostedTreesTrainer:
     """Fits softmax boosted trees on a DataFrame holding the features and an integer label."""
 
@@ -180,9 +193,8 @@ class BoostedTreesTrainer:
         cuts = [self._cut_points(df if h is None or not fold_column else
                                  df.where(~F.col(fold_column).eqNullSafe(F.lit(h)))) for h in folds]
         self._cut_set = [folds.index(s.holdout) for s in slots]
-        table = self._binned_table(df, fold_column, cuts, missing_bin, S * K)
+        table = self._binned_table(df, fold_column, cuts, missing_bin, slots)
         trees: list[list[list[_Tree]]] = [[] for _ in range(S)]  # slot -> round -> class
-        pending: dict[int, list[list[dict]]] = {s: [] for s in range(S)}  # rounds not yet in _m
         history = []
         max_rounds = max(s.params.n_estimators for s in slots)
         for r in range(max_rounds):
@@ -190,31 +202,30 @@ class BoostedTreesTrainer:
             round_trees = {s: [_Tree(slots[s].params.max_depth) for _ in range(K)] for s in active}
             masks = {s: self._column_masks(slots[s].params, r, F_) for s in active}
             depth = max(slots[s].params.max_depth for s in active)
+            former, summed = table, {}
+            if r:
+                table = self._add_round(table, {s: t[-1] for s, t in enumerate(trees) if len(t) == r}, K,
+                                        r % self.fold_every == 0)
             for level in range(depth):
                 growing = [s for s in active if level < slots[s].params.max_depth
-                           and any(_has_nodes_at(t, level) for t in round_trees[s])]
+                           and any(len(_nodes_at(t, level)) for t in round_trees[s])]
                 if not growing:
                     break
-                want_loss = track_loss and level == 0 and r > 0
-                winners, losses = self._level_pass(table, slots, growing, round_trees, masks, level, r,
-                                                   missing_bin, K, F_, pending, want_loss)
-                self._apply_winners(winners, slots, round_trees, level, cuts, K)
-                for slot_no, held_out, loss, rows in losses:
-                    history.append({"slot": slot_no, "round": r, "held_out": held_out,
-                                    "loss": loss, "rows": rows})
+                losses, summed = self._level_pass(table, slots, growing, round_trees, masks, level, r, cuts,
+                                                  track_loss and level == 0 and r > 0, summed)
+                history.extend(losses)
+                if former is not table:
+                    former.unpersist()  # this round's table is cached by now
+                    former = table
             for s in active:
                 for t in round_trees[s]:
                     self._close_leaves(t)
                 trees[s].append(round_trees[s])
-                pending[s].append([t.arrays() for t in round_trees[s]])
-            if (r + 1) % self.fold_every == 0 or r == max_rounds - 1:
-                table = self._add_rounds(table, slots, pending, missing_bin, K)
-                pending = {s: [] for s in range(S)}
             log.info("round %d done", r + 1)
         if track_loss:
-            for row in self._losses(table, slots, K).collect():
-                history.append({"slot": row["slot"], "round": max_rounds, "held_out": row["held_out"],
-                                "loss": row["loss"], "rows": row["rows"]})
+            last = self._add_round(table, {s: t[-1] for s, t in enumerate(trees) if len(t) == max_rounds}, K, False)
+            history.extend(self._losses(self._sums(last, slots, [], max_rounds, True), max_rounds))
+            last.unpersist()
         table.unpersist()
         models = []
         for s, slot in enumerate(slots):
@@ -237,33 +248,58 @@ class BoostedTreesTrainer:
         cuts = {r["feature"]: r["quantiles"] for r in found.collect()}
         return [np.unique(np.array(cuts.get(p, []), dtype=np.float64)) for p in plain]
 
-    def _binned_table(self, df: DataFrame, fold_column, cuts, missing_bin: int, width: int) -> DataFrame:
+    def _binned_table(self, df: DataFrame, fold_column, cuts, missing_bin: int, slots: list[Slot]) -> DataFrame:
+        nf, width = len(self.features), len(slots) * self.num_class
         feats = [quoted(f).cast("double").alias(f"_x{i}") for i, f in enumerate(self.features)]
-        key = F.xxhash64(*[quoted(f) for f in self.features], quoted(self.label)).alias("_rk")
-        fold = (F.col(fold_column).cast("int") if fold_column else F.lit(-1)).alias("_fold")
-        src = df.select(*feats, quoted(self.label).cast("int").alias("_y"), fold, key)
-        nf = len(self.features)
-        schema = ", ".join([f"_b{c}_{i} int" for c in range(len(cuts)) for i in range(nf)] + ["_y int", "_fold int", "_rk bigint", "_m binary"])
-        zero = np.zeros(width, dtype=np.float64).tobytes()
-
-        def binner(batches):
-            for pdf in batches:
-                x = np.column_stack([pdf[f"_x{i}"].to_numpy(dtype=np.float64, na_value=np.nan)
-                                     for i in range(nf)])
-                b = [kernels.bin_values(x, c, missing_bin) for c in cuts]
-                out = pd.DataFrame({f"_b{c}_{i}": b[c][:, i] for c in range(len(cuts)) for i in range(nf)})
-                out["_y"] = pdf["_y"].to_numpy()
-                out["_fold"] = pdf["_fold"].to_numpy()
-                out["_rk"] = pdf["_rk"].to_numpy()
-                out["_m"] = [zero] * len(pdf)
-                yield out
-
-        binned = src.mapInPandas(binner, schema)
+        columns = {"_y": quoted(self.label).cast("int")}
+        if fold_column:
+            columns["_fold"] = F.col(fold_column).cast("int")
+        if any(s.params.subsample < 1 for s in slots):
+            columns["_rk"] = F.xxhash64(*[quoted(f) for f in self.features], quoted(self.label))
+        rows = df.select(*feats, *[c.alias(name) for name, c in columns.items()])
         cores = df.sparkSession.sparkContext.defaultParallelism
-        if binned.rdd.getNumPartitions() < cores:
-            # Small inputs arrive in few splits; spread them so every level pass uses all cores.
-            binned = binned.repartition(cores)
-        return binned.checkpoint(eager=True).cache()
+        # Each core gets an even share of the rows, as every level pass waits for its longest task.
+        few = rows.rdd.getNumPartitions() < cores
+        if few:
+            rows = rows.repartition(cores)
+        block_rows, given = BLOCK_ROWS, set(columns)
+
+        def block(held):
+            table = pa.Table.from_batches(held)
+            x = np.stack([table.column(i).to_numpy().astype(np.float64) for i in range(nf)])
+            bins = np.concatenate([kernels.bin_values(x, c, missing_bin) for c in cuts])
+
+            def whole(name, dtype):
+                if name not in given:
+                    return b""
+                return table.column(name).combine_chunks().fill_null(-1).to_numpy().astype(dtype).tobytes()
+
+            cells = (bins.tobytes(), whole("_y", np.int32), whole("_fold", np.int32), whole("_rk", np.int64),
+                     np.zeros((width, len(table))).tobytes())
+            return pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in cells],
+                                              ["bins", "label", "fold", "row_key", "margins"])
+
+        def blocks(batches):
+            held, n = [], 0
+            for batch in batches:
+                while batch.num_rows:
+                    part = batch.slice(0, block_rows - n)
+                    batch = batch.slice(part.num_rows)
+                    held.append(part)
+                    n += part.num_rows
+                    if n == block_rows:
+                        yield block(held)
+                        held, n = [], 0
+            if n:
+                yield block(held)
+
+        # A checkpoint computes its table twice, unless it is cached.
+        binned = rows.mapInArrow(blocks, BLOCK_SCHEMA)
+        binned = (binned if few else binned.repartition(cores)).cache()
+        table = binned.checkpoint(eager=True).cache()
+        table.count()
+        binned.unpersist()
+        return table
 
     def _column_masks(self, params: BoostParams, round_no: int, nf: int) -> list[np.ndarray]:
         """Features each class tree of this round may split on (colsample_bytree)."""
@@ -279,151 +315,158 @@ class BoostedTreesTrainer:
 
     # ------------------------------------------------------------ one level
 
-    def _level_pass(self, table, slots, growing, round_trees, masks, level, round_no,
-                    missing_bin, K, nf, pending, want_loss):
-        spec = {
-            s: {"holdout": -10**9 if slots[s].holdout is None else int(slots[s].holdout),
-                "subsample": float(slots[s].params.subsample), "seed": int(slots[s].params.seed),
-                "trees": [t.arrays() for t in round_trees[s]], "masks": masks[s]}
-            for s in growing
-        }
-        holdouts = [-10**9 if sl.holdout is None else int(sl.holdout) for sl in slots]
-        width = len(slots) * K
-        nbins = missing_bin + 1
-        late = {s: rounds for s, rounds in pending.items() if rounds}
-        fixed = FIXED_POINT
-
-        cells_of_tree = (1 << level) * nf * nbins
-        cut_set = self._cut_set
-
-        def added(held):
-            keys, g, h = (np.concatenate(x) for x in zip(*held))
-            g, h, keys = kernels.exact_sums(keys, g, h)
-            return [(keys, g, h)]
-
-        def frame(held):
-            (keys, g, h), = held
-            cell = keys % cells_of_tree
-            return kernels.split_frame(
-                (keys // cells_of_tree).astype(np.int32), cell // (nf * nbins) + (1 << level) - 1,
-                ((cell // nbins) % nf).astype(np.int32), (cell % nbins).astype(np.int32), g, h)
+    def _level_pass(self, table, slots, growing, round_trees, masks, level, round_no, cuts, want_loss, parents):
+        """Split the nodes of a level. Returns the losses asked for, and each tree's nodes and histograms if held here.
+
+        ``parents`` is what the level above returned.
+        """
+        K, nf, nbins = self.num_class, len(self.features), self.max_bins + 1
+        collected = len(growing) * K * (1 << level) * nf * nbins <= self.max_collected_cells
+        wanted, first = [], 0
+        for s in growing:
+            for k, t in enumerate(round_trees[s]):
+                nodes = _nodes_at(t, level)
+                if collected and (s, k) in parents:
+                    left = nodes[::2]  # nodes come in pairs
+                    nodes = np.where(t.rows[left] <= t.rows[left + 1], left, left + 1)
+                if len(nodes):
+                    wanted.append(_Sums(s, k, t.arrays(), masks[s][k], nodes, first))
+                    first += len(nodes)
+        sums = self._sums(table, slots, wanted, round_no, want_loss)
+        if not collected:
+            params = [slots[w.slot].params for w in wanted for _ in w.nodes]
+
+            def search(node):
+                hist = _dense(node, 1, nf, nbins, int(node["node"].iloc[0]))
+                p = params[int(node["node"].iloc[0])]
+                return best_splits(hist, p).assign(node=node["node"].iloc[0])
+
+            winners = sums.where("cell >= 0").withColumn("node", F.expr(f"cell div {nf * nbins}")).groupBy(
+                "node").applyInPandas(search, SPLIT_SCHEMA).toArrow().to_pandas()
+            places = [(w.slot, w.class_id, node) for w in wanted for node in w.nodes]
+            for w in winners.to_dict("records"):
+                s, k, node = places[w["node"]]
+                self._apply_winner(w, slots[s].params, round_trees[s][k], node, cuts[self._cut_set[s]])
+            return self._losses(sums.where("cell < 0"), round_no) if want_loss else [], {}
+        # A histogram of bounded shape: a fixed two-stage job gains nothing from adaptive re-planning, and its
+        # reduce side needs few partitions.
+        spark = table.sparkSession
+        parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, math.ceil(first * nf * nbins / 30_000)))
+        with _session_conf(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}):
+            found = sums.toArrow().to_pandas()
+        hist = _dense(found[found["cell"] >= 0], first, nf, nbins)
+        held = {}
+        for w in wanted:
+            t, own = round_trees[w.slot][w.class_id], hist[:, w.first:w.first + len(w.nodes)]
+            nodes = w.nodes
+            if (w.slot, w.class_id) in parents:
+                above, sums_above = parents[w.slot, w.class_id]
+                rest = sums_above[:, np.searchsorted(above, (nodes - 1) // 2)] - own
+                nodes = np.concatenate([nodes, nodes + np.where(nodes % 2, 1, -1)])
+                order = np.argsort(nodes)
+                nodes, own = nodes[order], np.concatenate([own, rest], axis=1)[:, order]
+            held[w.slot, w.class_id] = nodes, own
+            for node, winner in zip(nodes, best_splits(own, slots[w.slot].params).to_dict("records")):
+                self._apply_winner(winner, slots[w.slot].params, t, node, cuts[self._cut_set[w.slot]])
+        return self._losses(found[found["cell"] < 0], round_no) if want_loss else [], held
+
+    def _sums(self, table, slots, wanted: list[_Sums], round_no: int, want_loss: bool) -> DataFrame:
+        """Summed histogram cells: (place of the node * features + feature) * bins + bin.
+
+        With ``want_loss`` also the losses of a slot's trained and held-out rows, in cells below zero.
+        """
+        K, nf, nbins, missing_bin = self.num_class, len(self.features), self.max_bins + 1, self.max_bins
+        specs = [(sl.holdout, int(sl.params.seed), float(sl.params.subsample)) for sl in slots]
+        cut_set, fixed, most = self._cut_set, FIXED_POINT, HELD_CELLS
+        places = sum(len(w.nodes) for w in wanted)
+        dense = places * nf * nbins <= most
+        level = int(wanted[0].nodes[0] + 1).bit_length() - 1 if wanted else 0
+        used = sorted(range(len(slots)) if want_loss else {w.slot for w in wanted})
+        by_slot = {s: [(w.class_id, w.tree, w.features, w.nodes, w.first) for w in wanted if w.slot == s] for s in used}
 
         def histograms(batches):
-            held = []  # (cells, gradients, Hessians) of the batches so far
-            for pdf in batches:
-                n = len(pdf)
-                if n == 0:
-                    continue
-                bins = kernels.slot_bins(pdf, cut_set, nf)
-                y = pdf["_y"].to_numpy()
-                fold = pdf["_fold"].to_numpy()
-                margins = kernels.unpack_margins(pdf["_m"], n, width).reshape(n, -1, K)
-                for s, rounds in late.items():
-                    for ts in rounds:
-                        for k, t in enumerate(ts):
-                            margins[:, s, k] += kernels.leaf_values(bins[s], t, missing_bin)
-                parts = []
-                if want_loss:
-                    for s, h in enumerate(holdouts):
-                        pr = kernels.softmax_rows(margins[:, s, :])[np.arange(n), y]
-                        loss = -np.log(np.maximum(pr, 1e-15))
-                        out = fold == h
-                        parts.append(kernels.split_frame(
-                            np.array([s, s], dtype=np.int32), np.array([-1, -1], dtype=np.int64),
-                            np.array([-1, -1], dtype=np.int32), np.array([0, 1], dtype=np.int32),
-                            np.array([np.rint(loss[~out] * fixed).sum(), np.rint(loss[out] * fixed).sum()],
-                                     dtype=np.int64),
-                            np.array([(~out).sum(), out.sum()], dtype=np.int64)))
-                for s, sp in spec.items():
-                    w = (fold != sp["holdout"]) & kernels.in_subsample(
-                        pdf["_rk"].to_numpy(), sp["seed"], round_no, sp["subsample"])
-                    if not w.any():
-                        continue
-                    p = kernels.softmax_rows(margins[:, s, :])
-                    for k in range(K):
-                        node, alive = kernels.route(bins[s], sp["trees"][k], level, missing_bin)
-                        sel = w & alive
-                        if not sel.any():
-                            continue
-                        pk = p[sel, k]
-                        g = pk - (y[sel] == k)
-                        h = np.maximum(2.0 * pk * (1.0 - pk), 1e-16)
-                        fs = sp["masks"][k]
-                        nd = node[sel] - ((1 << level) - 1)  # the level's nodes, from 0
-                        keys = ((nd[:, None] * nf + fs[None, :]) * nbins + bins[s][sel][:, fs]).ravel()
-                        gs, hs, uniq = kernels.exact_sums(
-                            keys, np.repeat(np.rint(g * fixed).astype(np.int64), len(fs)),
-                            np.repeat(np.rint(h * fixed).astype(np.int64), len(fs)), size=cells_of_tree)
-                        held.append((uniq + (s * K + k) * cells_of_tree, gs, hs))
-                if parts:
-                    yield pd.concat(parts, ignore_index=True)
-                if sum(len(x[0]) for x in held) > HELD_CELLS:
-                    held = added(held)
-                    if len(held[0][0]) > HELD_CELLS // 2:
-                        yield frame(held)
-                        held = []
+            total = np.zeros((3, places, nf, nbins), dtype=np.int64) if dense else None
+            losses = np.zeros((3, 2 * len(specs)), dtype=np.int64)
+            held, count = [], 0
+            for batch in batches:
+                for all_bins, y, fold, row_key, margins in kernels.columns_of(batch):
+                    n = len(y)
+                    sets = {c: kernels.with_missing_left(all_bins[c * nf:(c + 1) * nf], missing_bin)
+                            for c in {cut_set[s] for s in used}}
+                    for s in used:
+                        holdout, seed, subsample = specs[s]
+                        bins = sets[cut_set[s]]
+                        p = kernels.softmax(margins[s * K:(s + 1) * K])
+                        out = fold == holdout if len(fold) and holdout is not None else np.zeros(n, dtype=bool)
+                        if want_loss:
+                            loss = np.rint(-np.log(np.maximum(p[y, np.arange(n)], 1e-15)) * fixed).astype(np.int64)
+                            for i, side in enumerate((~out, out)):
+                                losses[:2, 2 * s + i] += side.sum(), loss[side].sum()
+                        trained = ~out
+                        if subsample < 1:
+                            trained &= kernels.in_subsample(row_key, seed, round_no, subsample)
+                        everything = trained.all()
+                        for k, tree, features, nodes, first in by_slot[s]:
+                            m = len(nodes)
+                            place = np.full(len(tree["leaf"]), -1)
+                            place[nodes] = np.arange(m) * nbins
+                            at = place.take(kernels.route(bins, nf, tree, level))
+                            g = np.rint((p[k] - (y == k)) * fixed)
+                            h = np.rint(np.maximum(2.0 * p[k] * (1.0 - p[k]), 1e-16) * fixed)
+                            rows = None
+                            if level or not everything:
+                                rows = np.flatnonzero((at >= 0) & trained)
+                                at, g, h = at.take(rows), g.take(rows), h.take(rows)
+                            if not len(at):
+                                continue
+                            for f in features:
+                                keys = at + (bins[f] if rows is None else bins[f].take(rows))
+                                if dense:
+                                    # Sums of a block are below 2^53, so they are exact.
+                                    for i, weights in enumerate((None, g, h)):
+                                        total[i, first:first + m, f] += np.bincount(
+                                            keys, weights, m * nbins).astype(np.int64).reshape(m, nbins)
+                                    continue
+                                node, b = np.divmod(keys, nbins)
+                                held.append(kernels.exact_sums(
+                                    ((node + first) * nf + f) * nbins + b,
+                                    np.stack([np.ones(len(keys)), g, h]).astype(np.int64)))
+                                count += len(held[-1][0])
+                    if count > most:
+                        yield kernels.split_sums(*kernels.exact_sums(
+                            np.concatenate([c for c, _ in held]), np.concatenate([v for _, v in held], axis=1)))
+                        held, count = [], 0
             if held:
-                yield frame(added(held))
-
-        hist = table.mapInPandas(histograms, HIST_SCHEMA)
-        sums = hist.groupBy("sc", "node", "feature", "bin").agg(
-            *[F.sum(c).alias(c) for c in ("g_hi", "g_lo", "h_hi", "h_lo")])
-        scale = F.when(F.col("feature") >= 0, F.lit(FIXED_POINT)).otherwise(F.lit(1.0))
-        unit = float(1 << SPLIT_BITS)
-
-        def joined(hi, lo):
-            return F.col(hi).cast("double") * F.lit(unit) + F.col(lo).cast("double")
-
-        sums = sums.select("sc", "node", "feature", "bin",
-                           (joined("g_hi", "g_lo") / F.lit(FIXED_POINT)).alias("g"),
-                           (joined("h_hi", "h_lo") / scale).alias("h"))
-        cells = len(growing) * K * (1 << level) * nf * nbins
-        losses = []
-        if cells <= self.max_collected_cells:
-            # A histogram of bounded shape: a fixed two-stage job gains nothing from
-            # adaptive re-planning, and its reduce side needs few partitions.
-            spark = table.sparkSession
-            parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, math.ceil(cells / 100_000)))
-            with _session_conf(spark, {"spark.sql.adaptive.enabled": "false",
-                                       "spark.sql.shuffle.partitions": str(parts)}):
-                pdf = sums.toArrow().to_pandas()
-            loss_rows = pdf[pdf["feature"] < 0]
-            for row in loss_rows.itertuples(index=False):
-                rows = int(round(row.h))
-                losses.append((int(row.sc), bool(row.bin == 1), row.g / rows if rows else float("nan"), rows))
-            winners = best_splits(pdf[pdf["feature"] >= 0], slots, K, missing_bin)
-        else:
-            winners = sums.where(F.col("feature") >= 0).groupBy("sc", "node").applyInPandas(
-                lambda node: pd.DataFrame(best_splits(node, slots, K, missing_bin)), SPLIT_SCHEMA).collect()
+                yield kernels.split_sums(*kernels.exact_sums(
+                    np.concatenate([c for c, _ in held]), np.concatenate([v for _, v in held], axis=1)))
+            if dense:
+                total = total.reshape(3, -1)
+                met = np.flatnonzero(total[0])
+                yield kernels.split_sums(met, total[:, met])
             if want_loss:
-                for row in self._losses(table, slots, K, late, missing_bin).collect():
-                    losses.append((row["slot"], row["held_out"], row["loss"], row["rows"]))
-        return winners, losses
-
-    def _apply_winners(self, winners, slots, round_trees, level, cuts, K):
-        for w in winners:
-            s, k = divmod(int(w["sc"]), K)
-            t = round_trees[s][k]
-            p = slots[s].params
-            node = int(w["node"])
-            G, H = float(w["G"]), float(w["H"])
-            t.cover[node] = H
-            gain = w["gain"]
-            if gain is not None and gain > max(p.gamma, 1e-12):
-                f, b = int(w["feature"]), int(w["bin"])
-                t.feature[node], t.bin[node] = f, b
-                t.default_left[node] = bool(w["default_left"])
-                t.gain[node] = float(gain)
-                t.threshold[node] = float(cuts[self._cut_set[s]][f][b - 1])
-                gl, hl = float(w["GL"]), float(w["HL"])
-                left, right = 2 * node + 1, 2 * node + 2
-                t.exists[left] = t.exists[right] = True
-                t.cover[left], t.cover[right] = hl, H - hl
-                t.leaf[left] = -p.learning_rate * gl / (hl + p.reg_lambda)
-                t.leaf[right] = -p.learning_rate * (G - gl) / (H - hl + p.reg_lambda)
-            else:
-                t.is_leaf[node] = True
-                t.leaf[node] = -p.learning_rate * G / (H + p.reg_lambda)
+                yield kernels.split_sums(-1 - np.arange(losses.shape[1]), losses)
+
+        return table.mapInArrow(histograms, HIST_SCHEMA).groupBy("cell").agg(*[F.sum(c).alias(c) for c in SUMS])
+
+    def _apply_winner(self, w: dict, p: BoostParams, t: _Tree, node: int, cuts) -> None:
+        G, H, gain = w["G"], w["H"], w["gain"]
+        t.cover[node] = H
+        if gain > max(p.gamma, 1e-12):
+            f, b = int(w["feature"]), int(w["bin"])
+            t.feature[node], t.bin[node] = f, b
+            t.default_left[node] = bool(w["default_left"])
+            t.gain[node] = gain
+            t.threshold[node] = float(cuts[f][b - 1])
+            gl, hl = w["GL"], w["HL"]
+            left, right = 2 * node + 1, 2 * node + 2
+            t.exists[left] = t.exists[right] = True
+            t.rows[left], t.rows[right] = w["left_rows"], w["rows"] - w["left_rows"]
+            t.cover[left], t.cover[right] = hl, H - hl
+            t.leaf[left] = -p.learning_rate * gl / (hl + p.reg_lambda)
+            t.leaf[right] = -p.learning_rate * (G - gl) / (H - hl + p.reg_lambda)
+        else:
+            t.is_leaf[node] = True
+            t.leaf[node] = -p.learning_rate * G / (H + p.reg_lambda)
 
     def _close_leaves(self, t: _Tree) -> None:
         """Nodes that exist and did not split are leaves (their value was set from parent stats)."""
@@ -433,66 +476,43 @@ class BoostedTreesTrainer:
 
     # ------------------------------------------------------------ margins and loss
 
-    def _add_rounds(self, table, slots, pending, missing_bin, K) -> DataFrame:
-        """Fold finished rounds into every row's margins and checkpoint the table."""
-        width = len(slots) * K
-        nf = len(self.features)
-        late = {s: rounds for s, rounds in pending.items() if rounds}
-        if not late:
-            return table
-
-        cut_set = self._cut_set
+    def _add_round(self, table, trees: dict[int, list[_Tree]], K: int, checkpoint: bool) -> DataFrame:
+        """The table with a finished round added to every row's margins, cached by the first job that reads it."""
+        nf, missing_bin, cut_set = len(self.features), self.max_bins, self._cut_set
+        grown = {s: [t.arrays() for t in ts] for s, ts in trees.items()}
 
         def add(batches):
-            for pdf in batches:
-                n = len(pdf)
-                bins = kernels.slot_bins(pdf, cut_set, nf)
-                m = kernels.unpack_margins(pdf["_m"], n, width).reshape(n, -1, K)
-                for s, rounds in late.items():
-                    for ts in rounds:
+            for batch in batches:
+                margins = []
+                for all_bins, _, _, _, m in kernels.columns_of(batch):
+                    m = m.copy()
+                    sets = {c: kernels.with_missing_left(all_bins[c * nf:(c + 1) * nf], missing_bin)
+                            for c in {cut_set[s] for s in grown}}
+                    for s, ts in grown.items():
                         for k, t in enumerate(ts):
-                            m[:, s, k] += kernels.leaf_values(bins[s], t, missing_bin)
-                out = pdf.drop(columns=["_m"])
-                out["_m"] = kernels.pack_margins(m.reshape(n, width))
-                yield out
-
-        new = table.mapInPandas(add, table.schema).checkpoint(eager=True).cache()
-        table.unpersist()
-        return new
-
-    def _losses(self, table, slots, K, late=None, missing_bin=0) -> DataFrame:
-        """Mean softmax loss of trained and held-out rows per slot, margins as of now."""
-        width = len(slots) * K
-        nf = len(self.features)
-        late = late or {}
-        holdouts = [-10**9 if s.holdout is None else int(s.holdout) for s in slots]
-
-        cut_set = self._cut_set
-
-        def loss(batches):
-            for pdf in batches:
-                n = len(pdf)
-                m = kernels.unpack_margins(pdf["_m"], n, width).reshape(n, -1, K)
-                if late:
-                    bins = kernels.slot_bins(pdf, cut_set, nf)
-                    for s, rounds in late.items():
-                        for ts in rounds:
-                            for k, t in enumerate(ts):
-                                m[:, s, k] += kernels.leaf_values(bins[s], t, missing_bin)
-                y = pdf["_y"].to_numpy()
-                fold = pdf["_fold"].to_numpy()
-                rows = []
-                for s, h in enumerate(holdouts):
-                    p = kernels.softmax_rows(m[:, s, :])[np.arange(n), y]
-                    l = -np.log(np.maximum(p, 1e-15))
-                    out = fold == h
-                    rows.append((s, False, float(l[~out].sum()), int((~out).sum())))
-                    rows.append((s, True, float(l[out].sum()), int(out.sum())))
-                yield pd.DataFrame(rows, columns=["slot", "held_out", "loss", "rows"])
-
-        part = table.mapInPandas(loss, LOSS_SCHEMA)
-        return part.groupBy("slot", "held_out").agg(
-            F.try_divide(F.sum("loss"), F.sum("rows").cast("double")).alias("loss"), F.sum("rows").alias("rows"))
+                            m[s * K + k] += kernels.leaf_values(sets[cut_set[s]], nf, t)
+                    margins.append(m.tobytes())
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(margins, pa.binary())],
+                                                 batch.schema.names)
+
+        added = table.mapInArrow(add, BLOCK_SCHEMA).cache()
+        if not checkpoint:
+            return added
+        saved = added.checkpoint(eager=True).cache()
+        saved.count()
+        added.unpersist()
+        return saved
+
+    def _losses(self, sums, round_no: int) -> list[dict]:
+        """Mean softmax loss of trained and held-out rows per slot, from the cells that ``_sums`` keeps for them."""
+        found = sums if isinstance(sums, pd.DataFrame) else sums.toArrow().to_pandas()
+        out = []
+        for row in found.sort_values("cell", ascending=False).to_dict("records"):
+            slot, held_out = divmod(-1 - int(row["cell"]), 2)
+            loss = (row["g_hi"] * float(1 << SPLIT_BITS) + row["g_lo"]) / FIXED_POINT
+            out.append({"slot": slot, "round": round_no, "held_out": bool(held_out),
+                        "loss": loss / row["rows"] if row["rows"] else float("nan"), "rows": int(row["rows"])})
+        return out
 
     # ------------------------------------------------------------ output
 
@@ -521,63 +541,51 @@ class BoostedTreesTrainer:
                             nodes=_normalise_nodes(nodes), name=name, params=params.catalog_params())
 
 
-def best_splits(pdf: pd.DataFrame, slots, K: int, missing_bin: int) -> list[dict]:
-    """Best split per (tree, node) of a summed histogram.
+def _dense(found: pd.DataFrame, nodes: int, nf: int, nbins: int, first: int = 0) -> np.ndarray:
+    """Summed cells as an array (``SUMS`` x nodes x features x bins); the first node has the place ``first``."""
+    hist = np.zeros((len(SUMS), nodes * nf * nbins), dtype=np.int64)
+    hist[:, found["cell"].to_numpy(np.int64) - first * nf * nbins] = found[SUMS].to_numpy(np.int64).T
+    return hist.reshape(len(SUMS), nodes, nf, nbins)
+
+
+def best_splits(hist: np.ndarray, params: BoostParams) -> pd.DataFrame:
+    """Best split of each node of a summed histogram, the last bin being that of missing values.
 
-    Running sums over the bins are kept apart per (tree, node, feature), so a node's
-    split doesn't depend on the other nodes given; the winner per (tree, node) is the largest
-    gain, then the lowest feature, then the lowest bin.
+    The winner is the largest gain, then the lowest feature, then the lowest bin that has rows. Without a
+    possible split the gain is NaN.
     """
-    if pdf.empty:
-        return []
-    sc = pdf["sc"].to_numpy(np.int64)
-    node = pdf["node"].to_numpy(np.int64)
-    feat = pdf["feature"].to_numpy(np.int64)
-    b = pdf["bin"].to_numpy(np.int64)
-    order = np.lexsort((b, feat, node, sc))
-    sc, node, feat, b = sc[order], node[order], feat[order], b[order]
-    g = pdf["g"].to_numpy(np.float64)[order]
-    h = pdf["h"].to_numpy(np.float64)[order]
-    n = len(g)
-    seg_start = np.ones(n, dtype=bool)
-    seg_start[1:] = (sc[1:] != sc[:-1]) | (node[1:] != node[:-1]) | (feat[1:] != feat[:-1])
-    seg_id = np.cumsum(seg_start) - 1
-    starts = np.flatnonzero(seg_start)
-    grid = np.zeros((2, len(starts), missing_bin + 2))
-    grid[0, seg_id, b + 1], grid[1, seg_id, b + 1] = g, h
-    gl0, hl0 = np.cumsum(grid, axis=2)[:, seg_id, b]
-    G = np.bincount(seg_id, weights=g)[seg_id]
-    H = np.bincount(seg_id, weights=h)[seg_id]
-    missing = b == missing_bin
-    Gm = np.bincount(seg_id, weights=np.where(missing, g, 0.0))[seg_id]
-    Hm = np.bincount(seg_id, weights=np.where(missing, h, 0.0))[seg_id]
-    lam = np.array([slots[i // K].params.reg_lambda for i in range(len(slots) * K)])[sc]
-    mcw = np.array([slots[i // K].params.min_child_weight for i in range(len(slots) * K)])[sc]
-    candidate = ~missing & (b > 0)
+    rows, unit = hist[0], float(1 << SPLIT_BITS)
+    g, h = ((hist[i] * unit + hist[i + 1]) / FIXED_POINT for i in (1, 3))
+    upto_g, upto_h = np.cumsum(g, axis=2), np.cumsum(h, axis=2)
+    G, H = upto_g[:, :, -1:], upto_h[:, :, -1:]
+    candidate = rows > 0
+    candidate[:, :, [0, -1]] = False
+    lam, least = params.reg_lambda, params.min_child_weight
+
+    def before(sums):
+        return np.concatenate([np.zeros_like(sums[:, :, :1]), sums[:, :, :-1]], axis=2)
 
     def gain(gl, hl):
-        ok = candidate & (hl >= mcw) & ((H - hl) >= mcw)
+        ok = candidate & (hl >= least) & ((H - hl) >= least)
         with np.errstate(invalid="ignore", divide="ignore"):
-            val = gl * gl / (hl + lam) + (G - gl) ** 2 / (H - hl + lam) - G * G / (H + lam)
-        return np.where(ok, val, np.nan)
-
-    gl_l, hl_l = gl0 + Gm, hl0 + Hm
-    g_r, g_l = gain(gl0, hl0), gain(gl_l, hl_l)
-    go_left = np.where(np.isnan(g_l), False, np.where(np.isnan(g_r), True, g_l > g_r))
-    best_gain = np.fmax(g_l, g_r)
-    GL = np.where(go_left, gl_l, gl0)
-    HL = np.where(go_left, hl_l, hl0)
-    # Winner per (tree, node): largest gain (NaN last), then lowest feature, then lowest bin.
-    rank_gain = np.where(np.isnan(best_gain), np.inf, -best_gain)
-    pick = np.lexsort((b, feat, rank_gain, node, sc))
-    first = np.ones(n, dtype=bool)
-    ps, pn = sc[pick], node[pick]
-    first[1:] = (ps[1:] != ps[:-1]) | (pn[1:] != pn[:-1])
-    out = []
-    for i in pick[first]:
-        out.append({"sc": int(sc[i]), "node": int(node[i]), "feature": int(feat[i]), "bin": int(b[i]),
-                    "G": float(G[i]), "H": float(H[i]),
-                    "gain": None if np.isnan(best_gain[i]) else float(best_gain[i]),
-                    "default_left": bool(go_left[i]), "GL": float(GL[i]), "HL": float(HL[i])})
-    return out
-
+            value = gl * gl / (hl + lam) + (G - gl) ** 2 / (H - hl + lam) - G * G / (H + lam)
+        return np.where(ok, value, -np.inf)
+
+    gl, hl = before(upto_g), before(upto_h)
+    gl_missing, hl_missing = gl + g[:, :, -1:], hl + h[:, :, -1:]
+    right, left = gain(gl, hl), gain(gl_missing, hl_missing)
+    go_left = left > right
+    best = np.where(go_left, left, right).reshape(len(rows), -1)
+    # Without a possible split, the first cell with rows stands for its node.
+    none = np.isneginf(best).all(axis=1)
+    pick = np.where(none, (rows > 0).reshape(len(rows), -1).argmax(axis=1), best.argmax(axis=1))
+    node = np.arange(len(rows))
+    f, b = np.divmod(pick, rows.shape[2])
+    to_left = go_left[node, f, b]
+    return pd.DataFrame({
+        "node": node, "feature": f, "bin": b, "G": G[node, f, 0], "H": H[node, f, 0],
+        "gain": np.where(none, np.nan, best[node, pick]), "default_left": to_left,
+        "GL": np.where(to_left, gl_missing[node, f, b], gl[node, f, b]),
+        "HL": np.where(to_left, hl_missing[node, f, b], hl[node, f, b]),
+        "left_rows": before(np.cumsum(rows, axis=2))[node, f, b] + np.where(to_left, rows[node, f, -1], 0),
+        "rows": rows[node, f].sum(axis=1)})

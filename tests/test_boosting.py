@@ -87,6 +87,28 @@ def test_split_search_is_the_same_on_the_driver_and_in_spark(spark):
     assert a.equals(b)
 
 
+def test_one_of_two_siblings_is_summed_and_the_other_derived(spark, monkeypatch):
+    from gradewell.ml import boosting
+
+    df = three_classes(spark).cache()
+    params, passes, sums = BoostParams(n_estimators=2, max_depth=4), [], BoostedTreesTrainer._sums
+
+    def recorded(self, table, slots, wanted, *rest):
+        passes.append([node for w in wanted for node in w.nodes])
+        return sums(self, table, slots, wanted, *rest)
+
+    monkeypatch.setattr(BoostedTreesTrainer, "_sums", recorded)
+    trainer = BoostedTreesTrainer(features=FEATS, label="y", num_class=3)
+    derived = trainer.fit(df, params).nodes
+    splits = derived["feature"].notna().sum()
+    summed = sum(map(len, passes))
+    # Six roots, then one node for each split above the last level.
+    assert summed == 6 + (derived["feature"].notna() & (derived["node_id"] < 7)).sum() < 6 + splits
+    monkeypatch.setattr(boosting, "HELD_CELLS", 0)  # tasks emit cells block by block
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 50)
+    assert trainer.fit(df, params).nodes.equals(derived)
+
+
 def test_exact_quantiles_equal_percentile(spark):
     """Groups with a NULL key, ties, NaN and a group without values."""
     from gradewell.operators.quantiles import exact_quantiles
