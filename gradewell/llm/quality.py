@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.llm.common import SubstringHash, byte_values, text_slices
+from gradewell.llm.common import SubstringHash, byte_values, combined, text_slices
+from gradewell.operators.quantiles import exact_quantiles
 from gradewell.sources.tables import read_table
 
-#: Labelled texts that a fit uses at most, give or take sampling noise.
-TRAINING_TEXTS = 20_000
-PAIRS = 60_000
+#: Training scores are told apart in steps of this width, and up to this distance from the mean text.
+_STEP, _FARTHEST = 1 / 8, 64
 #: The score that marks the threshold between rejected and accepted texts.
 ACCEPTED = 0.7
 
@@ -72,49 +74,120 @@ class QualityRanker:
         return 1 / (1 + np.exp(-np.clip(raw + np.log(ACCEPTED / (1 - ACCEPTED)), -30, 30)))
 
 
-def fit_ranker(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, steps: int = 400,
-               decay: float = 1e-3) -> QualityRanker:
-    """Logistic loss on the feature differences of random pairs of a good and a bad text.
+def fit_ranker(features: np.ndarray, good: np.ndarray) -> QualityRanker:
+    """``train_ranker`` for features that are at hand: one row per text, and whether it is a good one."""
+    return _fit(lambda part: part(features, good), lambda weights, share: np.quantile(features @ weights, share))
 
-    The cut is the quantile of the training scores that leaves as many texts below it as are bad. With texts of
-    one kind only, or none, everything is accepted.
+
+def _fit(total: Callable, quantile: Callable, decay: float = 1e-3, steps: int = 25) -> QualityRanker:
+    """Newton's method for the mean logistic loss over all pairs of a good and a bad text.
+
+    ``total(part)`` adds up ``part(features, good)`` over all texts, ``quantile(weights, share)`` is one of their
+    weighted features. Pairs are never formed: what a text adds to the sums depends on its own score and on how many
+    texts of the other kind have each score.
     """
-    width = features.shape[1]
-    if not len(good) or good.all() or not good.any():
+    width = len(FEATURES)
+    n, sums, squares = np.split(total(lambda x, good: np.stack(
+        [np.concatenate([[side.sum()], x[side].sum(0), (x[side]**2).sum(0)]) for side in (good, ~good)])),
+        [1, 1 + width], axis=1)
+    bad_share = n[1, 0] / max(1, n.sum())
+    if not n.all():
         return QualityRanker(np.zeros(width), np.zeros(width), 0.0)
-    centre, spread = features.mean(0), features.std(0)
-    scale = np.where(spread > 1e-9, 1 / np.maximum(spread, 1e-9), 0)
-    x, rng = (features - centre) * scale, np.random.default_rng(11)
-    difference = x[rng.choice(np.flatnonzero(good), pairs)] - x[rng.choice(np.flatnonzero(~good), pairs)]
-    w, mean, square = np.zeros(width), np.zeros(width), np.zeros(width)
-    for step in range(1, steps + 1):
-        wrong = 1 / (1 + np.exp(np.clip(difference @ w, -30, 30)))
-        gradient = decay * w - wrong @ difference / pairs
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        w -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return QualityRanker(centre, w * scale, float(np.quantile(x @ w, 1 - good.mean())))
-
-
-def train_ranker(documents: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> QualityRanker:
-    """Fit on ``labels(doc_id, quality)`` joined with ``documents(doc_id, text)``; 1 marks a good text.
-
-    About ``texts`` labelled rows, chosen by a hash of their doc_id, are used. Null labels and labels without a
-    document are ignored.
+    centre = sums.sum(0) / n.sum()
+    spread = np.sqrt(np.maximum(squares.sum(0) / n.sum() - centre**2, 0))
+    scale = np.where(spread > 1e-7, 1 / np.maximum(spread, 1e-7), 0)
+    bins = int(2 * _FARTHEST / _STEP) + 1
+    at = np.arange(bins) * _STEP - _FARTHEST
+
+    def place(x, w):
+        return np.rint((np.clip(x @ w, -_FARTHEST, _FARTHEST) + _FARTHEST) / _STEP).astype(int)
+
+    def by_score(w):
+        """Loss, gradient and the weights of the curvature at ``w``."""
+        def part(features, good):
+            x = (features - centre) * scale
+            found, b = np.zeros((2, bins, 1 + width)), place(x, w)
+            np.add.at(found, (np.where(good, 0, 1), b), np.column_stack([np.ones(len(x)), x]))
+            return found
+
+        (n_good, n_bad), (x_good, x_bad) = (lambda f: (f[:, :, 0] / n, f[:, :, 1:] / n[:, :, None]))(total(part))
+        ahead = np.subtract.outer(at, at)
+        wrong = 1 / (1 + np.exp(ahead))
+        loss = n_good @ np.logaddexp(0, -ahead) @ n_bad + decay / 2 * w @ w
+        gradient = (n_good @ wrong) @ x_bad - (wrong @ n_bad) @ x_good + decay * w
+        bend = wrong * (1 - wrong)
+        cross = x_good.T @ bend @ x_bad
+        return loss, gradient, np.stack([bend @ n_bad, n_good @ bend]) / n, cross + cross.T
+
+    def curvature(w, weights, cross):
+        def part(features, good):
+            x = (features - centre) * scale
+            return (x * weights[np.where(good, 0, 1), place(x, w)][:, None]).T @ x
+
+        return total(part) - cross + decay * np.eye(width)
+
+    w = np.zeros(width)
+    loss, gradient, weights, cross = by_score(w)
+    for _ in range(steps):
+        move = np.linalg.solve(curvature(w, weights, cross) + 1e-6 * np.eye(width), gradient)
+        while True:
+            found = by_score(w - move)
+            if found[0] < loss or np.abs(move).max() < 1e-2:
+                break
+            move = move / 4
+        if found[0] >= loss:
+            break
+        gained, w = loss - found[0], w - move
+        loss, gradient, weights, cross = found
+        if gained < 1e-4 * loss:
+            break
+    return QualityRanker(centre, w * scale, float(quantile(w * scale, bad_share) - centre @ (w * scale)))
+
+
+def train_ranker(documents: DataFrame, labels: DataFrame) -> QualityRanker:
+    """Fit on all of ``labels(doc_id, quality)`` joined with ``documents(doc_id, text)``; 1 marks a good text.
+
+    The cut is the quantile of the training scores that leaves as many texts below it as are bad. With texts of
+    one kind only, or none, everything is accepted. Null labels and labels without a document are ignored.
     """
     labels = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
-    share = min(1.0, texts / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
 
     def features(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(list(text_features(batch.column(1))), pa.list_(pa.float64()))],
-                ["quality", "features"])
-
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        F.col("quality").cast("int"), "text").mapInArrow(features, "quality int, features array<double>").toPandas()
-    x = np.stack(rows["features"]) if len(rows) else np.zeros((0, len(FEATURES)))
-    return fit_ranker(x, rows["quality"].to_numpy() == 1)
+                ["good", "features"])
+
+    rows = documents.select("doc_id", "text").join(labels, "doc_id").select(
+        (F.col("quality").cast("int") == 1).alias("good"), "text").mapInArrow(
+        features, "good boolean, features array<double>").persist()
+
+    def matrix(column):
+        return column.flatten().to_numpy().reshape(-1, len(FEATURES))
+
+    def total(part):
+        def states(batches):
+            found = [part(matrix(b.column(1)), b.column(0).to_numpy(zero_copy_only=False).astype(bool))
+                     for b in batches if b.num_rows]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([pickle.dumps(sum(found))])],
+                                                 ["block", "state"])
+
+        parts = rows.mapInArrow(states, "block int, state binary").withColumn("task", F.spark_partition_id())
+        # Sums of floating-point numbers depend on their order, so it is fixed.
+        none = part(np.zeros((0, len(FEATURES))), np.zeros(0, bool))
+        return combined(parts, lambda found: sum(sorted(found, key=lambda s: s.tobytes()))).get(0, none)
+
+    def quantile(weights, share):
+        @F.arrow_udf("double")
+        def score(column: pa.Array) -> pa.Array:
+            return pa.array(matrix(column) @ weights)
+
+        return exact_quantiles(rows.select(score("features").alias("score")), ["score"], [share]).first()["quantiles"][0]
+
+    ranker = _fit(total, quantile)
+    rows.unpersist()
+    return ranker
 
 
 def score_quality(documents: DataFrame, ranker: QualityRanker, name: str = "score") -> DataFrame:

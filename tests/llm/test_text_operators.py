@@ -110,6 +110,15 @@ def test_quality_of_held_out_labels(spark, data_dir, odd):
     assert {r.score >= quality.ACCEPTED - 1e-9 for r in quality.score_quality(odd, nothing).collect()} == {True}
 
 
+def test_quality_is_learned_from_every_label(spark):
+    """Made-up texts: of 30,000 labelled ones, only one is bad, and it alone is full of digits."""
+    texts = spark.range(30_000, numPartitions=4).selectExpr(
+        "id as doc_id", "if(id = 12345, '7 7 7 8 8 9', concat('some plain words ', char(97 + id % 26))) as text")
+    ranker = quality.train_ranker(texts, texts.selectExpr("doc_id", "int(doc_id != 12345) as quality"))
+    low = quality.score_quality(texts, ranker).where(F.col("score") < quality.ACCEPTED - 1e-9)
+    assert [r.doc_id for r in low.collect()] == [12345]
+
+
 def test_fingerprints_follow_the_share_of_equal_text(spark):
     text = " ".join(f"word{i * i % 97}x{i}" for i in range(300))
     rows = [(text, text), (text, text[: len(text) // 2] + text[: len(text) // 2].upper()), (text, text.upper()),
