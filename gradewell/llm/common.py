@@ -19,8 +19,8 @@ SLICE_BYTES = 1 << 19
 #: A join side is broadcast up to this many bytes; a larger one is shuffled.
 BROADCAST_BYTES = 48 << 20
 
-#: Bits of the table that tells tasks which hashes are repeated; one wrongly taken for repeated costs time only.
-REPEATED_BITS = 1 << 26
+#: Bits of the table that tells tasks which hashes are marked; one wrongly taken for marked costs time only.
+MARK_BITS = 1 << 26
 
 #: Longest substring whose polynomial is its hash.
 POLYNOMIAL_CHARACTERS = 256
@@ -45,19 +45,23 @@ def join_sized(left: DataFrame, right: DataFrame, on, how: str, row_bytes: int)
     return left.join(F.broadcast(right) if fits else right.hint("merge"), on, how)
 
 
-def repeated_hashes(hashes: DataFrame) -> np.ndarray:
-    """A bit table of fixed size that marks each ``hash`` whose counts ``n`` add up to more than one."""
-    bit = F.col("hash").bitwiseAND(F.lit(REPEATED_BITS - 1))
-    words = hashes.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").groupBy(
-        F.shiftright(bit, 6).cast("int").alias("word")).agg(
+def marked_hashes(hashes: DataFrame) -> np.ndarray:
+    """A bit table of fixed size that marks each ``hash``."""
+    bit = F.col("hash").bitwiseAND(F.lit(MARK_BITS - 1))
+    words = hashes.groupBy(F.shiftright(bit, 6).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros(REPEATED_BITS // 64, np.int64)
+    table = np.zeros(MARK_BITS // 64, np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table
 
 
-def is_repeated(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    low = hashes.view(np.int64) & (REPEATED_BITS - 1)
+def repeated_hashes(hashes: DataFrame) -> np.ndarray:
+    """A bit table that marks each ``hash`` whose counts ``n`` add up to more than one."""
+    return marked_hashes(hashes.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1"))
+
+
+def is_marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    low = hashes.view(np.int64) & (MARK_BITS - 1)
     return (table[low >> 6] >> (low & 63)) & 1 == 1
 
 

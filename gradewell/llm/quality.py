@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.llm.common import SubstringHash, byte_values, combined, text_slices
+from gradewell.llm.common import SubstringHash, byte_values, combined, is_marked, marked_hashes, text_slices
 from gradewell.operators.quantiles import exact_quantiles
 from gradewell.sources.tables import read_table
 
@@ -144,23 +144,33 @@ def _fit(total: Callable, quantile: Callable, decay: float = 1e-3, steps: int =
     return QualityRanker(centre, w * scale, float(quantile(w * scale, bad_share) - centre @ (w * scale)))
 
 
+def labelled_features(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(good, features)`` of each text with a label. Texts are large, so they are never shuffled, only their features."""
+    labels = labels.where("quality is not null and doc_id is not null").select(
+        "doc_id", (F.col("quality").cast("int") == 1).alias("good"))
+    kind = documents.schema["doc_id"].dataType
+    key = F.xxhash64(F.col("doc_id").cast(kind)).alias("hash")
+    labelled = documents.sparkSession.sparkContext.broadcast(marked_hashes(labels.select(key)))
+
+    def features(batches):
+        for batch in batches:
+            some = batch.filter(pa.array(is_marked(labelled.value, batch.column(1).to_numpy())))
+            yield pa.RecordBatch.from_arrays(
+                [some.column(0), pa.array(list(text_features(some.column(2))), pa.list_(pa.float64()))],
+                ["doc_id", "features"])
+
+    found = documents.select("doc_id", key, "text").mapInArrow(
+        features, f"doc_id {kind.simpleString()}, features array<double>")
+    return found.join(labels, "doc_id").select("good", "features")
+
+
 def train_ranker(documents: DataFrame, labels: DataFrame) -> QualityRanker:
     """Fit on all of ``labels(doc_id, quality)`` joined with ``documents(doc_id, text)``; 1 marks a good text.
 
     The cut is the quantile of the training scores that leaves as many texts below it as are bad. With texts of
     one kind only, or none, everything is accepted. Null labels and labels without a document are ignored.
     """
-    labels = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
-
-    def features(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(list(text_features(batch.column(1))), pa.list_(pa.float64()))],
-                ["good", "features"])
-
-    rows = documents.select("doc_id", "text").join(labels, "doc_id").select(
-        (F.col("quality").cast("int") == 1).alias("good"), "text").mapInArrow(
-        features, "good boolean, features array<double>").persist()
+    rows = labelled_features(documents, labels).persist()
 
     def matrix(column):
         return column.flatten().to_numpy().reshape(-1, len(FEATURES))

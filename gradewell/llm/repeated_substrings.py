@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.llm.common import (SubstringHash, byte_values, is_repeated, join_sized, repeated_hashes, text_slices,
+from gradewell.llm.common import (SubstringHash, byte_values, is_marked, join_sized, repeated_hashes, text_slices,
                                   written)
 from gradewell.sources.tables import read_table
 
@@ -121,7 +121,7 @@ def _first_runs(texts: DataFrame, length: int, seed: int) -> DataFrame:
             ids, hashes = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
             for first, _, data, at in text_slices(batch.column(2)):
                 r = _Runs(data, at, length, seed)
-                chosen = np.flatnonzero(is_repeated(marked.value, r.seed))
+                chosen = np.flatnonzero(is_marked(marked.value, r.seed))
                 if not len(chosen):
                     continue
                 doc, start, end, core, anchor = r.anchored(chosen)

@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,23 @@ def test_quality_of_held_out_labels(spark, data_dir, odd):
     assert {r.score >= quality.ACCEPTED - 1e-9 for r in quality.score_quality(odd, nothing).collect()} == {True}
 
 
+def test_texts_are_not_shuffled_to_their_labels(spark, capsys):
+    texts = spark.createDataFrame([(1, "one"), (2, None), (2, "2 two"), (3, "three"), (None, "four")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 1), (3, None), (None, 1), (9, 1)], "doc_id int, quality int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.labelled_features(texts, labels)
+        found.explain("formatted")
+        moved = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+        assert len(moved) == 2 and not [line for line in moved if "text#" in line]
+        rows = sorted((r.good, r.features) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    one, none, two = quality.text_features(pa.array(["one", None, "2 two"])).tolist()
+    assert rows == sorted([(True, one), (False, none), (True, none), (False, two), (True, two)])
+
+
 def test_quality_is_learned_from_every_label(spark):
     """Made-up texts: of 30,000 labelled ones, only one is bad, and it alone is full of digits."""
     texts = spark.range(30_000, numPartitions=4).selectExpr(
