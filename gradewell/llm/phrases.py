@@ -30,7 +30,7 @@ FEWEST_MARKS, MOST_MARKS = 1 << 20, 1 << 29
 
 _STOP = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", _STOP * 9)
-_SLICE = 4 << 20
+_SLICE = 1 << 19
 #: Distinct phrases that a task gathers before it hands them on.
 _HELD = 500_000
 
@@ -41,7 +41,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
-    """The words of texts of one language at a time, some million characters together."""
+    """The words of texts of one language at a time, about ``_SLICE`` characters together."""
     held: dict[str, tuple[list, int]] = {}
     for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
         words, size = held.get(lang, ([], 0))
@@ -145,8 +145,8 @@ def _count(texts: DataFrame, marks: Marks, missed: Marks | None = None, shortest
                         seen[lang, length, kind].update(
                             [words[i] for i in some] if length == 1 else
                             [b" ".join(words[i:i + length]) for i in some])
-                if sum(map(len, seen.values())) > _HELD:
-                    yield from held()
+                    if sum(map(len, seen.values())) > _HELD:
+                        yield from held()
         yield from held()
 
     return texts.mapInArrow(count, "lang string, words int, phrase string, proposed boolean, n long").groupBy(

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +128,13 @@ def test_phrases_match_a_plain_count(spark, monkeypatch, sample):
     got = phrases.collocations(frame, least=6, covered=80, top=30).collect()
     assert sorted(tuple(r) for r in got) == plain_collocations(rows, 6, 80, 30)
     assert phrases.collocations(frame.where("false")).count() == 0
+
+
+def test_words_of_large_batches_come_in_small_slices():
+    texts = [f"word{i} and more" * 40 for i in range(4000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en", "fr"] * 2000), pa.array(texts)], ["lang", "text"])
+    slices = list(phrases._slices(batch))
+    assert max(sum(map(len, words)) for _, words in slices) < 1 << 20
+    for lang, first in (("en", 0), ("fr", 1)):
+        got = [w for found, words in slices if found == lang for w in words]
+        assert got == [w for t in texts[first::2] for w in [*phrases.words_of(t), b"."]]
