@@ -5,16 +5,18 @@ Rows never leave the executors:
 
 1. Each feature is cut into at most ``max_bins`` bins at exact quantiles of all
    training rows, plus a bin for missing values. The binned rows are checkpointed in
-   blocks of ``BLOCK_ROWS``, each an array per column, together with their margins.
+   blocks of ``BLOCK_ROWS``, each an array per column, together with their margins. An
+   RDD holds them: training is hundreds of short jobs, and those of a DataFrame would
+   spend more time on planning than on rows.
 2. For each tree level one job builds gradient/Hessian histograms: every task
    routes its rows through the trees grown so far (NumPy on whole blocks) and emits
-   partial sums per (tree, node, feature, bin). Spark adds those up as integers, so
-   the result never depends on partitioning or arrival order. Of two sibling nodes only
+   partial sums per (tree, node, feature, bin). Those are shuffled by node and added up
+   as integers, so the result never depends on partitioning or arrival order. Of two sibling nodes only
    the one with fewer rows is summed; the other is what remains of their parent.
 3. The best split of a node maximises the gain
    ``G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) - G^2/(H+lambda)``, with missing values
    sent either way. One function searches it: on the driver while the summed
-   histogram is small, which depends on the model's shape only, else per node in Spark.
+   histogram is small, which depends on the model's shape only, else where it was summed.
 4. The next round's first pass adds the new leaves to every row's margins and caches
    them. Every ``fold_every`` rounds the table is checkpointed, which cuts the lineage
    and survives executor loss.
@@ -27,12 +29,12 @@ from __future__ import annotations
 
 import logging
 import math
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,21 +47,14 @@ from gradewell.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
-HIST_SCHEMA = "cell long, rows long, g_hi long, g_lo long, h_hi long, h_lo long"
 BLOCK_SCHEMA = "bins binary, label binary, fold binary, row_key binary, margins binary"
 # Rows of a block: few enough for a processor's cache, and for exact sums of fixed-point numbers as doubles.
 BLOCK_ROWS = 1 << 15
-# Gradients and Hessians are summed as integers in units of 2^-32: integer sums do
-# not depend on the order rows are added in, so neither does the model. Each
-# partial sum travels as a high part and a 16-bit low part, so that Spark adds
-# plain longs without overflow even for trillions of rows in one bin.
-FIXED_POINT = float(1 << 32)
-SPLIT_BITS = kernels.SPLIT_BITS
-SUMS = ["rows", "g_hi", "g_lo", "h_hi", "h_lo"]
+FIXED_POINT, SPLIT_BITS = kernels.FIXED_POINT, kernels.SPLIT_BITS
 # A larger histogram isn't held as a whole by a task, which then emits the cells it has met whenever they are this many.
 HELD_CELLS = 4_000_000
-SPLIT_SCHEMA = ("node long, feature long, bin long, G double, H double, gain double, default_left boolean, "
-                "GL double, HL double, left_rows long, rows long")
+# Fewest and most cells that one task adds up, but for a node with more.
+SUMMED_CELLS = 60_000, 1_000_000
 # Largest histogram (trees x nodes x features x bins) searched for splits on the
 # driver; the bound depends on the model shape only, never on the number of rows.
 MAX_COLLECTED_CELLS = 2_000_000
@@ -99,22 +94,6 @@ class FitResult:
     history: pd.DataFrame = field(default_factory=pd.DataFrame)
 
 
-@contextmanager
-def _session_conf(spark, settings: dict):
-    """Apply SQL settings for the duration of a block and restore the previous values."""
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def _nodes_at(t: "_Tree", level: int) -> np.ndarray:
     first = (1 << level) - 1
     return first + np.flatnonzero(t.exists[first:2 * first + 1])
@@ -224,7 +203,7 @@ class BoostedTreesTrainer:
             log.info("round %d done", r + 1)
         if track_loss:
             last = self._add_round(table, {s: t[-1] for s, t in enumerate(trees) if len(t) == max_rounds}, K, False)
-            history.extend(self._losses(self._sums(last, slots, [], max_rounds, True), max_rounds))
+            history.extend(self._losses(self._sums(last, slots, [], max_rounds, True)[1], max_rounds))
             last.unpersist()
         table.unpersist()
         models = []
@@ -248,7 +227,7 @@ class BoostedTreesTrainer:
         cuts = {r["feature"]: r["quantiles"] for r in found.collect()}
         return [np.unique(np.array(cuts.get(p, []), dtype=np.float64)) for p in plain]
 
-    def _binned_table(self, df: DataFrame, fold_column, cuts, missing_bin: int, slots: list[Slot]) -> DataFrame:
+    def _binned_table(self, df: DataFrame, fold_column, cuts, missing_bin: int, slots: list[Slot]) -> RDD:
         nf, width = len(self.features), len(slots) * self.num_class
         feats = [quoted(f).cast("double").alias(f"_x{i}") for i, f in enumerate(self.features)]
         columns = {"_y": quoted(self.label).cast("int")}
@@ -256,12 +235,9 @@ class BoostedTreesTrainer:
             columns["_fold"] = F.col(fold_column).cast("int")
         if any(s.params.subsample < 1 for s in slots):
             columns["_rk"] = F.xxhash64(*[quoted(f) for f in self.features], quoted(self.label))
-        rows = df.select(*feats, *[c.alias(name) for name, c in columns.items()])
-        cores = df.sparkSession.sparkContext.defaultParallelism
         # Each core gets an even share of the rows, as every level pass waits for its longest task.
-        few = rows.rdd.getNumPartitions() < cores
-        if few:
-            rows = rows.repartition(cores)
+        rows = df.select(*feats, *[c.alias(name) for name, c in columns.items()]).repartition(
+            df.sparkSession.sparkContext.defaultParallelism)
         block_rows, given = BLOCK_ROWS, set(columns)
 
         def block(held):
@@ -293,12 +269,10 @@ class BoostedTreesTrainer:
             if n:
                 yield block(held)
 
-        # A checkpoint computes its table twice, unless it is cached.
-        binned = rows.mapInArrow(blocks, BLOCK_SCHEMA)
-        binned = (binned if few else binned.repartition(cores)).cache()
-        table = binned.checkpoint(eager=True).cache()
+        table = rows.mapInArrow(blocks, BLOCK_SCHEMA).rdd.map(lambda row: tuple(bytes(c) for c in row))
+        table.persist(StorageLevel.MEMORY_AND_DISK)  # a checkpoint computes its table twice, unless it is cached
+        table.checkpoint()
         table.count()
-        binned.unpersist()
         return table
 
     def _column_masks(self, params: BoostParams, round_no: int, nf: int) -> list[np.ndarray]:
@@ -332,33 +306,18 @@ class BoostedTreesTrainer:
                 if len(nodes):
                     wanted.append(_Sums(s, k, t.arrays(), masks[s][k], nodes, first))
                     first += len(nodes)
-        sums = self._sums(table, slots, wanted, round_no, want_loss)
+        found, losses = self._sums(table, slots, wanted, round_no, want_loss, not collected)
+        losses = self._losses(losses, round_no) if want_loss else []
         if not collected:
-            params = [slots[w.slot].params for w in wanted for _ in w.nodes]
-
-            def search(node):
-                hist = _dense(node, 1, nf, nbins, int(node["node"].iloc[0]))
-                p = params[int(node["node"].iloc[0])]
-                return best_splits(hist, p).assign(node=node["node"].iloc[0])
-
-            winners = sums.where("cell >= 0").withColumn("node", F.expr(f"cell div {nf * nbins}")).groupBy(
-                "node").applyInPandas(search, SPLIT_SCHEMA).toArrow().to_pandas()
             places = [(w.slot, w.class_id, node) for w in wanted for node in w.nodes]
-            for w in winners.to_dict("records"):
-                s, k, node = places[w["node"]]
-                self._apply_winner(w, slots[s].params, round_trees[s][k], node, cuts[self._cut_set[s]])
-            return self._losses(sums.where("cell < 0"), round_no) if want_loss else [], {}
-        # A histogram of bounded shape: a fixed two-stage job gains nothing from adaptive re-planning, and its
-        # reduce side needs few partitions.
-        spark = table.sparkSession
-        parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, math.ceil(first * nf * nbins / 30_000)))
-        with _session_conf(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}):
-            found = sums.toArrow().to_pandas()
-        hist = _dense(found[found["cell"] >= 0], first, nf, nbins)
+            for (s, k, node), winner in zip(places, found):
+                self._apply_winner(winner, slots[s].params, round_trees[s][k], node, cuts[self._cut_set[s]])
+            return losses, {}
+        hist = np.concatenate(found, axis=1)
         held = {}
         for w in wanted:
             t, own = round_trees[w.slot][w.class_id], hist[:, w.first:w.first + len(w.nodes)]
-            nodes = w.nodes
+            nodes, p = w.nodes, slots[w.slot].params
             if (w.slot, w.class_id) in parents:
                 above, sums_above = parents[w.slot, w.class_id]
                 rest = sums_above[:, np.searchsorted(above, (nodes - 1) // 2)] - own
@@ -366,87 +325,124 @@ class BoostedTreesTrainer:
                 order = np.argsort(nodes)
                 nodes, own = nodes[order], np.concatenate([own, rest], axis=1)[:, order]
             held[w.slot, w.class_id] = nodes, own
-            for node, winner in zip(nodes, best_splits(own, slots[w.slot].params).to_dict("records")):
-                self._apply_winner(winner, slots[w.slot].params, t, node, cuts[self._cut_set[w.slot]])
-        return self._losses(found[found["cell"] < 0], round_no) if want_loss else [], held
+            for node, winner in zip(nodes, kernels.best_splits(own, p.reg_lambda, p.min_child_weight)):
+                self._apply_winner(winner, p, t, node, cuts[self._cut_set[w.slot]])
+        return losses, held
 
-    def _sums(self, table, slots, wanted: list[_Sums], round_no: int, want_loss: bool) -> DataFrame:
-        """Summed histogram cells: (place of the node * features + feature) * bins + bin.
+    def _sums(self, table, slots, wanted: list[_Sums], round_no: int, want_loss: bool,
+              search: bool = False) -> tuple[list, np.ndarray | None]:
+        """Summed histograms (sums x nodes x features x bins) of the wanted nodes, in stretches in their order.
 
-        With ``want_loss`` also the losses of a slot's trained and held-out rows, in cells below zero.
+        With ``search`` the best split of each node instead. With ``want_loss`` also the number of rows and the loss
+        of each slot's trained and held-out rows.
         """
         K, nf, nbins, missing_bin = self.num_class, len(self.features), self.max_bins + 1, self.max_bins
         specs = [(sl.holdout, int(sl.params.seed), float(sl.params.subsample)) for sl in slots]
         cut_set, fixed, most = self._cut_set, FIXED_POINT, HELD_CELLS
         places = sum(len(w.nodes) for w in wanted)
         dense = places * nf * nbins <= most
+        share = np.clip(places * nf * nbins / table.ctx.defaultParallelism, *SUMMED_CELLS)
+        stretch = max(1, int(share) // (nf * nbins))  # nodes that one task adds up
+        parts = math.ceil(places / stretch)
         level = int(wanted[0].nodes[0] + 1).bit_length() - 1 if wanted else 0
         used = sorted(range(len(slots)) if want_loss else {w.slot for w in wanted})
         by_slot = {s: [(w.class_id, w.tree, w.features, w.nodes, w.first) for w in wanted if w.slot == s] for s in used}
 
-        def histograms(batches):
+        def dealt(cells, sums):
+            """Ascending cells and their sums, cut at the stretches of nodes."""
+            bounds = np.searchsorted(cells, np.arange(parts + 1) * (stretch * nf * nbins))
+            for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+                if a < b:
+                    yield part, (cells[a:b] - part * stretch * nf * nbins, sums[:, a:b])
+
+        def histograms(blocks):
             total = np.zeros((3, places, nf, nbins), dtype=np.int64) if dense else None
             losses = np.zeros((3, 2 * len(specs)), dtype=np.int64)
             held, count = [], 0
-            for batch in batches:
-                for all_bins, y, fold, row_key, margins in kernels.columns_of(batch):
-                    n = len(y)
-                    sets = {c: kernels.with_missing_left(all_bins[c * nf:(c + 1) * nf], missing_bin)
-                            for c in {cut_set[s] for s in used}}
-                    for s in used:
-                        holdout, seed, subsample = specs[s]
-                        bins = sets[cut_set[s]]
-                        p = kernels.softmax(margins[s * K:(s + 1) * K])
-                        out = fold == holdout if len(fold) and holdout is not None else np.zeros(n, dtype=bool)
-                        if want_loss:
-                            loss = np.rint(-np.log(np.maximum(p[y, np.arange(n)], 1e-15)) * fixed).astype(np.int64)
-                            for i, side in enumerate((~out, out)):
-                                losses[:2, 2 * s + i] += side.sum(), loss[side].sum()
-                        trained = ~out
-                        if subsample < 1:
-                            trained &= kernels.in_subsample(row_key, seed, round_no, subsample)
-                        everything = trained.all()
-                        for k, tree, features, nodes, first in by_slot[s]:
-                            m = len(nodes)
-                            place = np.full(len(tree["leaf"]), -1)
-                            place[nodes] = np.arange(m) * nbins
-                            at = place.take(kernels.route(bins, nf, tree, level))
-                            g = np.rint((p[k] - (y == k)) * fixed)
-                            h = np.rint(np.maximum(2.0 * p[k] * (1.0 - p[k]), 1e-16) * fixed)
-                            rows = None
-                            if level or not everything:
-                                rows = np.flatnonzero((at >= 0) & trained)
-                                at, g, h = at.take(rows), g.take(rows), h.take(rows)
-                            if not len(at):
+            for block in blocks:
+                all_bins, y, fold, row_key, margins = kernels.columns_of(block)
+                n = len(y)
+                sets = {c: kernels.with_missing_left(all_bins[c * nf:(c + 1) * nf], missing_bin)
+                        for c in {cut_set[s] for s in used}}
+                for s in used:
+                    holdout, seed, subsample = specs[s]
+                    bins = sets[cut_set[s]]
+                    p = kernels.softmax(margins[s * K:(s + 1) * K])
+                    out = fold == holdout if len(fold) and holdout is not None else np.zeros(n, dtype=bool)
+                    if want_loss:
+                        loss = np.rint(-np.log(np.maximum(p[y, np.arange(n)], 1e-15)) * fixed).astype(np.int64)
+                        for i, side in enumerate((~out, out)):
+                            losses[:2, 2 * s + i] += side.sum(), loss[side].sum()
+                    trained = ~out
+                    if subsample < 1:
+                        trained &= kernels.in_subsample(row_key, seed, round_no, subsample)
+                    everything = trained.all()
+                    for k, tree, features, nodes, first in by_slot[s]:
+                        m = len(nodes)
+                        place = np.full(len(tree["leaf"]), -1)
+                        place[nodes] = np.arange(m) * nbins
+                        at = place.take(kernels.route(bins, nf, tree, level))
+                        rows, pk, own = None, p[k], y == k
+                        if level or not everything:
+                            rows = np.flatnonzero((at >= 0) & trained)
+                            at, pk, own = at.take(rows), pk.take(rows), own.take(rows)
+                        g = np.rint((pk - own) * fixed)
+                        h = np.rint(np.maximum(2.0 * pk * (1.0 - pk), 1e-16) * fixed)
+                        if not len(at):
+                            continue
+                        for f in features:
+                            keys = at + (bins[f] if rows is None else bins[f].take(rows))
+                            if dense:
+                                # Sums of a block are below 2^53, so they are exact.
+                                for i, weights in enumerate((None, g, h)):
+                                    total[i, first:first + m, f] += np.bincount(
+                                        keys, weights, m * nbins).astype(np.int64).reshape(m, nbins)
                                 continue
-                            for f in features:
-                                keys = at + (bins[f] if rows is None else bins[f].take(rows))
-                                if dense:
-                                    # Sums of a block are below 2^53, so they are exact.
-                                    for i, weights in enumerate((None, g, h)):
-                                        total[i, first:first + m, f] += np.bincount(
-                                            keys, weights, m * nbins).astype(np.int64).reshape(m, nbins)
-                                    continue
-                                node, b = np.divmod(keys, nbins)
-                                held.append(kernels.exact_sums(
-                                    ((node + first) * nf + f) * nbins + b,
-                                    np.stack([np.ones(len(keys)), g, h]).astype(np.int64)))
-                                count += len(held[-1][0])
-                    if count > most:
-                        yield kernels.split_sums(*kernels.exact_sums(
-                            np.concatenate([c for c, _ in held]), np.concatenate([v for _, v in held], axis=1)))
-                        held, count = [], 0
+                            node, b = np.divmod(keys, nbins)
+                            held.append(kernels.exact_sums(
+                                ((node + first) * nf + f) * nbins + b,
+                                np.stack([np.ones(len(keys)), g, h]).astype(np.int64)))
+                            count += len(held[-1][0])
+                if count > most:
+                    yield from dealt(*joined(held))
+                    held, count = [], 0
             if held:
-                yield kernels.split_sums(*kernels.exact_sums(
-                    np.concatenate([c for c, _ in held]), np.concatenate([v for _, v in held], axis=1)))
+                yield from dealt(*joined(held))
             if dense:
                 total = total.reshape(3, -1)
                 met = np.flatnonzero(total[0])
-                yield kernels.split_sums(met, total[:, met])
+                yield from dealt(met, total[:, met])
             if want_loss:
-                yield kernels.split_sums(-1 - np.arange(losses.shape[1]), losses)
+                yield parts, (np.arange(losses.shape[1]), losses)
 
-        return table.mapInArrow(histograms, HIST_SCHEMA).groupBy("cell").agg(*[F.sum(c).alias(c) for c in SUMS])
+        def joined(held):
+            return kernels.exact_sums(np.concatenate([c for c, _ in held]),
+                                      np.concatenate([v for _, v in held], axis=1))
+
+        limits = [(slots[w.slot].params.reg_lambda, slots[w.slot].params.min_child_weight) for w in wanted
+                  for _ in w.nodes] if search else []
+
+        def added(part, sums):
+            if part == parts:
+                total = np.zeros((5, 2 * len(specs)), dtype=np.int64)
+            else:
+                nodes = min(stretch, places - part * stretch)
+                total = np.zeros((5, nodes * nf * nbins), dtype=np.int64)
+            for _, (cells, values) in sums:
+                total[:, cells] += kernels.split_sums(values)
+            if part == parts:
+                yield total
+                return
+            total = total.reshape(5, nodes, nf, nbins)
+            if not search:
+                yield total
+                return
+            for i in range(nodes):
+                yield from kernels.best_splits(total[:, i:i + 1], *limits[part * stretch + i])
+
+        found = table.mapPartitions(histograms).partitionBy(parts + want_loss, int).mapPartitionsWithIndex(
+            added).collect()
+        return (found[:-1], found[-1]) if want_loss else (found, None)
 
     def _apply_winner(self, w: dict, p: BoostParams, t: _Tree, node: int, cuts) -> None:
         G, H, gain = w["G"], w["H"], w["gain"]
@@ -476,42 +472,34 @@ class BoostedTreesTrainer:
 
     # ------------------------------------------------------------ margins and loss
 
-    def _add_round(self, table, trees: dict[int, list[_Tree]], K: int, checkpoint: bool) -> DataFrame:
+    def _add_round(self, table: RDD, trees: dict[int, list[_Tree]], K: int, checkpoint: bool) -> RDD:
         """The table with a finished round added to every row's margins, cached by the first job that reads it."""
         nf, missing_bin, cut_set = len(self.features), self.max_bins, self._cut_set
         grown = {s: [t.arrays() for t in ts] for s, ts in trees.items()}
 
-        def add(batches):
-            for batch in batches:
-                margins = []
-                for all_bins, _, _, _, m in kernels.columns_of(batch):
-                    m = m.copy()
-                    sets = {c: kernels.with_missing_left(all_bins[c * nf:(c + 1) * nf], missing_bin)
-                            for c in {cut_set[s] for s in grown}}
-                    for s, ts in grown.items():
-                        for k, t in enumerate(ts):
-                            m[s * K + k] += kernels.leaf_values(sets[cut_set[s]], nf, t)
-                    margins.append(m.tobytes())
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(margins, pa.binary())],
-                                                 batch.schema.names)
-
-        added = table.mapInArrow(add, BLOCK_SCHEMA).cache()
-        if not checkpoint:
-            return added
-        saved = added.checkpoint(eager=True).cache()
-        saved.count()
-        added.unpersist()
-        return saved
-
-    def _losses(self, sums, round_no: int) -> list[dict]:
-        """Mean softmax loss of trained and held-out rows per slot, from the cells that ``_sums`` keeps for them."""
-        found = sums if isinstance(sums, pd.DataFrame) else sums.toArrow().to_pandas()
+        def add(block):
+            all_bins, _, _, _, m = kernels.columns_of(block)
+            m = m.copy()
+            sets = {c: kernels.with_missing_left(all_bins[c * nf:(c + 1) * nf], missing_bin)
+                    for c in {cut_set[s] for s in grown}}
+            for s, ts in grown.items():
+                for k, t in enumerate(ts):
+                    m[s * K + k] += kernels.leaf_values(sets[cut_set[s]], nf, t)
+            return *block[:-1], m.tobytes()
+
+        added = table.map(add).persist(StorageLevel.MEMORY_AND_DISK)
+        if checkpoint:
+            added.checkpoint()
+        return added
+
+    def _losses(self, sums: np.ndarray, round_no: int) -> list[dict]:
+        """Mean softmax loss of trained and held-out rows per slot, from the sums that ``_sums`` returns for them."""
         out = []
-        for row in found.sort_values("cell", ascending=False).to_dict("records"):
-            slot, held_out = divmod(-1 - int(row["cell"]), 2)
-            loss = (row["g_hi"] * float(1 << SPLIT_BITS) + row["g_lo"]) / FIXED_POINT
+        for i, (rows, high, low) in enumerate(sums[:3].T.tolist()):
+            slot, held_out = divmod(i, 2)
+            loss = (high * float(1 << SPLIT_BITS) + low) / FIXED_POINT
             out.append({"slot": slot, "round": round_no, "held_out": bool(held_out),
-                        "loss": loss / row["rows"] if row["rows"] else float("nan"), "rows": int(row["rows"])})
+                        "loss": loss / rows if rows else float("nan"), "rows": rows})
         return out
 
     # ------------------------------------------------------------ output
@@ -539,53 +527,3 @@ class BoostedTreesTrainer:
                                             "gain", "cover"])
         return TreeEnsemble(model_id=model_id, features=list(self.features), num_class=self.num_class,
                             nodes=_normalise_nodes(nodes), name=name, params=params.catalog_params())
-
-
-def _dense(found: pd.DataFrame, nodes: int, nf: int, nbins: int, first: int = 0) -> np.ndarray:
-    """Summed cells as an array (``SUMS`` x nodes x features x bins); the first node has the place ``first``."""
-    hist = np.zeros((len(SUMS), nodes * nf * nbins), dtype=np.int64)
-    hist[:, found["cell"].to_numpy(np.int64) - first * nf * nbins] = found[SUMS].to_numpy(np.int64).T
-    return hist.reshape(len(SUMS), nodes, nf, nbins)
-
-
-def best_splits(hist: np.ndarray, params: BoostParams) -> pd.DataFrame:
-    """Best split of each node of a summed histogram, the last bin being that of missing values.
-
-    The winner is the largest gain, then the lowest feature, then the lowest bin that has rows. Without a
-    possible split the gain is NaN.
-    """
-    rows, unit = hist[0], float(1 << SPLIT_BITS)
-    g, h = ((hist[i] * unit + hist[i + 1]) / FIXED_POINT for i in (1, 3))
-    upto_g, upto_h = np.cumsum(g, axis=2), np.cumsum(h, axis=2)
-    G, H = upto_g[:, :, -1:], upto_h[:, :, -1:]
-    candidate = rows > 0
-    candidate[:, :, [0, -1]] = False
-    lam, least = params.reg_lambda, params.min_child_weight
-
-    def before(sums):
-        return np.concatenate([np.zeros_like(sums[:, :, :1]), sums[:, :, :-1]], axis=2)
-
-    def gain(gl, hl):
-        ok = candidate & (hl >= least) & ((H - hl) >= least)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            value = gl * gl / (hl + lam) + (G - gl) ** 2 / (H - hl + lam) - G * G / (H + lam)
-        return np.where(ok, value, -np.inf)
-
-    gl, hl = before(upto_g), before(upto_h)
-    gl_missing, hl_missing = gl + g[:, :, -1:], hl + h[:, :, -1:]
-    right, left = gain(gl, hl), gain(gl_missing, hl_missing)
-    go_left = left > right
-    best = np.where(go_left, left, right).reshape(len(rows), -1)
-    # Without a possible split, the first cell with rows stands for its node.
-    none = np.isneginf(best).all(axis=1)
-    pick = np.where(none, (rows > 0).reshape(len(rows), -1).argmax(axis=1), best.argmax(axis=1))
-    node = np.arange(len(rows))
-    f, b = np.divmod(pick, rows.shape[2])
-    to_left = go_left[node, f, b]
-    return pd.DataFrame({
-        "node": node, "feature": f, "bin": b, "G": G[node, f, 0], "H": H[node, f, 0],
-        "gain": np.where(none, np.nan, best[node, pick]), "default_left": to_left,
-        "GL": np.where(to_left, gl_missing[node, f, b], gl[node, f, b]),
-        "HL": np.where(to_left, hl_missing[node, f, b], hl[node, f, b]),
-        "left_rows": before(np.cumsum(rows, axis=2))[node, f, b] + np.where(to_left, rows[node, f, -1], 0),
-        "rows": rows[node, f].sum(axis=1)})

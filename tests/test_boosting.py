@@ -109,6 +109,42 @@ def test_one_of_two_siblings_is_summed_and_the_other_derived(spark, monkeypatch)
     assert trainer.fit(df, params).nodes.equals(derived)
 
 
+def test_every_core_gets_an_even_share_of_the_rows(spark):
+    from gradewell.ml import kernels
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.createDataFrame([(1.0, 1.0, 0)], "a double, b double, y int").repartition(cores)
+    df = three_classes(spark, n=4000).coalesce(1).union(few)  # nearly all rows are in one of many partitions
+    trainer = BoostedTreesTrainer(features=FEATS, label="y", num_class=3)
+    table = trainer._binned_table(df, None, [trainer._cut_points(df)], trainer.max_bins, [Slot(BoostParams())])
+    rows = table.mapPartitions(lambda blocks: [sum(len(kernels.columns_of(b)[1]) for b in blocks)]).collect()
+    assert sum(rows) == 4001 and len(rows) == cores and max(rows) - min(rows) <= 2 * cores
+
+
+def test_rows_are_routed_as_by_a_walk_down_the_tree():
+    from gradewell.ml import kernels
+
+    rng, depth, missing = np.random.default_rng(1), 9, 20
+    size = 2 ** (depth + 1) - 1
+    bins = rng.integers(0, missing + 1, (3, 500)).astype(np.uint16)
+    tree = {"feature": np.where(rng.random(size) < 0.9, rng.integers(0, 3, size), -1), "bin": rng.integers(1, 20, size),
+            "default_left": rng.random(size) < 0.5}
+    tree["feature"][size // 2:] = -1
+    for node in range(size // 2):
+        if tree["feature"][node] < 0:  # nothing splits below a leaf
+            tree["feature"][2 * node + 1:2 * node + 3] = -1
+    for levels in range(depth + 1):
+        want = []
+        for row in bins.T:
+            node = 0
+            for _ in range(levels):
+                f = tree["feature"][node]
+                left = f < 0 or (tree["default_left"][node] if row[f] == missing else row[f] < tree["bin"][node])
+                node = 2 * node + (1 if left else 2)
+            want.append(node)
+        assert kernels.route(kernels.with_missing_left(bins, missing), 3, tree, levels).tolist() == want
+
+
 def test_exact_quantiles_equal_percentile(spark):
     """Groups with a NULL key, ties, NaN and a group without values."""
     from gradewell.operators.quantiles import exact_quantiles
