@@ -39,8 +39,10 @@ _SKETCH_BINS = 128
 #: Sketches rule out a similar pair with a chance of at most e to the minus this.
 _SKETCH_CERTAINTY = 28
 _PARITY_LONGS = 16
-#: How many orders choose the set that a list's others are first compared with.
-_PIVOT_ORDERS = 4
+#: How many orders choose the set that a list's others are compared with first, and the further ones.
+_PIVOT_ORDERS, _FURTHER_ORDERS = 4, 16
+#: A list of this many sets is long: they are compared with so many further ones before all are with each other.
+_LONG_LIST, _FURTHER_PIVOTS = 32, 2
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -98,6 +100,22 @@ def choose_boundary(list_length: float, similarity: int = SIMILARITY) -> int:
     return boundary
 
 
+def frequent_values(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The values that occur ``least`` times, their counts, and the number of distinct values.
+
+    ``values`` is sorted in place, and only the frequent ones are copied.
+    """
+    values.sort()
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    distinct = int(np.count_nonzero(first))
+    often = first[:max(0, len(values) - least + 1)]
+    often &= values[least - 1:] == values[:len(often)]
+    start = np.flatnonzero(often)
+    found = values[start]
+    return found, np.searchsorted(values, found, side="right") - start, distinct
+
+
 def _frequent(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, float]:
     """The most frequent shingles with their counts, and the mean length of the list a shingle is in.
 
@@ -108,12 +126,12 @@ def _frequent(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, flo
         held, seen, size = [], set(), 0
 
         def counted():
-            values, n = np.unique(np.concatenate(held), return_counts=True)
-            often = n >= 3
+            values = np.concatenate(held)
+            held.clear()
+            values, n, distinct = frequent_values(values, 3)
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.append(values[often].view(np.int64), 0)),
-                 pa.array(np.append(n[often], 0).astype(np.int64)),
-                 pa.array(np.append(np.zeros(often.sum(), np.int64), len(values)))], ["shingle", "n", "distinct"])
+                [pa.array(np.append(values.view(np.int64), 0)), pa.array(np.append(n, 0)),
+                 pa.array(np.append(np.zeros(len(n), np.int64), distinct))], ["shingle", "n", "distinct"])
 
         for batch in batches:
             for s in shingle_sets(batch.column(0), width):
@@ -124,7 +142,7 @@ def _frequent(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, flo
                     size += len(s)
                 if size >= _COUNT_ELEMENTS:
                     yield counted()
-                    held, seen, size = [], set(), 0
+                    seen, size = set(), 0
         if held:
             yield counted()
 
@@ -224,6 +242,23 @@ def _shared_postings(index: DataFrame) -> DataFrame:
         "least < most").select("key", "node", "before", "pivot").dropDuplicates(["key", "node"])
 
 
+def _open_lists(lists: DataFrame, links: DataFrame, turn: int) -> DataFrame:
+    """Those ``lists(key, node, before, ahead)`` that hold sets of several groups, with each set's ``root``.
+
+    ``pivot`` is the set with which a list's others are compared next, if they aren't of its group, ``pivot_root``.
+    It is one that has links already, if there is any: those that have none are mostly far from all others.
+    """
+    group = written(connected_components(links), "groups").withColumnRenamed("id", "node")
+    lists = lists.select("key", "node", "before", "ahead").join(group, "node", "left").select(
+        "key", "node", "before", "ahead", F.coalesce("root", "node").alias("root"), F.isnull("root").alias("alone"))
+    order = F.xxhash64(F.pmod("key", F.lit(_FURTHER_ORDERS)), F.lit(turn), "node")
+    mixed_lists = lists.groupBy("key").agg(
+        F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"),
+        F.min(F.struct("alone", order, "node", "root")).alias("p")).where("least < most").select(
+        "key", "size", F.col("p.node").alias("pivot"), F.col("p.root").alias("pivot_root"))
+    return written(lists.drop("alone").join(mixed_lists, "key"), "open-lists")
+
+
 def _near(x: str, y: str, similarity: int):
     """Whether the sizes and parities of two sets leave room for their similarity.
 
@@ -323,16 +358,19 @@ def _grouped(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: int =
         F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
     links = _linked(texts, sets, pairs, width, similarity)
 
-    group = written(connected_components(links), "groups")
-    # What a list's pivot links with is settled, so only the others are left to compare.
+    # What a list's pivot links with is settled, so only the others are left to compare. Long lists get further pivots,
+    # as most of a large group of near copies is linked by then and makes no pairs.
     shared_ahead = F.rank().over(Window.partitionBy("node").orderBy("before")) - 1
-    postings = postings.withColumn("ahead", F.least("before", shared_ahead)).where("node <> pivot")
-    postings = postings.join(group.withColumnRenamed("id", "node"), "node", "left").select(
-        "key", "node", "before", "ahead", F.coalesce("root", "node").alias("root"))
-    mixed_lists = postings.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where(
-        "least < most").select("key")
-    rest = written(postings.join(mixed_lists, "key").join(
-        sets.select("node", "n_shingles", "parities"), "node"), "open-lists")
+    rest = _open_lists(postings.withColumn("ahead", F.least("before", shared_ahead)).where("node <> pivot"), links, 0)
+    long = F.col("size") >= _LONG_LIST
+    for turn in range(1, _FURTHER_PIVOTS + 1):
+        pairs = written(rest.where(long & (F.col("root") != F.col("pivot_root"))).select(
+            F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(), "pivot-pairs")
+        if pairs.isEmpty():
+            break
+        links = links.union(_linked(texts, sets, pairs, width, similarity))
+        rest = _open_lists(rest.where(~long | (F.col("node") != F.col("pivot"))), links, turn)
+    rest = written(rest.join(sets.select("node", "n_shingles", "parities"), "node"), "open-sets")
     x, y = (rest.select("key", *(F.col(c).alias(f"{c}_{s}") for c in (
         "node", "root", "n_shingles", "parities", "before", "ahead"))) for s in "xy")
     pairs = x.join(y, "key").where("node_x < node_y and root_x <> root_y").where(_may_link(similarity))

@@ -5,8 +5,10 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
+from gradewell.llm import similarity_join
 from gradewell.llm.common import written
 from gradewell.llm.components import connected_components
 from gradewell.llm.repeated_substrings import remove_repeated_passages, repeated_bytes
@@ -108,6 +110,41 @@ def test_pairs_at_a_lower_threshold_are_linked(spark):
     assert {r[0]: (r[1], r[2]) for r in got} == groups
 
 
+def test_long_lists_make_fewer_pairs(spark, monkeypatch):
+    """Invented copies of one text: many are too far from the first pivot, yet near to others."""
+    rng = random.Random(4)
+    base, rows = [f"w{i}" for i in range(150)], []
+    for doc_id in range(300):
+        copy = list(base)
+        for _ in range(1 + doc_id % 4):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
+        rows.append((doc_id, " ".join(copy)))
+    made, groups = [], linked_groups(rows)
+
+    def kept(df, name):
+        df = written(df, name)
+        if name == "open-sets":
+            x, y = (df.selectExpr("key", f"node as {s}", f"root as root_{s}") for s in "xy")
+            made.append(x.join(y, "key").where("x < y and root_x <> root_y").count())
+        return df
+
+    monkeypatch.setattr(similarity_join, "written", kept)
+    for long_list in (32, 10**6):
+        monkeypatch.setattr(similarity_join, "_LONG_LIST", long_list)
+        got = similar_text_groups(spark.createDataFrame(rows, TEXTS)).collect()
+        assert {r[0]: (r[1], r[2]) for r in got} == groups
+    assert made[0] < made[1]
+
+
+def test_frequent_values_match_a_plain_count():
+    values = np.random.default_rng(2).integers(0, 40, 100).astype(np.uint64)
+    for rows in (values, values[:2], values[:3], np.zeros(5, np.uint64)):
+        distinct, n = np.unique(rows, return_counts=True)
+        got = similarity_join.frequent_values(rows.copy(), 3)
+        assert (got[0].tolist(), got[1].tolist(), got[2]) == (
+            distinct[n >= 3].tolist(), n[n >= 3].tolist(), len(distinct))
+
+
 def test_boundary_grows_with_list_length():
     assert choose_boundary(0.0) <= choose_boundary(5.0) < choose_boundary(1000.0)
 
