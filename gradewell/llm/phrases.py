@@ -1,16 +1,17 @@
 """Phrases that occur together more often than their parts suggest, mined exactly from a whole corpus.
 
-A sample proposes the frequent phrases. One pass over all texts then counts these and their border: the phrases that
-the sample didn't propose though it did propose the two that are a word shorter. Where some of the border turn out
-to be frequent, phrases that hold them may be too. An expansion pass counts all of those, up to the greatest length,
-which leaves nothing open: any other frequent phrase has only proposed parts and was counted before.
+A sample proposes the frequent phrases. One pass over all texts then counts their border: the phrases that the sample
+didn't propose though it did propose the two that are a word shorter. These are many and mostly rare, so they are
+counted by their hashes alone. A second pass counts, as they are written, the proposed phrases, those of the border
+that turned out to be frequent, and the longer ones that consist of such. That leaves nothing open: any other phrase
+has a part in the border that is too rare.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,10 @@ FEWEST_MARKS, MOST_MARKS = 1 << 20, 1 << 29
 _STOP = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", _STOP * 9)
 _SLICE = 1 << 19
-#: Distinct phrases that a task gathers before it hands them on.
-_HELD = 500_000
+#: Distinct phrases, and hashes of phrases, that a task gathers before it hands them on.
+_HELD, _HELD_HASHES = 500_000, 1 << 21
+#: Rows of a batch of counted hashes.
+_ROWS = 1 << 16
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -71,25 +74,15 @@ class Marks:
     def __init__(self, bits: np.ndarray | None = None):
         self.bits = np.zeros(1, np.int64) if bits is None else bits
 
-    def with_phrases(self, phrases: DataFrame) -> Marks:
-        """These and ``phrases(lang, phrase)``. The first ones decide the table's size, which bounds what is collected."""
+    def with_hashes(self, phrases: DataFrame) -> Marks:
+        """These and ``phrases(hash)``. The first ones decide the table's size, which bounds what is collected."""
         bits = self.bits.copy()
         if not bits.any():
             wanted = 64 * max(1, phrases.count())
             bits = np.zeros(min(MOST_MARKS, max(FEWEST_MARKS, 1 << (wanted - 1).bit_length())) // 64, np.int64)
-        size = len(bits) * 64
-
-        def places(batches):
-            for batch in batches:
-                found = []
-                for lang, phrase in zip(*(c.to_pylist() for c in batch.columns)):
-                    words = phrase.encode().split(b" ")
-                    found.append(int(list(islice(phrase_hashes(lang, words), len(words)))[-1][0]) % size)
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["bit"])
-
-        found = phrases.select("lang", "phrase").mapInArrow(places, "bit long").groupBy(
-            F.shiftright("bit", 6).cast("int").alias("at")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
+        bit = F.col("hash").bitwiseAND(F.lit(len(bits) * 64 - 1))
+        found = phrases.groupBy(F.shiftright(bit, 6).cast("int").alias("at")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
         bits[found["at"].to_numpy()] |= found["bits"].to_numpy()
         return Marks(bits)
 
@@ -99,66 +92,87 @@ class Marks:
 
 
 def phrases_to_count(lang: str, words: list[bytes], marks: Marks,
-                     missed: Marks | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(length, where they start, whether marked)`` for all words and for the longer phrases whose two parts, without
-    the first and without the last word, are marked; with ``missed`` for all others that hold a phrase in there."""
-    inside = np.fromiter(map(_STOP.__ne__, words), bool, len(words))
-    reached, holding = inside, np.zeros(len(words), bool)
+                     missed: Marks | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(length, where they start, their hashes)`` for the border: phrases that aren't marked though their two parts,
+    without the first and without the last word, are. With ``missed``, the frequent part of the border, for all phrases
+    that may be frequent: none of their parts is in the rest of the border."""
+    reached = possible = np.fromiter(map(_STOP.__ne__, words), bool, len(words))
     for length, hashes in enumerate(phrase_hashes(lang, words), 1):
         marked = marks.holds(hashes)
-        if missed is not None:
-            holding = inside & (holding | missed.holds(hashes))
-        at = np.flatnonzero(reached if missed is None else holding & ~reached)
-        yield length, at, marked[at]
+        if missed is None:
+            at = np.flatnonzero(reached & ~marked)
+        else:
+            possible = possible & (marked | ~reached | missed.holds(hashes))
+            at = np.flatnonzero(possible)
+        yield length, at, hashes[at]
         reached = reached & marked
-        reached, inside = reached[:-1] & reached[1:], inside[:-1] & inside[1:]
-        holding = holding[:-1] | holding[1:]
-        if missed is None and not reached.any():
-            return
+        reached, possible = reached[:-1] & reached[1:], possible[:-1] & possible[1:]
 
 
-def _count(texts: DataFrame, marks: Marks, missed: Marks | None = None, shortest: int = 0) -> DataFrame:
-    """``(lang, words, phrase, proposed, n)`` from ``shortest`` words on; length 0 counts all words of a language."""
+def _border(texts: DataFrame, marks: Marks, shortest: int = 1) -> DataFrame:
+    """``(hash, n)`` of the border's phrases from ``shortest`` words on. Few are frequent, so none is written out."""
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
+
+    def count(batches):
+        held, size = [], 0
+
+        def counted():
+            hashes, n = np.unique(np.concatenate(held), return_counts=True)
+            for i in range(0, len(hashes), _ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[i:i + _ROWS].view(np.int64)),
+                                                  pa.array(n[i:i + _ROWS].astype(np.int64))], ["hash", "n"])
+
+        for batch in batches:
+            for lang, words in _slices(batch):
+                for length, _, hashes in phrases_to_count(lang, words, shared.value):
+                    if length >= shortest:
+                        held.append(hashes)
+                        size += len(hashes)
+                if size >= _HELD_HASHES:
+                    yield from counted()
+                    held, size = [], 0
+        if held:
+            yield from counted()
+
+    # Most of these phrases are met once in a task, so they are added up only where they meet.
+    return texts.mapInArrow(count, "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def _count(texts: DataFrame, marks: Marks, missed: Marks) -> DataFrame:
+    """``(lang, words, phrase, n)`` of all phrases that may be frequent; length 0 counts all words of a language."""
     shared = texts.sparkSession.sparkContext.broadcast((marks, missed))
 
     def count(batches):
-        seen: dict[tuple[str, int, bool], Counter] = defaultdict(Counter)
+        seen: dict[tuple[str, int], Counter] = defaultdict(Counter)
 
         def held():
-            for (lang, length, marked), counts in seen.items():
+            for (lang, length), counts in seen.items():
                 size = len(counts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * size, pa.string()), pa.array([length] * size, pa.int32()),
-                     pa.array(counts.keys(), pa.binary()).cast(pa.string()), pa.array([marked] * size, pa.bool_()),
-                     pa.array(counts.values(), pa.int64())], ["lang", "words", "phrase", "proposed", "n"])
+                     pa.array(counts.keys(), pa.binary()).cast(pa.string()),
+                     pa.array(counts.values(), pa.int64())], ["lang", "words", "phrase", "n"])
             seen.clear()
 
         for batch in batches:
             for lang, words in _slices(batch):
-                for length, at, marked in phrases_to_count(lang, words, *shared.value):
-                    if length == 1 and shared.value[1] is None:
-                        seen[lang, 0, True][b""] += len(at)
-                    if length < shortest:
-                        continue
-                    for kind in (True, False):
-                        some = at[marked == kind].tolist()
-                        seen[lang, length, kind].update(
-                            [words[i] for i in some] if length == 1 else
-                            [b" ".join(words[i:i + length]) for i in some])
-                    if sum(map(len, seen.values())) > _HELD:
-                        yield from held()
+                seen[lang, 0][b""] += len(words) - words.count(_STOP)
+                for length, at, _ in phrases_to_count(lang, words, *shared.value):
+                    seen[lang, length].update([words[i] for i in at.tolist()] if length == 1 else
+                                              [b" ".join(words[i:i + length]) for i in at.tolist()])
+                if sum(map(len, seen.values())) > _HELD:
+                    yield from held()
         yield from held()
 
-    return texts.mapInArrow(count, "lang string, words int, phrase string, proposed boolean, n long").groupBy(
-        "lang", "words", "phrase", "proposed").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "lang string, words int, phrase string, n long").groupBy(
+        "lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _proposed(sample: DataFrame, least: float) -> Marks:
     """The phrases that occur ``least`` times in the sample, found length by length."""
     marks = Marks()
     for length in range(1, LONGEST):
-        counts = _count(sample, marks, shortest=length).where((F.col("words") == length) & (F.col("n") >= least))
-        marks = marks.with_phrases(written(counts, "proposals"))
+        marks = marks.with_hashes(written(_border(sample, marks, length).where(F.col("n") >= least), "proposals"))
     return marks
 
 
@@ -167,12 +181,8 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
     in ``texts(lang, text)``, and with ``words`` 0 the number of all words.
     """
     marks = _proposed(texts.sample(SAMPLE, seed=11), max(2, least * SAMPLE * LOWERED))
-    found = written(_count(texts, marks).where(F.col("n") >= least), "phrases")
-    missed = found.where((F.col("words") < LONGEST) & ~F.col("proposed"))
-    if not missed.isEmpty():
-        found = found.union(written(_count(texts, marks, Marks().with_phrases(missed)).where(
-            F.col("n") >= least), "phrases"))
-    return found.drop("proposed")
+    missed = Marks().with_hashes(written(_border(texts, marks).where(F.col("n") >= least), "missed"))
+    return written(_count(texts, marks, missed).where(F.col("n") >= least), "phrases")
 
 
 def collocations(documents: DataFrame, least: int = 30, covered: int = 80, top: int = 2000) -> DataFrame:

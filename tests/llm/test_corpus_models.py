@@ -138,3 +138,21 @@ def test_words_of_large_batches_come_in_small_slices():
     for lang, first in (("en", 0), ("fr", 1)):
         got = [w for found, words in slices if found == lang for w in words]
         assert got == [w for t in texts[first::2] for w in [*phrases.words_of(t), b"."]]
+
+
+def test_phrases_with_a_rare_part_are_not_counted():
+    """Of these invented words, 'fox' is rare; 'the red' is frequent though it wasn't proposed."""
+    hashes = [h for found in phrases.phrase_hashes("en", [b"the", b"red"]) for h in found.tolist()]
+
+    def marks(some):
+        bits = np.zeros(1 << 14, np.int64)
+        for h in some:
+            bits[h % (1 << 20) >> 6] |= np.left_shift(np.int64(1), h & 63)
+        return phrases.Marks(bits)
+
+    words = [b"the", b"red", b"fox", b".", b"the", b"red"]
+    proposed, missed = marks(hashes[:2]), marks(hashes[2:])
+    border = {(n, i) for n, at, _ in phrases.phrases_to_count("en", words, proposed) for i in at.tolist()}
+    assert border == {(1, 2), (2, 0), (2, 4)}
+    counted = {(n, i) for n, at, _ in phrases.phrases_to_count("en", words, proposed, missed) for i in at.tolist()}
+    assert counted == {(1, 0), (1, 1), (1, 4), (1, 5), (2, 0), (2, 4)}
